@@ -15,6 +15,10 @@ def load(name: str) -> str:
     """The SQL text of ``<name>.sql`` in this folder, with its shared views."""
     folder = resources.files(__name__)
     text = (folder / f"{name}.sql").read_text()
+    first, _, rest = text.partition("\n")
+    if first.startswith("-- @part_of "):
+        # A selection of columns from another job's result, named ``whole``.
+        return f"WITH whole AS ({load(first.split()[-1])})\n{rest}"
     return text.replace("-- @views\n", (folder / "_views.sql").read_text())
 
 
