@@ -19,7 +19,13 @@ def load(name: str) -> str:
     if first.startswith("-- @part_of "):
         # A selection of columns from another job's result, named ``whole``.
         return f"WITH whole AS ({load(first.split()[-1])})\n{rest}"
-    return text.replace("-- @views\n", (folder / "_views.sql").read_text())
+    lines = []
+    for line in text.splitlines():
+        if line.startswith("-- @include "):
+            lines.append(load(line.split()[-1]))
+        else:
+            lines.append(line)
+    return "\n".join(lines).replace("-- @views", (folder / "_views.sql").read_text())
 
 
 def names() -> list[str]:

@@ -42,3 +42,8 @@ cfull AS (
     CASE WHEN g.type = 'DISPOSITION' THEN h.gap END AS time_since_last_disposition_event
   FROM cgap g LEFT JOIN cchan h USING (contact_id)
 ),
+wins AS (
+  SELECT lower(strftime(ws, '%b_%y')) AS window_key, ws AS window_start,
+    CAST(ws + INTERVAL 12 MONTH - INTERVAL 1 DAY AS DATE) AS window_end
+  FROM (SELECT CAST(DATE '2023-09-05' + to_months(CAST(i AS INTEGER)) AS DATE) AS ws FROM range(6) t(i))
+),
