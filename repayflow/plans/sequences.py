@@ -117,22 +117,28 @@ def sorted_contact_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return with_positions(contacts, order).select("contact_id", "lan", "created_at", "position")
 
 
-def channel_gap_join_back(spark: SparkSession, folder: str) -> DataFrame:
-    """The literal per-channel pass: for each channel, gaps between that
-    channel's contacts of a loan, left-joined back onto all contacts by
-    (lan, created_at).  Contacts sharing an instant inherit each other's gaps
-    and multiply, once per pass, exactly as a join on a non-unique key does;
-    use ``days_since_last_by_channel`` for one row per contact."""
-    contacts = core.current_contacts(spark, folder).select(
-        "contact_id", "lan", "created_at", "type", "call_duration"
-    )
-    rows = session.segment_rows(spark)
-    gapped = add_contact_gaps(contacts, channels={}, rows_per_segment=rows)
-    out = gapped
+def gap_join_back(contacts: DataFrame, rows_per_segment: int) -> DataFrame:
+    """The literal per-channel pass over contacts with ``lan``, ``created_at``,
+    ``contact_id`` and ``type``: the overall gap, then for each channel in
+    turn, gaps between that channel's rows of the current frame, left-joined
+    back onto the frame by (lan, created_at).  Contacts sharing an instant
+    inherit each other's gaps and multiply, and each pass starts from the
+    already multiplied frame, exactly as repeated joins on a non-unique key
+    do.  ``add_contact_gaps`` gives the one-row-per-contact version."""
+    out = add_contact_gaps(contacts, channels={}, rows_per_segment=rows_per_segment)
     for label, col in CHANNEL_GAPS.items():
-        one = contacts.where(F.col("type") == label)
-        one_gaps = add_contact_gaps(one, channels={}, gap_col=col, rows_per_segment=rows).select(
+        one = out.where(F.col("type") == label).select("contact_id", "lan", "created_at", "type")
+        one_gaps = add_contact_gaps(one, channels={}, gap_col=col, rows_per_segment=rows_per_segment).select(
             "lan", "created_at", col
         )
         out = out.join(one_gaps, ["lan", "created_at"], "left")
     return out
+
+
+def channel_gap_join_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel gaps joined back onto contacts by (lan, created_at), multiplying
+    contacts that share an instant (see ``gap_join_back``)."""
+    contacts = core.current_contacts(spark, folder).select(
+        "contact_id", "lan", "created_at", "type", "call_duration"
+    )
+    return gap_join_back(contacts, session.segment_rows(spark))

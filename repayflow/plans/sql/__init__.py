@@ -16,6 +16,15 @@ def load(name: str) -> str:
     folder = resources.files(__name__)
     text = (folder / f"{name}.sql").read_text()
     first, _, rest = text.partition("\n")
+    if first.startswith("-- @from_uploads "):
+        # Another job's SQL with current dues and contacts taken from uploads.
+        views = (folder / "_views.sql").read_text()
+        shared = views[: views.index("dseq AS (")]
+        uploaded = "\n".join(
+            load(line.split()[-1]) if line.startswith("-- @include ") else line
+            for line in (folder / "_upload_views.sql").read_text().splitlines()
+        )
+        return load(first.split()[-1]).replace(shared, uploaded + "\n")
     if first.startswith("-- @part_of "):
         # A selection of columns from another job's result, named ``whole``.
         return f"WITH whole AS ({load(first.split()[-1])})\n{rest}"
