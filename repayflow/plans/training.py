@@ -63,9 +63,11 @@ def date_range_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_filter(spark: SparkSession, folder: str, channel: str = "CALL") -> DataFrame:
-    """Contacts of one channel, compared exactly."""
-    contacts = core.current_contacts(spark, folder)
-    return contacts.where(F.col("type") == F.lit(channel)).select("contact_id", "lan", "created_at", "call_duration")
+    """Contacts of one channel, compared exactly.  Repeated deliveries are
+    identical copies, so the filter runs before the dedup and reaches the
+    Parquet scan."""
+    raw = tables.read_contacts(spark, folder).where(F.col("type") == F.lit(channel))
+    return core.distinct_contacts(raw).select("contact_id", "lan", "created_at", "call_duration")
 
 
 def window_row_counts(spark: SparkSession, folder: str) -> DataFrame:
