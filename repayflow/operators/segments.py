@@ -36,7 +36,7 @@ def add_segments(
     tie_col: str,
     rows_per_segment: int,
     scatter: Column | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
     """Adds ``_seg``: null for ordinary keys, a time-slice number for hot keys.
 
     Slices split the key's time range evenly; their number is the key's row
@@ -45,6 +45,10 @@ def add_segments(
     to no sequence (a null key, or ``scatter``) get a negative ``_seg`` hashed
     from ``tie_col``, which spreads them over tasks instead of forming one
     giant null group; callers null their derived values.
+
+    Returns the frame and whether any key is hot.  That check is one small
+    aggregate job; when no key is hot the caller's plan is a plain window per
+    key, with no slice summaries and no carry join at all.
     """
     keys = list(keys)
     outside = F.lit(False)
@@ -69,14 +73,18 @@ def add_segments(
             .alias("_width"),
         )
     )
+    scattered = -1 - F.pmod(F.xxhash64(F.col(tie_col)), F.lit(1 << 30))
+    if hot.isEmpty():
+        return df.withColumn(SEG, F.when(outside, scattered).cast("long")), False
     joined = df.join(F.broadcast(hot), keys, "left")
+    slice_no = F.floor((t - F.col("_tmin")) / F.col("_width")).cast("long")
     seg = (
-        F.when(outside, -1 - F.pmod(F.xxhash64(F.col(tie_col)), F.lit(1 << 30)))
+        F.when(outside, scattered)
         .when(F.col("_nseg").isNull(), F.lit(None).cast("long"))
         .when(t.isNull(), F.col("_nseg"))
-        .otherwise(F.coalesce(F.floor((t - F.col("_tmin")) / F.col("_width")).cast("long"), F.lit(0)))
+        .otherwise(F.least(F.greatest(slice_no, F.lit(0)), F.col("_nseg") - 1))
     )
-    return joined.withColumn(SEG, seg.cast("long")).drop("_nseg", "_tmin", "_width")
+    return joined.withColumn(SEG, seg.cast("long")).drop("_nseg", "_tmin", "_width"), True
 
 
 def slice_window(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:

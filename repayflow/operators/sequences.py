@@ -63,7 +63,7 @@ def add_due_sequence(
     keys = list(keys)
     order = [F.col(time).asc_nulls_last(), F.col(tie).asc()]
     base = df.withColumn("is_pl", indicator(F.col(tenor) == F.lit(pl_value)))
-    seg = add_segments(base, keys, time, tie, rows_per_segment)
+    seg, sliced = add_segments(base, keys, time, tie, rows_per_segment)
     w = slice_window(keys, order)
     loc = (
         seg.withColumn("_rn", F.row_number().over(w))
@@ -80,7 +80,46 @@ def add_due_sequence(
         ).over(running(w)),
     )
 
-    # What each slice of a hot key needs from the slices before and after it.
+    if not sliced:
+        out = _no_carry(loc, ["c_prev_t", "c_next_pl", "c_offset", "c_chg", "c_last_nonpl"], {"c_prev_t": time})
+    else:
+        out = attach_carry(loc, _due_carry(loc, keys, time), keys)
+    offset = F.coalesce(F.col("c_offset"), F.lit(0))
+    prev_t = F.when(F.col("_rn") == 1, F.col("c_prev_t")).otherwise(F.col("_prev_t"))
+    next_pl = F.coalesce(F.col("_next_pl"), F.col("c_next_pl"))
+    last_nonpl = F.coalesce(F.col("_nonpl_rn") + offset, F.col("c_last_nonpl"))
+    position = F.col("_rn") + offset
+    out = out.select(
+        *[F.col(c) for c in df.columns],
+        _null_when_outside(keys, days_between(prev_t, F.col(time))).cast("long").alias(gap_col),
+        F.col("is_pl"),
+        _null_when_outside(keys, 1 + F.coalesce(F.col("c_chg"), F.lit(0)) + F.col("_chg"))
+        .cast("long")
+        .alias("streak_id"),
+        _null_when_outside(
+            keys, F.when(F.col("is_pl") == 1, position - F.coalesce(last_nonpl, F.lit(0))).otherwise(F.lit(0))
+        )
+        .cast("int")
+        .alias("current_pl_streak"),
+        _null_when_outside(keys, indicator((F.col("is_pl") == 1) & (F.coalesce(next_pl, F.lit(0)) == 0)))
+        .cast("int")
+        .alias("is_pl_streak_end"),
+    )
+    return out
+
+
+def _no_carry(df: DataFrame, names: list[str], like: dict[str, str] | None = None) -> DataFrame:
+    """Null carry columns for plans without hot keys."""
+    like = like or {}
+    cols = [
+        (F.lit(None).cast(df.schema[like[n]].dataType) if n in like else F.lit(None).cast("long")).alias(n)
+        for n in names
+    ]
+    return df.select("*", *cols)
+
+
+def _due_carry(loc: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """What each slice of a hot key needs from the slices before and after it."""
     sw = slice_order(keys)
     summary = (
         hot_rows(loc)
@@ -115,31 +154,7 @@ def add_due_sequence(
             F.when(F.col("_max_nonpl").isNotNull(), F.col("_max_nonpl") + F.col("c_offset")), ignorenulls=True
         ).over(before(sw)),
     )
-    carry = carry.select(*keys, SEG, "c_prev_t", "c_next_pl", "c_offset", "c_chg", "c_last_nonpl")
-
-    out = attach_carry(loc, carry, keys)
-    offset = F.coalesce(F.col("c_offset"), F.lit(0))
-    prev_t = F.when(F.col("_rn") == 1, F.col("c_prev_t")).otherwise(F.col("_prev_t"))
-    next_pl = F.coalesce(F.col("_next_pl"), F.col("c_next_pl"))
-    last_nonpl = F.coalesce(F.col("_nonpl_rn") + offset, F.col("c_last_nonpl"))
-    position = F.col("_rn") + offset
-    out = out.select(
-        *[F.col(c) for c in df.columns],
-        _null_when_outside(keys, days_between(prev_t, F.col(time))).cast("long").alias(gap_col),
-        F.col("is_pl"),
-        _null_when_outside(keys, 1 + F.coalesce(F.col("c_chg"), F.lit(0)) + F.col("_chg"))
-        .cast("long")
-        .alias("streak_id"),
-        _null_when_outside(
-            keys, F.when(F.col("is_pl") == 1, position - F.coalesce(last_nonpl, F.lit(0))).otherwise(F.lit(0))
-        )
-        .cast("int")
-        .alias("current_pl_streak"),
-        _null_when_outside(keys, indicator((F.col("is_pl") == 1) & (F.coalesce(next_pl, F.lit(0)) == 0)))
-        .cast("int")
-        .alias("is_pl_streak_end"),
-    )
-    return out
+    return carry.select(*keys, SEG, "c_prev_t", "c_next_pl", "c_offset", "c_chg", "c_last_nonpl")
 
 
 def add_contact_gaps(
@@ -158,7 +173,7 @@ def add_contact_gaps(
     same channel.  Contacts sharing an instant keep one row each."""
     keys = list(keys)
     order = [F.col(time).asc_nulls_last(), F.col(tie).asc()]
-    seg = add_segments(df, keys, time, tie, rows_per_segment)
+    seg, sliced = add_segments(df, keys, time, tie, rows_per_segment)
     w = slice_window(keys, order)
     labels = list(channels)
     loc = seg.withColumn("_rn", F.row_number().over(w)).withColumn("_prev_t", F.lag(time).over(w))
@@ -168,6 +183,29 @@ def add_contact_gaps(
             F.last(F.when(F.col(type_col) == F.lit(label), F.col(time)), ignorenulls=True).over(before(w)),
         )
 
+    carry_names = ["c_prev_t", *[f"c_p{i}" for i in range(len(labels))]]
+    if not sliced:
+        out = _no_carry(loc, carry_names, {n: time for n in carry_names})
+    else:
+        out = attach_carry(loc, _gap_carry(seg, keys, time, type_col, labels), keys)
+    prev_t = F.when(F.col("_rn") == 1, F.col("c_prev_t")).otherwise(F.col("_prev_t"))
+    cols = [F.col(c) for c in df.columns]
+    cols.append(_null_when_outside(keys, days_between(prev_t, F.col(time))).cast("long").alias(gap_col))
+    for i, label in enumerate(labels):
+        prev_c = F.coalesce(F.col(f"_p{i}"), F.col(f"c_p{i}"))
+        cols.append(
+            _null_when_outside(
+                keys, F.when(F.col(type_col) == F.lit(label), days_between(prev_c, F.col(time)))
+            )
+            .cast("long")
+            .alias(channels[label])
+        )
+    return out.select(*cols)
+
+
+def _gap_carry(seg: DataFrame, keys: list[str], time: str, type_col: str, labels: list[str]) -> DataFrame:
+    """Per hot slice: the previous slice's last time, and per channel the
+    last time of that channel in any earlier slice."""
     sw = slice_order(keys)
     summary = (
         hot_rows(seg)
@@ -183,20 +221,7 @@ def add_contact_gaps(
         F.lag("_last_t").over(sw).alias("c_prev_t"),
         *[F.last(f"_l{i}", ignorenulls=True).over(before(sw)).alias(f"c_p{i}") for i in range(len(labels))],
     )
-    out = attach_carry(loc, carry, keys)
-    prev_t = F.when(F.col("_rn") == 1, F.col("c_prev_t")).otherwise(F.col("_prev_t"))
-    cols = [F.col(c) for c in df.columns]
-    cols.append(_null_when_outside(keys, days_between(prev_t, F.col(time))).cast("long").alias(gap_col))
-    for i, label in enumerate(labels):
-        prev_c = F.coalesce(F.col(f"_p{i}"), F.col(f"c_p{i}"))
-        cols.append(
-            _null_when_outside(
-                keys, F.when(F.col(type_col) == F.lit(label), days_between(prev_c, F.col(time)))
-            )
-            .cast("long")
-            .alias(channels[label])
-        )
-    return out.select(*cols)
+    return carry
 
 
 def sort_timeline(df: DataFrame, key: str, time: str, tie: str) -> DataFrame:
