@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repayflow import session
 from repayflow.operators.asof import asof_join
-from repayflow.operators.dedup import latest_per_key, one_of_copies
+from repayflow.operators.dedup import latest_per_key
 from repayflow.operators.sequences import add_contact_gaps, add_due_sequence
 from repayflow.schemas import (
     CHANNEL_GAPS,
@@ -31,17 +31,32 @@ def latest_snapshot(dues: DataFrame) -> DataFrame:
     return latest_per_key(dues, ["due_id"], [F.col("extracted_at").desc_nulls_last()])
 
 
+# Columns the contact rollup reads.
+CONTACT_ROLLUP_COLUMNS = CONTACTS_REQUIRED
+
+
 def distinct_contacts(contacts: DataFrame) -> DataFrame:
-    """Contacts with repeated deliveries (same contact_id) removed."""
-    return one_of_copies(contacts, ["contact_id"])
+    """Contacts with repeated deliveries (same contact_id) removed.
+
+    Repeated deliveries are identical copies, so a plain ``distinct`` over
+    the needed columns is the same as keeping one row per contact_id, and it
+    runs as a hash aggregate with map-side combining."""
+    if "contact_id" not in contacts.columns:
+        raise ValueError("contacts need contact_id to stay distinct")
+    return contacts.distinct()
 
 
 def current_dues(spark: SparkSession, folder: str) -> DataFrame:
     return latest_snapshot(tables.read_dues(spark, folder))
 
 
-def current_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_contacts(tables.read_contacts(spark, folder))
+def current_contacts(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct contacts, projected to ``columns`` (all when None) before the
+    dedup so that wide free text never enters the shuffle unless asked for."""
+    raw = tables.read_contacts(spark, folder)
+    if columns is not None:
+        raw = raw.select(*dict.fromkeys(["contact_id", *columns]))
+    return distinct_contacts(raw)
 
 
 def enrich_dues(dues: DataFrame, keys=("lan",)) -> DataFrame:

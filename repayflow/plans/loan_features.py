@@ -58,7 +58,7 @@ def flag_proportions(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per loan: channel and outcome counts, mean gaps, call duration, shares."""
-    return contact_features_of(core.current_contacts(spark, folder))
+    return contact_features_of(core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS))
 
 
 def _contact_part(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:

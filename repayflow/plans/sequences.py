@@ -72,7 +72,7 @@ def enriched_dues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gapped(spark: SparkSession, folder: str) -> DataFrame:
-    contacts = core.current_contacts(spark, folder).select("contact_id", "lan", "created_at", "type")
+    contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at", "type"])
     return core.add_gaps(contacts)
 
 
@@ -88,7 +88,7 @@ def days_since_last_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts with the nearest due and the four whole-day gap columns."""
-    contacts = core.current_contacts(spark, folder).select("contact_id", "lan", "created_at", "type")
+    contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at", "type"])
     dues = core.current_dues(spark, folder).select("due_id", "lan", "due_date")
     linked = core.link_nearest(contacts, dues)
     return core.add_gaps(linked).select(
@@ -112,7 +112,7 @@ def sorted_due_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def sorted_contact_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Global position of each contact by loan, then time (missing last), then id."""
-    contacts = core.current_contacts(spark, folder).select("contact_id", "lan", "created_at")
+    contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at"])
     order = [F.col("lan").asc_nulls_last(), F.col("created_at").asc_nulls_last(), F.col("contact_id").asc()]
     return with_positions(contacts, order).select("contact_id", "lan", "created_at", "position")
 
@@ -138,7 +138,5 @@ def gap_join_back(contacts: DataFrame, rows_per_segment: int) -> DataFrame:
 def channel_gap_join_back(spark: SparkSession, folder: str) -> DataFrame:
     """Channel gaps joined back onto contacts by (lan, created_at), multiplying
     contacts that share an instant (see ``gap_join_back``)."""
-    contacts = core.current_contacts(spark, folder).select(
-        "contact_id", "lan", "created_at", "type", "call_duration"
-    )
+    contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at", "type", "call_duration"])
     return gap_join_back(contacts, session.segment_rows(spark))

@@ -50,7 +50,7 @@ def training_split_dues(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_split_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Each forward-linked contact copied into every window holding its time."""
-    contacts = core.current_contacts(spark, folder).select("contact_id", "lan", "created_at")
+    contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at"])
     dues = core.current_dues(spark, folder).select("due_id", "lan", "due_date")
     linked = core.link_forward(contacts, dues, payload=["due_id"])
     return split_contacts(linked)
@@ -67,13 +67,13 @@ def channel_filter(spark: SparkSession, folder: str, channel: str = "CALL") -> D
     identical copies, so the filter runs before the dedup and reaches the
     Parquet scan."""
     raw = tables.read_contacts(spark, folder).where(F.col("type") == F.lit(channel))
-    return core.distinct_contacts(raw).select("contact_id", "lan", "created_at", "call_duration")
+    return core.distinct_contacts(raw.select("contact_id", "lan", "created_at", "call_duration"))
 
 
 def window_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per training window: its dues, its contacts and its distinct loans."""
     dues = split_dues(core.current_dues(spark, folder).select("due_id", "lan", "due_date"))
-    contacts = split_contacts(core.current_contacts(spark, folder).select("contact_id", "created_at"))
+    contacts = split_contacts(core.current_contacts(spark, folder, ["contact_id", "created_at"]))
     d = dues.groupBy(*WINDOW_COLUMNS).agg(
         F.count(F.lit(1)).alias("due_rows"), F.countDistinct("lan").alias("loans")
     )
@@ -120,7 +120,7 @@ def dues_features_by_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_features_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Contact rollup for every loan in each window, gaps from full history."""
-    return contacts_by_window(core.current_contacts(spark, folder))
+    return contacts_by_window(core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS))
 
 
 def dues_features_by_window_no_lookahead(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,7 @@ def dues_features_by_window_no_lookahead(spark: SparkSession, folder: str) -> Da
 
 def contact_features_by_window_no_lookahead(spark: SparkSession, folder: str) -> DataFrame:
     """Contact rollup per window with gaps from the window's contacts alone."""
-    return contacts_by_window(core.current_contacts(spark, folder), lookahead=False)
+    return contacts_by_window(core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS), lookahead=False)
 
 
 def build_window_features(dues: DataFrame, contacts: DataFrame, **layout) -> DataFrame:
@@ -151,7 +151,7 @@ def build_window_features(dues: DataFrame, contacts: DataFrame, **layout) -> Dat
 
 def loan_window_features(spark: SparkSession, folder: str) -> DataFrame:
     """Training table from the warehouse tables (current dues, distinct contacts)."""
-    return build_window_features(core.current_dues(spark, folder), core.current_contacts(spark, folder))
+    return build_window_features(core.current_dues(spark, folder), core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS))
 
 
 def loan_window_features_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +178,7 @@ def approx_distinct_loans_by_window(spark: SparkSession, folder: str, rsd: float
     """Per window: estimated distinct loans with dues and loans contacted
     (HyperLogLog++, relative standard deviation ``rsd``)."""
     dues = split_dues(core.current_dues(spark, folder).select("due_id", "lan", "due_date"))
-    contacts = split_contacts(core.current_contacts(spark, folder).select("contact_id", "lan", "created_at"))
+    contacts = split_contacts(core.current_contacts(spark, folder, ["contact_id", "lan", "created_at"]))
     d = dues.groupBy(*WINDOW_COLUMNS).agg(F.approx_count_distinct("lan", rsd).alias("loans_with_dues"))
     c = contacts.groupBy(*WINDOW_COLUMNS).agg(F.approx_count_distinct("lan", rsd).alias("loans_contacted"))
     out = training_windows(spark).join(F.broadcast(d), WINDOW_COLUMNS, "left").join(F.broadcast(c), WINDOW_COLUMNS, "left")
@@ -194,7 +194,7 @@ def approx_contact_gap_quantiles(spark: SparkSession, folder: str, accuracy: int
     90th and 99th percentiles (rank error at most 1/``accuracy``)."""
     from repayflow.schemas import CHANNEL_GAPS
 
-    gaps = core.add_gaps(core.current_contacts(spark, folder).select("contact_id", "lan", "created_at", "type"))
+    gaps = core.add_gaps(core.current_contacts(spark, folder, ["contact_id", "lan", "created_at", "type"]))
     own_gap = F.coalesce(*[F.when(F.col("type") == label, F.col(col)) for label, col in CHANNEL_GAPS.items()])
     rows = gaps.select("type", own_gap.alias("gap")).where(F.col("gap").isNotNull())
     q = F.percentile_approx("gap", [0.5, 0.9, 0.99], accuracy)
