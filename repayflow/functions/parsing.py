@@ -71,10 +71,6 @@ def parse_flag(c: Column | str) -> Column:
     return F.when(v == 1, F.lit(1)).when(v == 0, F.lit(0)).cast("int")
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).try_cast("int")
-
-
 def _stamp(y: Column, mo: Column, d: Column, h=None, mi=None, sec=None) -> Column:
     zero = F.lit(0)
     return F.try_make_timestamp_ntz(
@@ -83,37 +79,34 @@ def _stamp(y: Column, mo: Column, d: Column, h=None, mi=None, sec=None) -> Colum
         d,
         F.coalesce(h, zero) if h is not None else zero,
         F.coalesce(mi, zero) if mi is not None else zero,
-        F.coalesce(sec, zero).cast("decimal(16,6)") if sec is not None else zero.cast("decimal(16,6)"),
+        (F.coalesce(sec, zero) if sec is not None else zero).cast("decimal(16,6)"),
     )
 
 
 def _from_text(s: Column) -> Column:
-    iso = _stamp(*(_part(s, ISO_DATE, i) for i in range(1, 7)))
-    a, b, y = (_part(s, SLASH_DATE, i) for i in (1, 2, 3))
-    h, mi, sec = (_part(s, SLASH_DATE, i) for i in (4, 5, 6))
-    month_first = _stamp(y, a, b, h, mi, sec)
-    day_first = _stamp(y, b, a, h, mi, sec)
-    day_name = _stamp(
-        _part(s, DAY_MONTH_NAME, 3),
-        F.element_at(_months(), F.lower(F.regexp_extract(s, DAY_MONTH_NAME, 2))),
-        _part(s, DAY_MONTH_NAME, 1),
-    )
-    name_day = _stamp(
-        _part(s, MONTH_NAME_DAY, 3),
-        F.element_at(_months(), F.lower(F.regexp_extract(s, MONTH_NAME_DAY, 1))),
-        _part(s, MONTH_NAME_DAY, 2),
+    """Layout first (anchored patterns, tried in order), then the parts from
+    one pass over the digit groups, so each value costs a couple of regex
+    evaluations rather than one per part."""
+    nums = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
+
+    def n(i: int) -> Column:
+        return F.try_element_at(nums, F.lit(i)).try_cast("int")
+
+    month_name = F.element_at(_months(), F.lower(F.regexp_extract(s, r"([A-Za-z]{3})", 1)))
+    iso = _stamp(n(1), n(2), n(3), n(4), n(5), n(6))
+    month_first = _stamp(n(3), n(1), n(2), n(4), n(5), n(6))
+    day_first = _stamp(n(3), n(2), n(1), n(4), n(5), n(6))
+    named = _stamp(n(2), month_name, n(1))
+    compact = _stamp(
+        F.substring(s, 1, 4).try_cast("int"), F.substring(s, 5, 2).try_cast("int"), F.substring(s, 7, 2).try_cast("int")
     )
-    compact = _stamp(*(_part(s, COMPACT_DATE, i) for i in (1, 2, 3)))
-    year_slash = _stamp(*(_part(s, YEAR_SLASH_DATE, i) for i in (1, 2, 3)))
-    parsed = (
+    return (
         F.when(s.rlike(ISO_DATE), iso)
         .when(s.rlike(SLASH_DATE), F.coalesce(month_first, day_first))
-        .when(s.rlike(DAY_MONTH_NAME), day_name)
-        .when(s.rlike(MONTH_NAME_DAY), name_day)
+        .when(s.rlike(DAY_MONTH_NAME) | s.rlike(MONTH_NAME_DAY), named)
         .when(s.rlike(COMPACT_DATE), compact)
-        .when(s.rlike(YEAR_SLASH_DATE), year_slash)
+        .when(s.rlike(YEAR_SLASH_DATE), iso)
     )
-    return parsed
 
 
 def parse_mixed_timestamp(c: Column | str, data_type: str = "string") -> Column:
