@@ -36,6 +36,7 @@ def add_segments(
     tie_col: str,
     rows_per_segment: int,
     scatter: Column | None = None,
+    hot_source: DataFrame | None = None,
 ) -> tuple[DataFrame, bool]:
     """Adds ``_seg``: null for ordinary keys, a time-slice number for hot keys.
 
@@ -46,6 +47,11 @@ def add_segments(
     from ``tie_col``, which spreads them over tasks instead of forming one
     giant null group; callers null their derived values.
 
+    ``hot_source`` (the key columns and ``time_col``) may stand in for ``df``
+    when counting rows per key: slicing never changes results, so an upper
+    bound such as the raw table before deduplication serves, and it spares
+    recomputing ``df``'s upstream just to count.
+
     Returns the frame and whether any key is hot.  That check is one small
     aggregate job; when no key is hot the caller's plan is a plain window per
     key, with no slice summaries and no carry join at all.
@@ -58,8 +64,12 @@ def add_segments(
         outside = outside | scatter
     t = epoch_micros(F.col(time_col))
     per_slice = F.lit(rows_per_segment)
+    src = df if hot_source is None else hot_source
+    src_outside = F.lit(False)
+    for k in keys:
+        src_outside = src_outside | F.col(k).isNull()
     hot = (
-        df.where(~outside)
+        src.where(~src_outside)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_tmin"), F.max(t).alias("_tmax"))
         .where(F.col("_n") > per_slice)

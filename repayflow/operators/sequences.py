@@ -50,6 +50,7 @@ def add_due_sequence(
     pl_value: str = PL_ONLY,
     rows_per_segment: int,
     gap_col: str = DUE_GAP,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``time_since_last_due``, ``is_pl``, ``streak_id``,
     ``current_pl_streak`` and ``is_pl_streak_end``.
@@ -63,7 +64,7 @@ def add_due_sequence(
     keys = list(keys)
     order = [F.col(time).asc_nulls_last(), F.col(tie).asc()]
     base = df.withColumn("is_pl", indicator(F.col(tenor) == F.lit(pl_value)))
-    seg, sliced = add_segments(base, keys, time, tie, rows_per_segment)
+    seg, sliced = add_segments(base, keys, time, tie, rows_per_segment, hot_source=hot_source)
     w = slice_window(keys, order)
     loc = (
         seg.withColumn("_rn", F.row_number().over(w))
@@ -167,13 +168,14 @@ def add_contact_gaps(
     channels: Mapping[str, str] = CHANNEL_GAPS,
     gap_col: str = CONTACT_GAP,
     rows_per_segment: int,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Adds the whole days since the key's previous contact (any channel) and,
     on rows of each channel in ``channels``, since its previous contact of the
     same channel.  Contacts sharing an instant keep one row each."""
     keys = list(keys)
     order = [F.col(time).asc_nulls_last(), F.col(tie).asc()]
-    seg, sliced = add_segments(df, keys, time, tie, rows_per_segment)
+    seg, sliced = add_segments(df, keys, time, tie, rows_per_segment, hot_source=hot_source)
     w = slice_window(keys, order)
     labels = list(channels)
     loc = seg.withColumn("_rn", F.row_number().over(w)).withColumn("_prev_t", F.lag(time).over(w))

@@ -6,6 +6,8 @@ modules read tables and chain them.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,31 +61,67 @@ def current_contacts(spark: SparkSession, folder: str, columns: list[str] | None
     return distinct_contacts(raw)
 
 
-def enrich_dues(dues: DataFrame, keys=("lan",)) -> DataFrame:
+def due_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan and due date of every raw snapshot: a cheap upper bound of each
+    loan's current dues, used only to decide which loans to slice."""
+    return tables.read_dues(spark, folder).select("lan", "due_date")
+
+
+def contact_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan and time of every raw contact delivery (see ``due_times``)."""
+    return tables.read_contacts(spark, folder).select("lan", "created_at")
+
+
+def link_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw contact and due times per loan, the size of an as-of union."""
+    return contact_times(spark, folder).select("lan", F.col("created_at").alias("_t")).unionByName(
+        due_times(spark, folder).select("lan", F.col("due_date").alias("_t"))
+    )
+
+
+@dataclass(frozen=True)
+class HotSources:
+    """Cheap per-loan row sources for the hot-loan checks of one pipeline."""
+
+    dues: DataFrame | None = None
+    contacts: DataFrame | None = None
+    links: DataFrame | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> "HotSources":
+        return cls(due_times(spark, folder), contact_times(spark, folder), link_times(spark, folder))
+
+
+def enrich_dues(dues: DataFrame, keys=("lan",), hot_source: DataFrame | None = None) -> DataFrame:
     """Dues plus whole-day gap and pay-later streak columns, per key."""
     require_columns(dues, ["lan", "due_id", "due_date", "due_level_tenor_type"], "dues")
     return add_due_sequence(
-        dues, keys=keys, rows_per_segment=session.segment_rows(dues.sparkSession)
+        dues, keys=keys, rows_per_segment=session.segment_rows(dues.sparkSession), hot_source=hot_source
     )
 
 
-def add_gaps(contacts: DataFrame, keys=("lan",)) -> DataFrame:
+def add_gaps(contacts: DataFrame, keys=("lan",), hot_source: DataFrame | None = None) -> DataFrame:
     """Contacts plus the overall and per-channel whole-day gaps, per key."""
     require_columns(contacts, ["lan", "contact_id", "created_at", "type"], "contacts")
     return add_contact_gaps(
-        contacts, keys=keys, rows_per_segment=session.segment_rows(contacts.sparkSession)
+        contacts,
+        keys=keys,
+        rows_per_segment=session.segment_rows(contacts.sparkSession),
+        hot_source=hot_source,
     )
 
 
-def ensure_gaps(contacts: DataFrame) -> DataFrame:
+def ensure_gaps(contacts: DataFrame, hot_source: DataFrame | None = None) -> DataFrame:
     """Uses gap columns a source already brings, else derives all four."""
     needed = [CONTACT_GAP, *CHANNEL_GAPS.values()]
     if all(c in contacts.columns for c in needed):
         return contacts
-    return add_gaps(contacts.drop(*[c for c in needed if c in contacts.columns]))
+    return add_gaps(contacts.drop(*[c for c in needed if c in contacts.columns]), hot_source=hot_source)
 
 
-def link_forward(contacts: DataFrame, dues: DataFrame, payload=LINK_COLUMNS) -> DataFrame:
+def link_forward(
+    contacts: DataFrame, dues: DataFrame, payload=LINK_COLUMNS, hot_source: DataFrame | None = None
+) -> DataFrame:
     """Each contact with the same loan's next due at or after it (and that
     due's outcome flags); null when there is none."""
     return asof_join(
@@ -97,10 +135,13 @@ def link_forward(contacts: DataFrame, dues: DataFrame, payload=LINK_COLUMNS) ->
         direction="forward",
         right_columns=list(payload),
         rows_per_segment=session.segment_rows(contacts.sparkSession),
+        hot_source=hot_source,
     )
 
 
-def link_nearest(contacts: DataFrame, dues: DataFrame, payload=("due_id", "due_date")) -> DataFrame:
+def link_nearest(
+    contacts: DataFrame, dues: DataFrame, payload=("due_id", "due_date"), hot_source: DataFrame | None = None
+) -> DataFrame:
     """Each contact with the same loan's due closest in time (earlier on a tie)."""
     return asof_join(
         contacts,
@@ -113,6 +154,7 @@ def link_nearest(contacts: DataFrame, dues: DataFrame, payload=("due_id", "due_d
         direction="nearest",
         right_columns=list(payload),
         rows_per_segment=session.segment_rows(contacts.sparkSession),
+        hot_source=hot_source,
     )
 
 

@@ -15,7 +15,7 @@ def due_outcome_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def _forward(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
     contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at", *(extra or [])])
-    return core.link_forward(contacts, due_outcome_lookup(spark, folder))
+    return core.link_forward(contacts, due_outcome_lookup(spark, folder), hot_source=core.link_times(spark, folder))
 
 
 def asof_forward(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def asof_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """Each contact with the loan's due closest in time, the earlier on a tie."""
     contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at"])
     dues = core.current_dues(spark, folder).select("due_id", "lan", "due_date")
-    return core.link_nearest(contacts, dues)
+    return core.link_nearest(contacts, dues, hot_source=core.link_times(spark, folder))
 
 
 def contacts_per_due(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,26 +10,30 @@ from repayflow.plans import core
 from repayflow.schemas import CONTACT_FEATURE_COLUMNS, DUE_FLAGS, DUE_MEASURES, DUES_FEATURE_COLUMNS
 
 
-def dues_features_of(current: DataFrame, streak_count: str = "streaks") -> DataFrame:
+def dues_features_of(
+    current: DataFrame, streak_count: str = "streaks", hot_source: DataFrame | None = None
+) -> DataFrame:
     """Dues rollup per non-null loan over current dues."""
-    enriched = core.enrich_dues(core.check_dues(current))
+    enriched = core.enrich_dues(core.check_dues(current), hot_source=hot_source)
     return dues_rollup(enriched.where(F.col("lan").isNotNull()), ["lan"], streak_count)
 
 
-def contact_features_of(contacts: DataFrame) -> DataFrame:
+def contact_features_of(contacts: DataFrame, hot_source: DataFrame | None = None) -> DataFrame:
     """Contact rollup per non-null loan over distinct contacts."""
-    gapped = core.ensure_gaps(core.check_contacts(contacts))
+    gapped = core.ensure_gaps(core.check_contacts(contacts), hot_source=hot_source)
     return contact_rollup(gapped.where(F.col("lan").isNotNull()), ["lan"])
 
 
 def dues_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per loan: due cadence, pay-later streaks, balance means, flag shares."""
-    return dues_features_of(core.current_dues(spark, folder))
+    return dues_features_of(core.current_dues(spark, folder), hot_source=core.due_times(spark, folder))
 
 
 def dues_features_literal(spark: SparkSession, folder: str) -> DataFrame:
     """The dues rollup with num_pl_streaks counting every due row of the loan."""
-    return dues_features_of(core.current_dues(spark, folder), streak_count="rows")
+    return dues_features_of(
+        core.current_dues(spark, folder), streak_count="rows", hot_source=core.due_times(spark, folder)
+    )
 
 
 def _dues_part(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
@@ -58,7 +62,9 @@ def flag_proportions(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per loan: channel and outcome counts, mean gaps, call duration, shares."""
-    return contact_features_of(core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS))
+    return contact_features_of(
+        core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS), hot_source=core.contact_times(spark, folder)
+    )
 
 
 def _contact_part(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:

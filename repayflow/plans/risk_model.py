@@ -88,5 +88,7 @@ def score_risk(table: DataFrame, dues: DataFrame, seed: int = 7) -> DataFrame:
 def repayment_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Risk score for every (window, loan) of the training table."""
     dues = core.current_dues(spark, folder)
-    table = build_window_features(dues, core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS))
+    table = build_window_features(
+        dues, core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS), core.HotSources.of(spark, folder)
+    )
     return score_risk(table, dues)

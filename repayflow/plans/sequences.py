@@ -13,14 +13,14 @@ from repayflow.plans import core
 from repayflow.schemas import CHANNEL_GAPS, PL_ONLY
 
 
-def enriched_dues_of(current: DataFrame) -> DataFrame:
-    return core.enrich_dues(current)
+def _enriched(spark: SparkSession, folder: str) -> DataFrame:
+    dues = core.current_dues(spark, folder).select("due_id", "lan", "due_date", "due_level_tenor_type")
+    return core.enrich_dues(dues, hot_source=core.due_times(spark, folder))
 
 
 def days_since_last_due(spark: SparkSession, folder: str) -> DataFrame:
     """Whole days since the same loan's previous due, for every current due."""
-    dues = core.current_dues(spark, folder).select("due_id", "lan", "due_date", "due_level_tenor_type")
-    return enriched_dues_of(dues).select("due_id", "lan", "due_date", "time_since_last_due")
+    return _enriched(spark, folder).select("due_id", "lan", "due_date", "time_since_last_due")
 
 
 def pl_indicator(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +32,7 @@ def pl_indicator(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _streaks(spark: SparkSession, folder: str) -> DataFrame:
-    dues = core.current_dues(spark, folder).select("due_id", "lan", "due_date", "due_level_tenor_type")
-    return enriched_dues_of(dues)
+    return _enriched(spark, folder)
 
 
 def streak_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +72,7 @@ def enriched_dues(spark: SparkSession, folder: str) -> DataFrame:
 
 def _gapped(spark: SparkSession, folder: str) -> DataFrame:
     contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at", "type"])
-    return core.add_gaps(contacts)
+    return core.add_gaps(contacts, hot_source=core.contact_times(spark, folder))
 
 
 def days_since_last_contact(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +89,8 @@ def enriched_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts with the nearest due and the four whole-day gap columns."""
     contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at", "type"])
     dues = core.current_dues(spark, folder).select("due_id", "lan", "due_date")
-    linked = core.link_nearest(contacts, dues)
-    return core.add_gaps(linked).select(
+    linked = core.link_nearest(contacts, dues, hot_source=core.link_times(spark, folder))
+    return core.add_gaps(linked, hot_source=core.contact_times(spark, folder)).select(
         "contact_id",
         "lan",
         "created_at",

@@ -52,7 +52,7 @@ def training_split_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Each forward-linked contact copied into every window holding its time."""
     contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at"])
     dues = core.current_dues(spark, folder).select("due_id", "lan", "due_date")
-    linked = core.link_forward(contacts, dues, payload=["due_id"])
+    linked = core.link_forward(contacts, dues, payload=["due_id"], hot_source=core.link_times(spark, folder))
     return split_contacts(linked)
 
 
@@ -91,23 +91,27 @@ def window_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # -- per-window rollups --------------------------------------------------------
 
 
-def dues_by_window(current: DataFrame, lookahead: bool = True, **layout) -> DataFrame:
+def dues_by_window(
+    current: DataFrame, lookahead: bool = True, hot_source: DataFrame | None = None, **layout
+) -> DataFrame:
     """Dues rollup per window and loan.  With ``lookahead`` gaps and streaks
     come from the whole history; without, from the window's own dues."""
     current = core.check_dues(current)
     if lookahead:
-        rows = split_dues(core.enrich_dues(current), **layout)
+        rows = split_dues(core.enrich_dues(current, hot_source=hot_source), **layout)
     else:
         rows = core.enrich_dues(split_dues(current, **layout), keys=("window_key", "lan"))
     return dues_rollup(rows.where(F.col("lan").isNotNull()), WINDOW_KEYS)
 
 
-def contacts_by_window(contacts: DataFrame, lookahead: bool = True, **layout) -> DataFrame:
+def contacts_by_window(
+    contacts: DataFrame, lookahead: bool = True, hot_source: DataFrame | None = None, **layout
+) -> DataFrame:
     """Contact rollup per window and loan, gaps from whole history or from
     the window's own contacts."""
     contacts = core.check_contacts(contacts)
     if lookahead:
-        rows = split_contacts(core.ensure_gaps(contacts), **layout)
+        rows = split_contacts(core.ensure_gaps(contacts, hot_source=hot_source), **layout)
     else:
         rows = core.add_gaps(split_contacts(contacts, **layout), keys=("window_key", "lan"))
     return contact_rollup(rows.where(F.col("lan").isNotNull()), WINDOW_KEYS)
@@ -115,12 +119,14 @@ def contacts_by_window(contacts: DataFrame, lookahead: bool = True, **layout) ->
 
 def dues_features_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Dues rollup for every loan in each window, gaps and streaks from full history."""
-    return dues_by_window(core.current_dues(spark, folder))
+    return dues_by_window(core.current_dues(spark, folder), hot_source=core.due_times(spark, folder))
 
 
 def contact_features_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Contact rollup for every loan in each window, gaps from full history."""
-    return contacts_by_window(core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS))
+    return contacts_by_window(
+        core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS), hot_source=core.contact_times(spark, folder)
+    )
 
 
 def dues_features_by_window_no_lookahead(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,17 +139,26 @@ def contact_features_by_window_no_lookahead(spark: SparkSession, folder: str) ->
     return contacts_by_window(core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS), lookahead=False)
 
 
-def build_window_features(dues: DataFrame, contacts: DataFrame, **layout) -> DataFrame:
+def build_window_features(
+    dues: DataFrame, contacts: DataFrame, hot: core.HotSources | None = None, **layout
+) -> DataFrame:
     """The training table: one row per window and loan with dues and contact
     features side by side (a side without rows in the window is all null).
 
     Contacts are forward-linked to their next due over the full history
     before the split, as the training set defines them; the contact rollup
-    reads no link column, so Spark prunes what it does not need.
+    reads no link column, so Spark prunes what it does not need.  ``hot``
+    gives cheap per-loan row sources for the hot-loan checks.
     """
-    linked = core.link_forward(core.ensure_gaps(core.check_contacts(contacts)), dues.select("due_id", "lan", "due_date", "fl_bounce_tp3", "fl_bounce_tp5"))
+    hot = hot or core.HotSources()
+    gapped = core.ensure_gaps(core.check_contacts(contacts), hot_source=hot.contacts)
+    linked = core.link_forward(
+        gapped,
+        dues.select("due_id", "lan", "due_date", "fl_bounce_tp3", "fl_bounce_tp5"),
+        hot_source=hot.links,
+    )
     return join_sides(
-        dues_by_window(dues, **layout),
+        dues_by_window(dues, hot_source=hot.dues, **layout),
         contacts_by_window(linked, **layout),
         WINDOW_KEYS,
     )
@@ -151,7 +166,11 @@ def build_window_features(dues: DataFrame, contacts: DataFrame, **layout) -> Dat
 
 def loan_window_features(spark: SparkSession, folder: str) -> DataFrame:
     """Training table from the warehouse tables (current dues, distinct contacts)."""
-    return build_window_features(core.current_dues(spark, folder), core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS))
+    return build_window_features(
+        core.current_dues(spark, folder),
+        core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS),
+        core.HotSources.of(spark, folder),
+    )
 
 
 def loan_window_features_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +186,10 @@ def loan_window_features_from_uploads(spark: SparkSession, folder: str) -> DataF
 
 def streak_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many pay-later streaks of each length there are across all loans."""
-    enriched = core.enrich_dues(core.current_dues(spark, folder).select("due_id", "lan", "due_date", "due_level_tenor_type"))
+    enriched = core.enrich_dues(
+        core.current_dues(spark, folder).select("due_id", "lan", "due_date", "due_level_tenor_type"),
+        hot_source=core.due_times(spark, folder),
+    )
     ends = enriched.where((F.col("is_pl_streak_end") == 1) & F.col("lan").isNotNull())
     return ends.groupBy(F.col("current_pl_streak").cast("long").alias("streak_length")).agg(
         F.count(F.lit(1)).alias("streaks")
@@ -194,7 +216,10 @@ def approx_contact_gap_quantiles(spark: SparkSession, folder: str, accuracy: int
     90th and 99th percentiles (rank error at most 1/``accuracy``)."""
     from repayflow.schemas import CHANNEL_GAPS
 
-    gaps = core.add_gaps(core.current_contacts(spark, folder, ["contact_id", "lan", "created_at", "type"]))
+    gaps = core.add_gaps(
+        core.current_contacts(spark, folder, ["contact_id", "lan", "created_at", "type"]),
+        hot_source=core.contact_times(spark, folder),
+    )
     own_gap = F.coalesce(*[F.when(F.col("type") == label, F.col(col)) for label, col in CHANNEL_GAPS.items()])
     rows = gaps.select("type", own_gap.alias("gap")).where(F.col("gap").isNotNull())
     q = F.percentile_approx("gap", [0.5, 0.9, 0.99], accuracy)
