@@ -13,6 +13,7 @@ from repayflow.functions.parsing import (
     parse_decimal,
     parse_flag,
     parse_mixed_timestamp,
+    parse_timestamp_columns,
     parse_whole,
     text_or_null,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "parse_decimal",
     "parse_flag",
     "parse_mixed_timestamp",
+    "parse_timestamp_columns",
     "parse_whole",
     "safe_ratio",
     "text_or_null",

@@ -1,15 +1,17 @@
 """Tolerant parsing of hand-made CSV text: missing tokens, numbers, flags, dates.
 
-Everything here is a built-in column expression (regular expressions and
+Everything here is a built-in Spark SQL expression (regular expressions and
 ``try_`` casts), so parsing runs in the JVM at scan speed with no Python UDF.
-Timestamps are built from their parts, so no session time zone ever applies.
+Each parser is one SQL expression template applied to a column name, which
+keeps plan construction cheap even for wide uploads.  Timestamps are built
+from their parts, so no session time zone ever applies.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that means "no value" in uploaded files, compared after trimming.
@@ -18,12 +20,6 @@ MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None",
 # English month abbreviations, January first; matched case-insensitively.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-
-
-def _months() -> Column:
-    return F.create_map(*chain.from_iterable((F.lit(m), F.lit(i + 1)) for i, m in enumerate(MONTH_ABBREVIATIONS)))
-
-
 # Accepted date layouts (after trimming).  Times are H:mm or H:mm:ss.
 _TIME = r"(\d{1,2}):(\d{2})(?::(\d{2}))?"
 ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]" + _TIME + r")?$"
@@ -33,83 +29,82 @@ MONTH_NAME_DAY = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$"
 COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
 YEAR_SLASH_DATE = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
 
+_TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+_MONTH_MAP = "map(" + ", ".join(f"'{m}', {i + 1}" for i, m in enumerate(MONTH_ABBREVIATIONS)) + ")"
 
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+_MISSING = "({c} IS NULL OR trim({c}) IN (" + _TOKENS + "))"
+_DOUBLE = "CASE WHEN {missing} THEN CAST(NULL AS DOUBLE) ELSE nanvl(try_cast(trim({c}) AS DOUBLE), CAST(NULL AS DOUBLE)) END"
 
 
-def is_missing_text(c: Column | str) -> Column:
-    """True where the text is null or, once trimmed, one of the missing tokens."""
-    c = _c(c)
-    return c.isNull() | F.trim(c).isin(MISSING_TOKENS)
+_DIGITS = r"regexp_extract_all(trim({c}), r'(\d+)', 1)"
 
 
-def text_or_null(c: Column | str) -> Column:
-    """Text kept exactly as given, except that missing tokens become null."""
-    c = _c(c)
-    return F.when(is_missing_text(c), F.lit(None).cast("string")).otherwise(c)
+def _n(i: int) -> str:
+    return f"try_cast(try_element_at({{digits}}, {i}) AS INT)"
 
 
-def parse_whole(c: Column | str, to: str = "bigint") -> Column:
-    """A whole number (surrounding spaces ignored), else null."""
-    t = F.trim(_c(c))
-    as_decimal = t.try_cast("decimal(38,6)")
-    whole_decimal = F.when(as_decimal == F.floor(as_decimal), as_decimal)
-    return F.coalesce(t.try_cast(to), whole_decimal.try_cast(to))
+def _stamp(y: str, m: str, d: str, h: str = "0", mi: str = "0", s: str = "0") -> str:
+    return f"try_make_timestamp_ntz({y}, {m}, {d}, coalesce({h}, 0), coalesce({mi}, 0), CAST(coalesce({s}, 0) AS DECIMAL(16,6)))"
 
 
-def parse_decimal(c: Column | str) -> Column:
-    """A decimal number (surrounding spaces ignored), else null; NaN is null."""
-    t = _c(c)
-    v = F.when(is_missing_text(t), F.lit(None)).otherwise(F.trim(t).try_cast("double"))
-    return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
-
+_NAMED_MONTH = f"try_element_at({_MONTH_MAP}, lower(regexp_extract(trim({{c}}), r'([A-Za-z]{{{{3}}}})', 1)))"
 
-def parse_flag(c: Column | str) -> Column:
-    """1 for a number equal to 1 (``1.0`` too), 0 for one equal to 0, else null."""
-    v = parse_decimal(c)
-    return F.when(v == 1, F.lit(1)).when(v == 0, F.lit(0)).cast("int")
-
-
-def _stamp(y: Column, mo: Column, d: Column, h=None, mi=None, sec=None) -> Column:
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
-        y,
-        mo,
-        d,
-        F.coalesce(h, zero) if h is not None else zero,
-        F.coalesce(mi, zero) if mi is not None else zero,
-        (F.coalesce(sec, zero) if sec is not None else zero).cast("decimal(16,6)"),
+_DATE = (
+    "CASE WHEN {missing} THEN CAST(NULL AS TIMESTAMP_NTZ)"
+    f" WHEN trim({{c}}) RLIKE r'{ISO_DATE}' THEN {_stamp(_n(1), _n(2), _n(3), _n(4), _n(5), _n(6))}"
+    f" WHEN trim({{c}}) RLIKE r'{SLASH_DATE}' THEN coalesce("
+    f"{_stamp(_n(3), _n(1), _n(2), _n(4), _n(5), _n(6))}, {_stamp(_n(3), _n(2), _n(1), _n(4), _n(5), _n(6))})"
+    f" WHEN trim({{c}}) RLIKE r'{DAY_MONTH_NAME}' OR trim({{c}}) RLIKE r'{MONTH_NAME_DAY}'"
+    f" THEN {_stamp(_n(2), _NAMED_MONTH, _n(1))}"
+    f" WHEN trim({{c}}) RLIKE r'{COMPACT_DATE}' THEN "
+    + _stamp(
+        "try_cast(substring(trim({c}), 1, 4) AS INT)",
+        "try_cast(substring(trim({c}), 5, 2) AS INT)",
+        "try_cast(substring(trim({c}), 7, 2) AS INT)",
     )
+    + f" WHEN trim({{c}}) RLIKE r'{YEAR_SLASH_DATE}' THEN {_stamp(_n(1), _n(2), _n(3))}"
+    + " END"
+)
 
 
-def _from_text(s: Column) -> Column:
-    """Layout first (anchored patterns, tried in order), then the parts from
-    one pass over the digit groups, so each value costs a couple of regex
-    evaluations rather than one per part."""
-    nums = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
+def _sql(template: str, name: str, digits: str | None = None) -> Column:
+    c = f"`{name}`"
+    missing = _MISSING.format(c=c)
+    text = template.replace("{digits}", f"`{digits}`" if digits else _DIGITS)
+    return F.expr(text.replace("{missing}", missing).replace("{c}", c).replace("{{", "{").replace("}}", "}"))
 
-    def n(i: int) -> Column:
-        return F.try_element_at(nums, F.lit(i)).try_cast("int")
 
-    month_name = F.element_at(_months(), F.lower(F.regexp_extract(s, r"([A-Za-z]{3})", 1)))
-    iso = _stamp(n(1), n(2), n(3), n(4), n(5), n(6))
-    month_first = _stamp(n(3), n(1), n(2), n(4), n(5), n(6))
-    day_first = _stamp(n(3), n(2), n(1), n(4), n(5), n(6))
-    named = _stamp(n(2), month_name, n(1))
-    compact = _stamp(
-        F.substring(s, 1, 4).try_cast("int"), F.substring(s, 5, 2).try_cast("int"), F.substring(s, 7, 2).try_cast("int")
-    )
-    return (
-        F.when(s.rlike(ISO_DATE), iso)
-        .when(s.rlike(SLASH_DATE), F.coalesce(month_first, day_first))
-        .when(s.rlike(DAY_MONTH_NAME) | s.rlike(MONTH_NAME_DAY), named)
-        .when(s.rlike(COMPACT_DATE), compact)
-        .when(s.rlike(YEAR_SLASH_DATE), iso)
+def is_missing_text(name: str) -> Column:
+    """True where the text is null or, once trimmed, one of the missing tokens."""
+    return _sql("{missing}", name)
+
+
+def text_or_null(name: str) -> Column:
+    """Text kept exactly as given, except that missing tokens become null."""
+    return _sql("CASE WHEN {missing} THEN CAST(NULL AS STRING) ELSE {c} END", name)
+
+
+def parse_whole(name: str, to: str = "bigint") -> Column:
+    """A whole number (surrounding spaces ignored; ``12.0`` counts), else null."""
+    return _sql(
+        f"coalesce(try_cast(trim({{c}}) AS {to}), CASE WHEN try_cast(trim({{c}}) AS DECIMAL(38,6)) = "
+        f"floor(try_cast(trim({{c}}) AS DECIMAL(38,6))) THEN try_cast(try_cast(trim({{c}}) AS DECIMAL(38,6)) AS {to}) END)",
+        name,
     )
 
 
-def parse_mixed_timestamp(c: Column | str, data_type: str = "string") -> Column:
+def parse_decimal(name: str) -> Column:
+    """A decimal number (surrounding spaces ignored), else null; NaN is null."""
+    return _sql(_DOUBLE, name)
+
+
+def parse_flag(name: str) -> Column:
+    """1 for a number equal to 1 (``1.0`` too), 0 for one equal to 0, else null."""
+    v = f"({_DOUBLE})"
+    return _sql(f"CAST(CASE WHEN {v} = 1 THEN 1 WHEN {v} = 0 THEN 0 END AS INT)", name)
+
+
+def parse_mixed_timestamp(name: str, data_type: str = "string") -> Column:
     """Date text whose layout varies by row, as a zone-less timestamp.
 
     Accepted (after trimming): ``yyyy-M-d`` with an optional `` ``/``T`` and
@@ -119,10 +114,27 @@ def parse_mixed_timestamp(c: Column | str, data_type: str = "string") -> Column:
     other text give null.  Already-typed timestamp or date input passes
     through (pass its Spark type name as ``data_type``).
     """
-    c = _c(c)
     if data_type == "timestamp_ntz":
-        return c
+        return F.col(name)
     if data_type in ("timestamp", "date"):
-        return c.cast("timestamp_ntz")
-    s = F.trim(c.cast("string"))
-    return F.when(is_missing_text(c), F.lit(None).cast("timestamp_ntz")).otherwise(_from_text(s))
+        return F.col(name).cast("timestamp_ntz")
+    return _sql(_DATE, name)
+
+
+def parse_timestamp_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``df`` with each named text column replaced by its parsed timestamp
+    (as ``parse_mixed_timestamp``).  The digit groups of each value are
+    extracted once, in a projection of their own that Spark does not inline
+    into the several layouts that read them."""
+    text = [n for n in names if df.schema[n].dataType.typeName() == "string"]
+    digits = {n: f"_digits_{i}" for i, n in enumerate(text)}
+    pre = df.select("*", *[_sql(_DIGITS, n).alias(d) for n, d in digits.items()])
+    cols = []
+    for c in df.columns:
+        if c in digits:
+            cols.append(_sql(_DATE, c, digits[c]).alias(c))
+        elif c in names:
+            cols.append(parse_mixed_timestamp(c, df.schema[c].dataType.typeName()).alias(c))
+        else:
+            cols.append(F.col(c))
+    return pre.select(*cols)

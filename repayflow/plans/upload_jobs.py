@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repayflow.functions.parsing import is_missing_text, parse_mixed_timestamp
+from repayflow.functions.parsing import is_missing_text, parse_mixed_timestamp, parse_timestamp_columns
 from repayflow.operators.dedup import latest_per_key
 from repayflow.plans import core
 from repayflow.sources import tables, uploads
@@ -23,13 +23,10 @@ def ingest_contact_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_mixed_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Due-date text of each upload line beside its parsed timestamp."""
-    raw = tables.read_due_uploads(spark, folder).dropDuplicates(uploads.LINE_KEY)
-    return raw.select(
-        "source_file",
-        F.col("line_number").cast("int").alias("line_number"),
-        F.col("due_date").alias("due_date_text"),
-        parse_mixed_timestamp("due_date").alias("due_date"),
-    )
+    raw = tables.read_due_uploads(spark, folder).select(*uploads.LINE_KEY, "due_date").distinct()
+    raw = raw.select("source_file", F.col("line_number").cast("int").alias("line_number"), "due_date")
+    parsed = parse_timestamp_columns(raw.withColumn("due_date_text", F.col("due_date")), ["due_date"])
+    return parsed.select("source_file", "line_number", "due_date_text", "due_date")
 
 
 def unreadable_dates(raw: DataFrame, table_name: str, columns: list[str]) -> DataFrame:

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repayflow.operators.dedup import latest_per_key
-from repayflow.functions.parsing import parse_decimal, parse_flag, parse_mixed_timestamp, parse_whole, text_or_null
+from repayflow.functions.parsing import (
+    parse_decimal,
+    parse_flag,
+    parse_timestamp_columns,
+    parse_whole,
+    text_or_null,
+)
 from repayflow.schemas import DUE_FLAGS, require_columns
 
 LINE_KEY = ["source_file", "line_number"]
@@ -73,9 +79,10 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return df.withColumn("line_number", line.cast("int")).drop("_pos")
 
 
-def _lines(df: DataFrame) -> DataFrame:
-    # Exactly repeated lines share (source_file, line_number): keep one.
-    return df.dropDuplicates(LINE_KEY)
+def _lines(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per (source_file, line_number).  Lines sharing that key are
+    exact repeats, so a hash ``distinct`` over the needed columns keeps one."""
+    return df.select(*LINE_KEY, *columns).distinct()
 
 
 def type_due_lines(raw: DataFrame) -> DataFrame:
@@ -90,10 +97,11 @@ def type_due_lines(raw: DataFrame) -> DataFrame:
         elif c in DUE_FLAGS:
             cols.append(parse_flag(c).alias(c))
         elif c in ("due_date", "extracted_at"):
-            cols.append(parse_mixed_timestamp(c, raw.schema[c].dataType.typeName()).alias(c))
+            cols.append(F.col(c))
         else:
             cols.append(text_or_null(c).alias(c))
-    return _lines(raw).select(*cols)
+    lines = parse_timestamp_columns(_lines(raw, DUE_UPLOAD_COLUMNS), ["due_date", "extracted_at"])
+    return lines.select(*cols)
 
 
 def type_contact_lines(raw: DataFrame) -> DataFrame:
@@ -104,11 +112,12 @@ def type_contact_lines(raw: DataFrame) -> DataFrame:
         F.col("line_number").cast("int").alias("line_number"),
         parse_whole("contact_id").alias("contact_id"),
         parse_whole("lan").alias("lan"),
-        parse_mixed_timestamp("created_at", raw.schema["created_at"].dataType.typeName()).alias("created_at"),
+        F.col("created_at"),
         *[text_or_null(c).alias(c) for c in CONTACT_TEXT],
         parse_decimal("call_duration").alias("call_duration"),
     ]
-    return _lines(raw).select(*cols)
+    lines = parse_timestamp_columns(_lines(raw, CONTACT_UPLOAD_COLUMNS), ["created_at"])
+    return lines.select(*cols)
 
 
 def dues_from_lines(typed: DataFrame) -> DataFrame:
