@@ -11,10 +11,11 @@ ordinary keys keep ``_seg`` null and stay whole.  Windows partition by
 key (the previous time, a running count, the last match) is computed on a
 small per-slice summary and joined back.
 
-Size bounds: at most ``rows / rows_per_segment`` keys are hot, and they have at
-most ``2 * rows / rows_per_segment`` slices in total, so both the hot-key table
-and the per-slice carry table that are broadcast are bounded by the data size
-divided by the slice size (a few thousand rows per terabyte at the default).
+Size bounds: at most ``rows / rows_per_segment`` keys are hot, they have at
+most ``2 * rows / rows_per_segment`` slices in total and at most eight cells
+per slice, so the hot-key, cell-to-slice and per-slice carry tables that are
+broadcast are all bounded by the data size divided by the slice size (a few
+thousand rows per terabyte at the default).
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from pyspark.sql import functions as F
 from repayflow.functions.expressions import epoch_micros
 
 SEG = "_seg"
+# Time cells per slice when cutting a hot key, and the most cells per key.
+CELLS_PER_SLICE = 8
+MAX_CELLS = 4096
 
 
 def add_segments(
@@ -40,9 +44,12 @@ def add_segments(
 ) -> tuple[DataFrame, bool]:
     """Adds ``_seg``: null for ordinary keys, a time-slice number for hot keys.
 
-    Slices split the key's time range evenly; their number is the key's row
-    count over ``rows_per_segment``, rounded up.  Rows with a null time go to
-    the slice after the last, matching a nulls-last order.  Rows that belong
+    A hot key's time range is cut into fine cells (8 per slice, at most
+    4096); cells are counted and grouped by running count into slices of
+    about ``rows_per_segment`` rows, so slices stay even when the key's rows
+    cluster in time (rows of one cell, e.g. one instant, stay together).
+    Rows with a null time go to the slice after the last, matching a
+    nulls-last order.  Rows that belong
     to no sequence (a null key, or ``scatter``) get a negative ``_seg`` hashed
     from ``tie_col``, which spreads them over tasks instead of forming one
     giant null group; callers null their derived values.
@@ -68,33 +75,57 @@ def add_segments(
     src_outside = F.lit(False)
     for k in keys:
         src_outside = src_outside | F.col(k).isNull()
+    src = src.where(~src_outside)
+    t_src = epoch_micros(F.col(time_col))
+    per_slice = F.lit(rows_per_segment)
     hot = (
-        src.where(~src_outside)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_tmin"), F.max(t).alias("_tmax"))
+        src.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(t_src).alias("_tmin"), F.max(t_src).alias("_tmax"))
         .where(F.col("_n") > per_slice)
-        .select(
-            *keys,
-            F.ceil(F.col("_n") / per_slice).cast("long").alias("_nseg"),
-            F.col("_tmin"),
-            # Width of one slice in microseconds, at least 1.
-            (F.floor((F.col("_tmax") - F.col("_tmin")) / F.ceil(F.col("_n") / per_slice)) + 1)
-            .cast("long")
-            .alias("_width"),
-        )
     )
     scattered = -1 - F.pmod(F.xxhash64(F.col(tie_col)), F.lit(1 << 30))
     if hot.isEmpty():
         return df.withColumn(SEG, F.when(outside, scattered).cast("long")), False
-    joined = df.join(F.broadcast(hot), keys, "left")
-    slice_no = F.floor((t - F.col("_tmin")) / F.col("_width")).cast("long")
+
+    # Equal-count slices: count each hot key's rows in fine time cells, then
+    # cut the cells into slices of about rows_per_segment by running count.
+    cells = F.least(F.lit(MAX_CELLS), F.ceil(F.col("_n") / per_slice) * CELLS_PER_SLICE).cast("long")
+    hot = hot.select(
+        *keys,
+        F.floor(F.col("_n") / per_slice).cast("long").alias("_last"),
+        F.col("_tmin"),
+        cells.alias("_cells"),
+        (F.floor((F.col("_tmax") - F.col("_tmin")) / cells) + 1).cast("long").alias("_cwidth"),
+    )
+    hot_b = F.broadcast(hot)
+
+    def cell_of(t: Column) -> Column:
+        raw = F.floor((t - F.col("_tmin")) / F.col("_cwidth")).cast("long")
+        return F.least(F.greatest(raw, F.lit(0)), F.col("_cells") - 1)
+
+    counts = (
+        src.where(F.col(time_col).isNotNull())
+        .join(hot_b, keys)
+        .groupBy(*keys, cell_of(t_src).alias("_cell"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    every_cell = hot.select(*keys, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_cells") - 1)).alias("_cell"))
+    w = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    mapping = every_cell.join(counts, [*keys, "_cell"], "left").select(
+        *keys,
+        "_cell",
+        F.floor(F.coalesce(F.sum(F.coalesce("_c", F.lit(0))).over(w), F.lit(0)) / per_slice).cast("long").alias("_cseg"),
+    )
+    joined = df.join(hot_b, keys, "left").withColumn("_cell", cell_of(t))
+    joined = joined.join(F.broadcast(mapping), [*keys, "_cell"], "left")
     seg = (
         F.when(outside, scattered)
-        .when(F.col("_nseg").isNull(), F.lit(None).cast("long"))
-        .when(t.isNull(), F.col("_nseg"))
-        .otherwise(F.least(F.greatest(slice_no, F.lit(0)), F.col("_nseg") - 1))
+        .when(F.col("_last").isNull(), F.lit(None).cast("long"))
+        .when(t.isNull(), F.col("_last") + 1)
+        .otherwise(F.col("_cseg"))
     )
-    return joined.withColumn(SEG, seg.cast("long")).drop("_nseg", "_tmin", "_width"), True
+    out = joined.withColumn(SEG, seg.cast("long"))
+    return out.drop("_last", "_tmin", "_cells", "_cwidth", "_cell", "_cseg"), True
 
 
 def slice_window(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:

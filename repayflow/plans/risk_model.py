@@ -6,7 +6,7 @@ end that was still bounced three days after falling due
 horizon ends on or before the last due date in the data; other rows are
 scored but not trained on.  Features are the training table's dues and
 contact features (missing sides as 0 plus two presence flags); a
-standardised logistic regression from Spark ML is fitted on a
+logistic regression from Spark ML (standardised internally) is fitted on a
 deterministic 80% of labelled loans and applied to every row.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +68,9 @@ def score_risk(table: DataFrame, dues: DataFrame, seed: int = 7) -> DataFrame:
     rows = rows.checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=["has_dues", "has_contacts", *feats], outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            VectorAssembler(inputCols=["has_dues", "has_contacts", *feats], outputCol="features"),
+            # Features are standardised inside the fit (standardization=True).
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
         ]
     )
     model = pipeline.fit(rows.where(F.col("split") == "train"))
