@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from repayflow import session
 from repayflow.plans import core
+from repayflow.operators.windows import window_array
 from repayflow.plans.training import build_window_features
 from repayflow.schemas import CONTACT_FEATURE_COLUMNS, DUES_FEATURE_COLUMNS
 
@@ -29,18 +30,26 @@ HORIZON_DAYS = 90
 
 def risk_labels(table: DataFrame, dues: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Per (window, loan): 1/0 outcome in the horizon after the window, null
-    when the horizon is not fully observed."""
-    last_due = dues.agg(F.max(F.col("due_date").cast("date")).alias("_last_due"))
-    keys = table.select("window_key", "window_end", "lan")
+    when the horizon is not fully observed.
+
+    Each due is copied into the windows whose horizon holds its date (a
+    single-scan split like the training split), then outcomes are rolled up
+    per window and loan with partial aggregation, so a loan with very many
+    dues is never joined row by row against its windows.
+    """
+    after = F.filter(
+        window_array(),
+        lambda w: (F.col("due_date").cast("date") > w["window_end"])
+        & (F.col("due_date").cast("date") <= F.date_add(w["window_end"], horizon_days)),
+    )
     outcome = (
-        keys.join(dues.select("lan", "due_date", "fl_bounce_tp3"), "lan")
-        .where(
-            (F.col("due_date").cast("date") > F.col("window_end"))
-            & (F.col("due_date").cast("date") <= F.date_add("window_end", horizon_days))
-        )
+        dues.where(F.col("lan").isNotNull())
+        .select("lan", "fl_bounce_tp3", F.inline(after))
         .groupBy("window_key", "lan")
         .agg(F.max(F.when(F.col("fl_bounce_tp3") == 1, 1).otherwise(0)).alias("_bounced"))
     )
+    last_due = dues.agg(F.max(F.col("due_date").cast("date")).alias("_last_due"))
+    keys = table.select("window_key", "window_end", "lan")
     out = keys.join(outcome, ["window_key", "lan"], "left").crossJoin(F.broadcast(last_due))
     observed = F.date_add("window_end", horizon_days) <= F.col("_last_due")
     return out.select(
