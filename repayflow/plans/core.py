@@ -91,6 +91,17 @@ class HotSources:
     def of(cls, spark: SparkSession, folder: str) -> "HotSources":
         return cls(due_times(spark, folder), contact_times(spark, folder), link_times(spark, folder))
 
+    @classmethod
+    def of_frames(cls, dues: DataFrame, contacts: DataFrame) -> "HotSources":
+        """Sources taken from a pipeline's inputs, so that the checks of
+        later steps refer back to the inputs and not to earlier steps."""
+        d = dues.select("lan", "due_date")
+        c = contacts.select("lan", "created_at")
+        links = c.select("lan", F.col("created_at").alias("_t")).unionByName(
+            d.select("lan", F.col("due_date").alias("_t"))
+        )
+        return cls(d, c, links)
+
 
 def enrich_dues(dues: DataFrame, keys=("lan",), hot_source: DataFrame | None = None) -> DataFrame:
     """Dues plus whole-day gap and pay-later streak columns, per key."""

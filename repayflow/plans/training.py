@@ -150,7 +150,7 @@ def build_window_features(
     reads no link column, so Spark prunes what it does not need.  ``hot``
     gives cheap per-loan row sources for the hot-loan checks.
     """
-    hot = hot or core.HotSources()
+    hot = hot or core.HotSources.of_frames(dues, contacts)
     gapped = core.ensure_gaps(core.check_contacts(contacts), hot_source=hot.contacts)
     linked = core.link_forward(
         gapped,

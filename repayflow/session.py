@@ -53,3 +53,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Stores ``df`` once in the checkpoint folder and returns a frame that
+    reads it back, cutting the lineage (used for generated inputs that a
+    pipeline reads several times)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
