@@ -84,6 +84,7 @@ class Words:
     """The words of several texts: word ``i`` of text ``d`` is at ``first[d] + i``."""
 
     data: np.ndarray
+    offsets: np.ndarray
     first: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -97,10 +98,6 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def spelled(self, start: int, stop: int) -> tuple[bytes, ...]:
-        """The lower-cased words from ``start`` to ``stop`` themselves."""
-        return tuple(_LOWER[self.data[a:b]].tobytes() for a, b in zip(self.starts[start:stop], self.ends[start:stop]))
-
     def sums(self) -> np.ndarray:
         """Prefix sums from which ``window`` takes the hash of any run of words."""
         up, _ = _WORDS.to(len(self.hashes) + 1)
@@ -124,7 +121,7 @@ def split_words(column: pa.Array) -> Words:
     up, down = _BYTES.to(len(data) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * up[:-1], dtype=np.uint64)])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return Words(data, np.searchsorted(starts, offsets), starts, ends, hashes)
+    return Words(data, offsets, np.searchsorted(starts, offsets), starts, ends, hashes)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
