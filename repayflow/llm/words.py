@@ -20,8 +20,11 @@ SLICE_BYTES = 2 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_IS_WORD = np.zeros(256, bool)
-_IS_WORD[48:58] = _IS_WORD[65:91] = _IS_WORD[97:123] = _IS_WORD[128:] = True
+#: Bytes that make up words, and those of other visible signs.
+IS_WORD = np.zeros(256, bool)
+IS_WORD[48:58] = IS_WORD[65:91] = IS_WORD[97:123] = IS_WORD[128:] = True
+IS_SIGN = ~IS_WORD
+IS_SIGN[:33] = IS_SIGN[127] = False
 
 _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD1342543DE82EF95
@@ -110,10 +113,10 @@ def window(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarra
     return mix((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))
 
 
-def split_words(column: pa.Array) -> Words:
-    """Finds and hashes the words of every text of a column."""
+def split_words(column: pa.Array, members: np.ndarray = IS_WORD) -> Words:
+    """Finds and hashes the words (or other runs of ``members``) of every text of a column."""
     data, offsets = text_bytes(column)
-    inside = _IS_WORD[data]
+    inside = members[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]])))
