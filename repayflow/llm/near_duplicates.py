@@ -98,7 +98,7 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, texts: int, registers: int
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One 64-bit key per text and band; equal where all registers of the band are."""
     texts = len(signature)
-    parts = signature.reshape(texts, -1, BAND_REGISTERS)
+    parts = signature.reshape(texts, signature.shape[1] // BAND_REGISTERS, BAND_REGISTERS)
     key = np.broadcast_to(np.arange(parts.shape[1], dtype=np.uint64) + np.uint64(1), parts.shape[:2])
     for i in range(BAND_REGISTERS):
         key = mix(key * np.uint64(_POINT) + parts[:, :, i])

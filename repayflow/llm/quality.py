@@ -24,7 +24,8 @@ BUCKETS = 1 << 18
 RATED_DOCS = 20_000
 #: Rated documents that must hold a feature before it gets a weight.
 MIN_DOCS = 5
-EPOCHS, BATCH, RATE, SHRINK = 12, 128, 0.1, 1e-5
+#: ``CALM`` damps the first steps of a weight, so that rare features stay near zero.
+EPOCHS, BATCH, RATE, SHRINK, CALM = 20, 128, 0.5, 1e-3, 1e-2
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +68,7 @@ def fit(feature: np.ndarray, owner: np.ndarray, grades: np.ndarray, levels: int
     first = np.searchsorted(owner, np.arange(len(grades) + 1))
     shares = np.array([(grades >= k).mean() if len(grades) else 0.5 for k in range(1, levels)]).clip(0.001, 0.999)
     model = GradeModel(np.zeros(BUCKETS), -np.log(shares / (1 - shares)))
-    speed, pace = np.full(BUCKETS, 1e-8), np.full(levels - 1, 1e-8)
+    speed, pace = np.full(BUCKETS, CALM), np.full(levels - 1, CALM)
     rng = np.random.default_rng(0)
     for _ in range(EPOCHS):
         order = rng.permutation(len(grades))
