@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,12 +46,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused folder below the checkpoint folder for one run's tables."""
-    base = checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a new folder below the checkpoint folder for one run's tables.
+
+    Spark creates the folder when it first writes there.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):
