@@ -208,12 +208,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "verified-pairs",
     )
     roots = connected(links.toDF("a", "b"))
-    member = (
-        signed.select("id", "node")
-        .join(roots, "node", "left")
-        .select("id", F.coalesce("root", "node").alias("root"))
+    member = stored(
+        signed.select("id", "node").join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("root")),
+        "group-members",
+    )
+    # Stored before the join, so that Spark can split the rows of a very large group.
+    groups = stored(
+        member.where("root is not null").groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size")),
+        "groups",
     )
-    groups = member.where("root is not null").groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return member.join(groups, "root", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("group_id", "id").alias("group_id"),
