@@ -196,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signed = stored(source.mapInArrow(_sign, f"id {id_type}, node binary, bands array<bigint>"), "text-signatures")
     pairs = stored(_candidates(signed), "candidate-pairs")
     involved = pairs.select("node").union(pairs.select(F.col("hub").alias("node"))).distinct()
-    carriers = signed.join(involved, "node").groupBy("node").agg(F.min("id").alias("id"))
+    carriers = signed.groupBy("node").agg(F.min("id").alias("id")).join(involved, "node").select("node", "id")
     texts = stored(
         source.join(carriers, "id").select("node", "text"),
         "candidate-texts",
