@@ -1,35 +1 @@
 """Column expressions: time arithmetic, ratios, tolerant text parsing."""
-
-from repayflow.functions.expressions import (
-    days_between,
-    epoch_micros,
-    indicator,
-    safe_ratio,
-    without_nan,
-)
-from repayflow.functions.parsing import (
-    MISSING_TOKENS,
-    is_missing_text,
-    parse_decimal,
-    parse_flag,
-    parse_mixed_timestamp,
-    parse_timestamp_columns,
-    parse_whole,
-    text_or_null,
-)
-
-__all__ = [
-    "MISSING_TOKENS",
-    "days_between",
-    "epoch_micros",
-    "indicator",
-    "is_missing_text",
-    "parse_decimal",
-    "parse_flag",
-    "parse_mixed_timestamp",
-    "parse_timestamp_columns",
-    "parse_whole",
-    "safe_ratio",
-    "text_or_null",
-    "without_nan",
-]

@@ -29,14 +29,20 @@ MONTH_NAME_DAY = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$"
 COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
 YEAR_SLASH_DATE = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
 
+# A value without the white space around it: spaces, tabs, line breaks, no-break spaces.
+_TRIMMED = r"btrim({c}, ' \t\n\r\u000b\u000c\u00a0')"
+# Numbers as people write them; anything else, such as 12d or inf, is no number.
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_TEXT = r"^[+-]?[0-9]+([.]0*)?$"
+
 _TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
 _MONTH_MAP = "map(" + ", ".join(f"'{m}', {i + 1}" for i, m in enumerate(MONTH_ABBREVIATIONS)) + ")"
 
-_MISSING = "({c} IS NULL OR trim({c}) IN (" + _TOKENS + "))"
-_DOUBLE = "CASE WHEN {missing} THEN CAST(NULL AS DOUBLE) ELSE nanvl(try_cast(trim({c}) AS DOUBLE), CAST(NULL AS DOUBLE)) END"
+_MISSING = "({c} IS NULL OR {t} IN (" + _TOKENS + "))"
+_DOUBLE = f"CASE WHEN {{t}} RLIKE '{DECIMAL_TEXT}' THEN try_cast({{t}} AS DOUBLE) END"
 
 
-_DIGITS = r"regexp_extract_all(trim({c}), r'(\d+)', 1)"
+_DIGITS = r"regexp_extract_all({t}, r'(\d+)', 1)"
 
 
 def _n(i: int) -> str:
@@ -44,34 +50,36 @@ def _n(i: int) -> str:
 
 
 def _stamp(y: str, m: str, d: str, h: str = "0", mi: str = "0", s: str = "0") -> str:
-    return f"try_make_timestamp_ntz({y}, {m}, {d}, coalesce({h}, 0), coalesce({mi}, 0), CAST(coalesce({s}, 0) AS DECIMAL(16,6)))"
+    # Second 60 is no time of day, though the function would carry it over.
+    return f"try_make_timestamp_ntz({y}, {m}, {d}, coalesce({h}, 0), coalesce({mi}, 0), CAST(nullif(coalesce({s}, 0), 60) AS DECIMAL(16,6)))"
 
 
-_NAMED_MONTH = f"try_element_at({_MONTH_MAP}, lower(regexp_extract(trim({{c}}), r'([A-Za-z]{{{{3}}}})', 1)))"
+_NAMED_MONTH = f"try_element_at({_MONTH_MAP}, lower(regexp_extract({{t}}, r'([A-Za-z]{{{{3}}}})', 1)))"
 
 _DATE = (
     "CASE WHEN {missing} THEN CAST(NULL AS TIMESTAMP_NTZ)"
-    f" WHEN trim({{c}}) RLIKE r'{ISO_DATE}' THEN {_stamp(_n(1), _n(2), _n(3), _n(4), _n(5), _n(6))}"
-    f" WHEN trim({{c}}) RLIKE r'{SLASH_DATE}' THEN coalesce("
+    f" WHEN {{t}} RLIKE r'{ISO_DATE}' THEN {_stamp(_n(1), _n(2), _n(3), _n(4), _n(5), _n(6))}"
+    f" WHEN {{t}} RLIKE r'{SLASH_DATE}' THEN coalesce("
     f"{_stamp(_n(3), _n(1), _n(2), _n(4), _n(5), _n(6))}, {_stamp(_n(3), _n(2), _n(1), _n(4), _n(5), _n(6))})"
-    f" WHEN trim({{c}}) RLIKE r'{DAY_MONTH_NAME}' OR trim({{c}}) RLIKE r'{MONTH_NAME_DAY}'"
+    f" WHEN {{t}} RLIKE r'{DAY_MONTH_NAME}' OR {{t}} RLIKE r'{MONTH_NAME_DAY}'"
     f" THEN {_stamp(_n(2), _NAMED_MONTH, _n(1))}"
-    f" WHEN trim({{c}}) RLIKE r'{COMPACT_DATE}' THEN "
+    f" WHEN {{t}} RLIKE r'{COMPACT_DATE}' THEN "
     + _stamp(
-        "try_cast(substring(trim({c}), 1, 4) AS INT)",
-        "try_cast(substring(trim({c}), 5, 2) AS INT)",
-        "try_cast(substring(trim({c}), 7, 2) AS INT)",
+        "try_cast(substring({t}, 1, 4) AS INT)",
+        "try_cast(substring({t}, 5, 2) AS INT)",
+        "try_cast(substring({t}, 7, 2) AS INT)",
     )
-    + f" WHEN trim({{c}}) RLIKE r'{YEAR_SLASH_DATE}' THEN {_stamp(_n(1), _n(2), _n(3))}"
+    + f" WHEN {{t}} RLIKE r'{YEAR_SLASH_DATE}' THEN {_stamp(_n(1), _n(2), _n(3))}"
     + " END"
 )
 
 
 def _sql(template: str, name: str, digits: str | None = None) -> Column:
     c = f"`{name}`"
-    missing = _MISSING.format(c=c)
+    trimmed = _TRIMMED.replace("{c}", c)
+    missing = _MISSING.replace("{t}", trimmed).replace("{c}", c)
     text = template.replace("{digits}", f"`{digits}`" if digits else _DIGITS)
-    return F.expr(text.replace("{missing}", missing).replace("{c}", c).replace("{{", "{").replace("}}", "}"))
+    return F.expr(text.replace("{missing}", missing).replace("{t}", trimmed).replace("{c}", c).replace("{{", "{").replace("}}", "}"))
 
 
 def is_missing_text(name: str) -> Column:
@@ -86,11 +94,7 @@ def text_or_null(name: str) -> Column:
 
 def parse_whole(name: str, to: str = "bigint") -> Column:
     """A whole number (surrounding spaces ignored; ``12.0`` counts), else null."""
-    return _sql(
-        f"coalesce(try_cast(trim({{c}}) AS {to}), CASE WHEN try_cast(trim({{c}}) AS DECIMAL(38,6)) = "
-        f"floor(try_cast(trim({{c}}) AS DECIMAL(38,6))) THEN try_cast(try_cast(trim({{c}}) AS DECIMAL(38,6)) AS {to}) END)",
-        name,
-    )
+    return _sql(f"CASE WHEN {{t}} RLIKE '{WHOLE_TEXT}' THEN try_cast(substring_index({{t}}, '.', 1) AS {to}) END", name)
 
 
 def parse_decimal(name: str) -> Column:

@@ -16,8 +16,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def one_of_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key where rows sharing the key are identical copies."""
-    return df.dropDuplicates(list(keys))

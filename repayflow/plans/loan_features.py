@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from repayflow.operators.rollups import contact_rollup, dues_rollup
 from repayflow.plans import core
-from repayflow.schemas import CONTACT_FEATURE_COLUMNS, DUE_FLAGS, DUE_MEASURES, DUES_FEATURE_COLUMNS
+from repayflow.schemas import (
+    CHANNEL_GAPS,
+    CONTACT_FEATURE_COLUMNS,
+    CONTACT_GAP,
+    DUE_FLAGS,
+    DUE_GAP,
+    DUE_MEASURES,
+    DUES_FEATURE_COLUMNS,
+)
+from repayflow.sources import tables
 
 
 def dues_features_of(
@@ -40,6 +49,13 @@ def _dues_part(spark: SparkSession, folder: str, columns: list[str]) -> DataFram
     return dues_features(spark, folder).select("lan", *columns)
 
 
+def _plain_dues_part(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """Rollup columns that read no gap or streak: the current dues are rolled up as they are."""
+    current = core.check_dues(core.current_dues(spark, folder)).where(F.col("lan").isNotNull())
+    unused = {c: F.lit(None).cast("long") for c in (DUE_GAP, "is_pl_streak_end", "current_pl_streak")}
+    return dues_rollup(current.withColumns(unused), ["lan"]).select("lan", *columns)
+
+
 def due_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Per loan: mean whole days between consecutive dues, number of dated dues."""
     return _dues_part(spark, folder, ["avg_duration_between_dues", "total_num_dues"])
@@ -52,12 +68,12 @@ def streak_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per loan: the mean of each of the fourteen instalment measures."""
-    return _dues_part(spark, folder, [f"avg_{m}" for m in DUE_MEASURES])
+    return _plain_dues_part(spark, folder, [f"avg_{m}" for m in DUE_MEASURES])
 
 
 def flag_proportions(spark: SparkSession, folder: str) -> DataFrame:
     """Per loan: the share of dues with each bounce and arrear flag set."""
-    return _dues_part(spark, folder, [f"prop_{f}" for f in DUE_FLAGS])
+    return _plain_dues_part(spark, folder, [f"prop_{f}" for f in DUE_FLAGS])
 
 
 def contact_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +84,10 @@ def contact_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _contact_part(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    return contact_features(spark, folder).select("lan", *columns)
+    """Rollup columns that read no gap: the distinct contacts are rolled up as they are."""
+    contacts = core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS)
+    unused = {c: F.lit(None).cast("long") for c in (CONTACT_GAP, *CHANNEL_GAPS.values())}
+    return contact_features_of(contacts.withColumns(unused)).select("lan", *columns)
 
 
 def channel_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,16 +107,13 @@ def sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Per loan: mean whole days between contacts, overall and per channel, and mean call duration."""
-    return _contact_part(
-        spark,
-        folder,
-        [
-            "avg_time_between_calls",
-            "avg_time_between_sms",
-            "avg_time_between_field",
-            "avg_time_between_all",
-            "avg_call_duration",
-        ],
+    return contact_features(spark, folder).select(
+        "lan",
+        "avg_time_between_calls",
+        "avg_time_between_sms",
+        "avg_time_between_field",
+        "avg_time_between_all",
+        "avg_call_duration",
     )
 
 
@@ -122,3 +138,21 @@ def join_sides(dues_side: DataFrame, contact_side: DataFrame, keys: list[str]) -
 def loan_features_full_history(spark: SparkSession, folder: str) -> DataFrame:
     """One row per loan: its dues rollup beside its contact rollup."""
     return join_sides(dues_features(spark, folder), contact_features(spark, folder), ["lan"])
+
+
+def loan_features_as_of(spark: SparkSession, folder: str, as_of: str = "2024-09-04") -> DataFrame:
+    """The feature row of every loan as it would have been computed on ``as_of``.
+
+    Only snapshots exported and contacts loaded up to that calendar date count,
+    so the result never changes as later rows arrive.
+    """
+    day = F.lit(as_of).cast("date")
+    dues = tables.read_dues(spark, folder).where(F.col("extracted_at").cast("date") <= day)
+    contacts = tables.read_contacts(spark, folder).where(F.col("loaded_at").cast("date") <= day)
+    contacts = core.distinct_contacts(contacts.select(*core.CONTACT_ROLLUP_COLUMNS))
+    sides = join_sides(
+        dues_features_of(core.latest_snapshot(dues), hot_source=dues.select("lan", "due_date")),
+        contact_features_of(contacts, hot_source=contacts.select("lan", "created_at")),
+        ["lan"],
+    )
+    return sides.select(day.alias("as_of"), *sides.columns)

@@ -13,14 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repayflow.operators.dedup import latest_per_key
 from repayflow.operators.rollups import contact_rollup, dues_rollup
 from repayflow.operators.windows import (
     DEFAULT_COUNT,
     DEFAULT_MONTHS,
     DEFAULT_START,
     filter_dates,
+    in_date_range,
     split_by_windows,
     training_windows,
+    window_array,
 )
 from repayflow.plans import core
 from repayflow.plans.loan_features import join_sides
@@ -145,21 +148,15 @@ def build_window_features(
     """The training table: one row per window and loan with dues and contact
     features side by side (a side without rows in the window is all null).
 
-    Contacts are forward-linked to their next due over the full history
-    before the split, as the training set defines them; the contact rollup
-    reads no link column, so Spark prunes what it does not need.  ``hot``
+    No feature reads the link of a contact to its next due, so contacts are not
+    linked here; ``training_split_contacts`` gives the linked rows.  ``hot``
     gives cheap per-loan row sources for the hot-loan checks.
     """
     hot = hot or core.HotSources.of_frames(dues, contacts)
     gapped = core.ensure_gaps(core.check_contacts(contacts), hot_source=hot.contacts)
-    linked = core.link_forward(
-        gapped,
-        dues.select("due_id", "lan", "due_date", "fl_bounce_tp3", "fl_bounce_tp5"),
-        hot_source=hot.links,
-    )
     return join_sides(
         dues_by_window(dues, hot_source=hot.dues, **layout),
-        contacts_by_window(linked, **layout),
+        contacts_by_window(gapped, **layout),
         WINDOW_KEYS,
     )
 
@@ -181,6 +178,36 @@ def loan_window_features_from_uploads(spark: SparkSession, folder: str) -> DataF
     return build_window_features(dues, contacts)
 
 
+def repayment_training_set(spark: SparkSession, folder: str, horizon_days: int = 90) -> DataFrame:
+    """What was known of each loan when a window closed, and whether it then defaulted.
+
+    A window sees only the snapshots exported and contacts loaded by its last day.
+    ``defaulted`` is 1 when the loan's first default or write-off falls within
+    ``horizon_days`` after it; loans that had defaulted by then are left out.
+    """
+    def known(arrived: str):
+        return F.inline(F.filter(window_array(), lambda w: F.col(arrived).cast("date") <= w["window_end"]))
+
+    def inside(time: str):
+        return in_date_range(time, F.col("window_start"), F.col("window_end"))
+
+    snapshots = tables.read_dues(spark, folder)
+    snapshots = snapshots.select(known("extracted_at"), *snapshots.columns)
+    latest = latest_per_key(snapshots, ["window_key", "due_id"], [F.col("extracted_at").desc_nulls_last()])
+    dues = core.enrich_dues(latest.where(inside("due_date") & F.col("lan").isNotNull()), keys=("window_key", "lan"))
+    contacts = tables.read_contacts(spark, folder)
+    contacts = contacts.select(known("loaded_at"), *dict.fromkeys(["contact_id", *core.CONTACT_ROLLUP_COLUMNS]))
+    contacts = core.distinct_contacts(contacts.where(inside("created_at") & F.col("lan").isNotNull()))
+    contacts = core.add_gaps(contacts, keys=("window_key", "lan"))
+    features = join_sides(dues_rollup(dues, WINDOW_KEYS), contact_rollup(contacts, WINDOW_KEYS), WINDOW_KEYS)
+    outcomes = tables.read_outcomes(spark, folder).select(
+        "lan", F.least("default_date", "write_off_date").cast("date").alias("_outcome")
+    )
+    after = F.date_diff("_outcome", "window_end")
+    labelled = features.join(outcomes, "lan").where(after.isNull() | (after > 0))
+    return labelled.select(*features.columns, F.coalesce((after <= horizon_days).cast("int"), F.lit(0)).alias("defaulted"))
+
+
 # -- window summaries ----------------------------------------------------------
 
 

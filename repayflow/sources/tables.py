@@ -8,6 +8,7 @@ DUES_TABLE = "loan_dues"
 CONTACTS_TABLE = "collection_contacts"
 DUE_UPLOADS_TABLE = "due_uploads"
 CONTACT_UPLOADS_TABLE = "contact_uploads"
+OUTCOMES_TABLE = "loan_outcomes"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +34,8 @@ def read_due_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def read_contact_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Raw contact CSV lines (``contact_uploads``), every value as text."""
     return read_table(spark, folder, CONTACT_UPLOADS_TABLE)
+
+
+def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Default and write-off dates (``loan_outcomes``), one row per loan."""
+    return read_table(spark, folder, OUTCOMES_TABLE)

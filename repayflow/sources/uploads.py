@@ -8,10 +8,13 @@ layouts.  No line is dropped for a bad value; the value becomes null.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from repayflow.operators.dedup import latest_per_key
 from repayflow.functions.parsing import (
@@ -55,28 +58,56 @@ CONTACT_TEXT = ["type", "contact_category", "response_sentiment", "disp_source",
 CONTACT_UPLOAD_COLUMNS = ["contact_id", "lan", "created_at", *CONTACT_TEXT, "call_duration"]
 
 
-def read_csv_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """CSV files with a header, every value as text, plus ``source_file`` and
-    ``line_number`` (header is line 1).  Values are kept verbatim so that the
-    typing step, not the reader, decides what is missing.
+def _headers(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files below ``paths``, grouped by their header line."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
+    first = lines.where("block = 0").withColumn("at", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in first.toLocalIterator():
+        names = next(csv.reader([row.header.lstrip("\ufeff")]))
+        files.setdefault(tuple(n.strip() for n in names), []).append(row.file)
+    return files
 
-    Line numbers follow the read order within a file, which is the file's
-    own order when the file is read as one split; hand-made uploads are far
-    below ``spark.sql.files.maxPartitionBytes``.
+
+def read_csv_text(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """CSV files as text, bound by header name, with ``source_file`` and ``line_number``.
+
+    Each file may have its own column order and further columns; one that lacks a
+    column of ``columns`` is an error before any data is read.  A file that brings
+    ``source_file`` and ``line_number`` keeps them; else they are the file's full
+    path and the record's number in it, the header being 1.  Quoted values may
+    hold commas, quotes and line breaks, so a file is always read as a whole.
+    An empty field is null; other text stays exactly as written.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("nullValue", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(paths if isinstance(paths, str) else list(paths))
-    )
-    # Line numbers: rows of one file in file order; the header is line 1.
-    src = F.element_at(F.split(F.input_file_name(), "/"), -1)
-    df = df.withColumn("source_file", src).withColumn("_pos", F.monotonically_increasing_id())
-    line = F.row_number().over(Window.partitionBy("source_file").orderBy("_pos")) + 1
-    return df.withColumn("line_number", line.cast("int")).drop("_pos")
+    parts = []
+    for header, files in sorted(_headers(spark, [paths] if isinstance(paths, str) else list(paths)).items()):
+        missing = [c for c in columns if c not in header]
+        if missing:
+            raise ValueError(f"{files[0]} lacks required column(s): {', '.join(missing)}")
+        schema = StructType([StructField(f"_{i}", StringType()) for i in range(len(header))])
+        rows = spark.read.schema(schema).csv(
+            files, header=True, enforceSchema=True, multiLine=True, quote='"', escape='"',
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        )
+        named = [F.col(f"_{header.index(c)}").alias(c) for c in columns]
+        if all(c in header for c in LINE_KEY):
+            rows = rows.select(*(F.col(f"_{header.index(c)}").alias(c) for c in LINE_KEY), *named)
+        else:
+            rows = rows.select(F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("_at"), *named)
+            line = F.row_number().over(Window.partitionBy("source_file").orderBy("_at")) + 1
+            rows = rows.select("source_file", line.cast("string").alias("line_number"), *columns)
+        parts.append(rows)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_due_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Typed dues from CSV files, one row per line."""
+    return type_due_lines(read_csv_text(spark, paths, DUE_UPLOAD_COLUMNS))
+
+
+def read_contact_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Typed contacts from CSV files, one row per line."""
+    return type_contact_lines(read_csv_text(spark, paths, CONTACT_UPLOAD_COLUMNS))
 
 
 def _lines(df: DataFrame, columns: list[str]) -> DataFrame:

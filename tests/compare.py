@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["loan_dues", "collection_contacts", "due_uploads", "contact_uploads"]
+TABLES = ["loan_dues", "collection_contacts", "due_uploads", "contact_uploads", "loan_outcomes"]
 
 
 def duck(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

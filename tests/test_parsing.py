@@ -21,6 +21,8 @@ CASES = {
     "3/5/2024 9:05:07": dt.datetime(2024, 3, 5, 9, 5, 7),
     "2024-03-05T10:15:00": dt.datetime(2024, 3, 5, 10, 15),
     "2024-03-05 10:15": dt.datetime(2024, 3, 5, 10, 15),
+    "\t2024-03-05\r\n": dt.datetime(2024, 3, 5),
+    "2024-01-01 10:15:60": None,
     "2023-02-30": None,
     "13/13/2023": None,
     "junk": None,
@@ -43,7 +45,8 @@ def test_layouts_ignore_the_session_zone(spark, zone):
 
 
 def test_numbers_and_flags(spark):
-    rows = ["1", "1.0", " 12 ", "#VALUE!", "NaN", "0.0", "2", "12.5", None, "3100900000002589"]
+    rows = ["1", "1.0", " 12 ", "#VALUE!", "NaN", "0.0", "2", "12.5", None, "3100900000002589",
+            "12.9999999", "0.0000001", "12d", "1.5f", "inf", "\t7\n", "1e3", ".5", "-3."]
     df = spark.createDataFrame([(v,) for v in rows], "s string")
     out = df.select(
         "s", parse_whole("s").alias("w"), parse_flag("s").alias("f"), parse_decimal("s").alias("d")
@@ -57,3 +60,7 @@ def test_numbers_and_flags(spark):
     assert got["2"] == (2, None, 2.0)
     assert got["12.5"] == (None, None, 12.5)
     assert got["3100900000002589"][0] == 3100900000002589
+    assert got["12.9999999"] == (None, None, 12.9999999) and got["0.0000001"][:2] == (None, None)
+    assert got["12d"] == got["1.5f"] == got["inf"] == (None, None, None)
+    assert got["\t7\n"] == (7, None, 7.0) and got["-3."] == (-3, None, -3.0)
+    assert got["1e3"][2] == 1000.0 and got[".5"] == (None, None, 0.5)
