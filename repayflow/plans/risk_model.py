@@ -1,103 +1,88 @@
-"""A repayment-risk classifier trained on the per-window loan features.
+"""A loan-default classifier on the features known when a training window closed.
 
-Label: whether the loan has a due falling in the 90 days after the window's
-end that was still bounced three days after falling due
-(``fl_bounce_tp3 = 1``).  A (window, loan) row is labelled only when that
-horizon ends on or before the last due date in the data; other rows are
-scored but not trained on.  Features are the training table's dues and
-contact features (missing sides as 0 plus two presence flags); a
-logistic regression from Spark ML (standardised internally) is fitted on a
-deterministic 80% of labelled loans and applied to every row.
+It learns from ``repayment_training_set``: features that use only rows which had
+arrived by the window's last day, and whether the loan defaulted or was written
+off in the 90 days after.  A loan is held out or trained on in all windows alike.
+Missing features count as 0, with a flag for each side that a loan lacks; a
+logistic regression from Spark ML (standardised internally) gives probabilities.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repayflow import session
-from repayflow.plans import core
-from repayflow.operators.windows import window_array
-from repayflow.plans.training import build_window_features
-from repayflow.schemas import CONTACT_FEATURE_COLUMNS, DUES_FEATURE_COLUMNS
+from repayflow.plans.training import repayment_training_set
+from repayflow.schemas import CONTACT_FEATURE_COLUMNS, DUES_FEATURE_COLUMNS, WINDOW_COLUMNS
+from repayflow.session import materialize
 
-HORIZON_DAYS = 90
+#: Loans out of ten that are never trained on.
+HELD_OUT_TENTHS = 3
 
 
-def risk_labels(table: DataFrame, dues: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Per (window, loan): 1/0 outcome in the horizon after the window, null
-    when the horizon is not fully observed.
-
-    Each due is copied into the windows whose horizon holds its date (a
-    single-scan split like the training split), then outcomes are rolled up
-    per window and loan with partial aggregation, so a loan with very many
-    dues is never joined row by row against its windows.
-    """
-    after = F.filter(
-        window_array(),
-        lambda w: (F.col("due_date").cast("date") > w["window_end"])
-        & (F.col("due_date").cast("date") <= F.date_add(w["window_end"], horizon_days)),
-    )
-    outcome = (
-        dues.where(F.col("lan").isNotNull())
-        .select("lan", "fl_bounce_tp3", F.inline(after))
-        .groupBy("window_key", "lan")
-        .agg(F.max(F.when(F.col("fl_bounce_tp3") == 1, 1).otherwise(0)).alias("_bounced"))
-    )
-    last_due = dues.agg(F.max(F.col("due_date").cast("date")).alias("_last_due"))
-    keys = table.select("window_key", "window_end", "lan")
-    out = keys.join(outcome, ["window_key", "lan"], "left").crossJoin(F.broadcast(last_due))
-    observed = F.date_add("window_end", horizon_days) <= F.col("_last_due")
-    return out.select(
-        "window_key",
+def score_risk(table: DataFrame, seed: int = 7) -> DataFrame:
+    """Trains on the labelled table and gives every row a probability of default."""
+    features = [*DUES_FEATURE_COLUMNS, *CONTACT_FEATURE_COLUMNS]
+    held_out = F.pmod(F.xxhash64("lan", F.lit(seed)), F.lit(10)) < HELD_OUT_TENTHS
+    rows = table.select(
+        *WINDOW_COLUMNS,
         "lan",
-        F.when(observed, F.coalesce(F.col("_bounced"), F.lit(0))).cast("double").alias("label"),
-    )
-
-
-def score_risk(table: DataFrame, dues: DataFrame, seed: int = 7) -> DataFrame:
-    feats = [c for c in DUES_FEATURE_COLUMNS + CONTACT_FEATURE_COLUMNS]
-    rows = table.join(risk_labels(table, dues), ["window_key", "lan"], "left").select(
-        "window_key",
-        "lan",
-        "label",
+        F.when(held_out, "test").otherwise("train").alias("split"),
+        F.col("defaulted").cast("double").alias("label"),
         F.col("total_num_dues").isNotNull().cast("double").alias("has_dues"),
         F.col("total_contacts").isNotNull().cast("double").alias("has_contacts"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feats],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features],
     )
-    in_train = (F.pmod(F.xxhash64(F.col("lan"), F.lit(seed)), F.lit(10)) < 8) & F.col("label").isNotNull()
-    rows = rows.withColumn("split", F.when(in_train, "train").when(F.col("label").isNotNull(), "test").otherwise("score"))
-    # The fit makes several passes; cut the feature lineage once, to the
-    # shared checkpoint folder, so each pass reads stored rows.
-    session.checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    # The fit makes several passes, each over the stored rows.
+    rows = materialize(rows)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=["has_dues", "has_contacts", *feats], outputCol="features"),
-            # Features are standardised inside the fit (standardization=True).
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
+            VectorAssembler(inputCols=["has_dues", "has_contacts", *features], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(rows.where(F.col("split") == "train"))
-    scored = model.transform(rows)
-    return scored.select(
-        "window_key",
-        "lan",
-        "split",
-        "label",
-        vector_to_array("probability")[1].alias("risk_score"),
-        F.col("prediction").cast("int").alias("predicted_bounce"),
-    )
+    scored = pipeline.fit(rows.where(F.col("split") == "train")).transform(rows)
+    return scored.select(*WINDOW_COLUMNS, "lan", "split", "label", vector_to_array("probability")[1].alias("risk_score"))
 
 
 def repayment_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Risk score for every (window, loan) of the training table."""
-    dues = core.current_dues(spark, folder)
-    table = build_window_features(
-        dues, core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS), core.HotSources.of(spark, folder)
+    """Probability of default for every window and loan of the training table."""
+    return score_risk(repayment_training_set(spark, folder))
+
+
+def evaluate_risk(scored: DataFrame) -> DataFrame:
+    """Per window: ranking quality and calibration on the held-out loans.
+
+    Figures over nothing are null, and so is ``auc`` without both outcomes.
+    """
+    scored = materialize(scored)
+    test = F.col("split") == "test"
+    figures = scored.groupBy(*WINDOW_COLUMNS).agg(
+        F.count("*").alias("loans"),
+        F.sum("label").cast("long").alias("defaults"),
+        F.count_if(test).alias("held_out_loans"),
+        F.count_if(test & (F.col("label") == 1)).alias("held_out_defaults"),
+        F.avg(F.when(test, F.col("risk_score"))).alias("predicted_rate"),
+        F.avg(F.when(test, F.col("label"))).alias("observed_rate"),
+        F.avg(F.when(test, F.pow(F.col("risk_score") - F.col("label"), 2))).alias("brier_score"),
+    )
+    # Exact area under the curve; equal scores count half.
+    ranking = BinaryClassificationEvaluator(rawPredictionCol="risk_score", labelCol="label", numBins=0)
+    auc = F.lit(None).cast("double")
+    for row in figures.where("held_out_defaults > 0 and held_out_defaults < held_out_loans").select("window_key").toLocalIterator():
+        own = F.col("window_key") == row.window_key
+        auc = F.when(own, ranking.evaluate(scored.where(test & own))).otherwise(auc)
+    return figures.select(
+        *WINDOW_COLUMNS, "loans", "defaults", "held_out_loans", "held_out_defaults", auc.alias("auc"),
+        "predicted_rate", "observed_rate", "brier_score",
     )
-    return score_risk(table, dues)
+
+
+def repayment_risk_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of the risk model per training window, on loans it never saw."""
+    return evaluate_risk(repayment_risk_model(spark, folder))

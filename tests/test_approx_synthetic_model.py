@@ -95,9 +95,19 @@ def test_synthetic_jobs_scale_with_the_book(spark, sf0001):
     assert table.count() > 0 and table.select("window_key", "lan").distinct().count() == table.count()
 
 
-def test_risk_model_scores_every_row(spark, sf0001):
-    scored = risk_model.repayment_risk_model(spark, sf0001)
+def test_risk_model_ranks_unseen_loans(spark, sf001):
+    scored = risk_model.repayment_risk_model(spark, sf001)
     rows = scored.collect()
     assert rows and all(0.0 <= r["risk_score"] <= 1.0 for r in rows)
-    assert {r["split"] for r in rows} <= {"train", "test", "score"}
-    assert all((r["label"] is None) == (r["split"] == "score") for r in rows)
+    assert {r["split"] for r in rows} == {"train", "test"}
+    unseen = [r for r in rows if r["split"] == "test"]
+    assert not {r["lan"] for r in unseen} & {r["lan"] for r in rows if r["split"] == "train"}
+    for row in risk_model.evaluate_risk(scored).collect():
+        own = [r for r in unseen if r["window_key"] == row["window_key"]]
+        bad, good = ([r["risk_score"] for r in own if r["label"] == x] for x in (1, 0))
+        assert (row["held_out_loans"], row["held_out_defaults"]) == (len(own), len(bad))
+        if bad and good:
+            wins = sum((b > g) + (b == g) / 2 for b in bad for g in good)
+            assert abs(row["auc"] - wins / len(bad) / len(good)) < 1e-9
+    bad, good = ([r["risk_score"] for r in unseen if r["label"] == x] for x in (1, 0))
+    assert sum((b > g) + (b == g) / 2 for b in bad for g in good) > 0.55 * len(bad) * len(good)
