@@ -1,21 +1,19 @@
-"""Time slices for hot keys, so one huge key never lands in one task.
+"""Slices for hot keys, so one huge key never lands in one task.
 
 Sequence features (gaps, streaks, as-of carries) are window functions over a
-key's rows in time order.  Partitioning such a window by the key alone sends
-every row of a key to one task; a house account holding a third of all rows
-would then be sorted by a single task.  Here each key whose row count exceeds
-``rows_per_segment`` is cut into time-ordered slices of about that size
-(``_seg`` = 0, 1, ...; rows with a null time go to a last slice), while
-ordinary keys keep ``_seg`` null and stay whole.  Windows partition by
+key's rows in order.  Partitioning such a window by the key alone sends every
+row of a key to one task; a house account holding a third of all rows would then
+be sorted by a single task.  Here each key with more than ``rows_per_segment``
+rows is cut into consecutive slices of at most that many rows (``_seg`` = 0, 1,
+...), while ordinary keys keep ``_seg`` null and stay whole.  Windows partition by
 ``(key..., _seg)``; what a slice needs from earlier or later slices of the same
-key (the previous time, a running count, the last match) is computed on a
-small per-slice summary and joined back.
-
-Size bounds: at most ``rows / rows_per_segment`` keys are hot, they have at
-most ``2 * rows / rows_per_segment`` slices in total and at most eight cells
-per slice, so the hot-key, cell-to-slice and per-slice carry tables that are
-broadcast are all bounded by the data size divided by the slice size (a few
-thousand rows per terabyte at the default).
+key (the previous time, a running count, the last match) is computed on a small
+per-slice summary and joined back.
+
+The slice borders are found once, by sorting the hot keys' times and ids, and
+stored in the checkpoint folder as one row per hot key.  They take a few bytes per
+slice, so they grow as rows divided by slice size, and Spark broadcasts them only
+while the stored table is small enough for it.
 """
 
 from __future__ import annotations
@@ -26,106 +24,86 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from repayflow.functions.expressions import epoch_micros
+from repayflow.session import materialize
 
 SEG = "_seg"
-# Time cells per slice when cutting a hot key, and the most cells per key.
-CELLS_PER_SLICE = 8
-MAX_CELLS = 4096
+
+
+def _place(time_col: str, ties: Sequence[str]) -> Column:
+    """A row's place in its key: by time, missing times last, then by ``ties``."""
+    moment = F.coalesce(epoch_micros(F.col(time_col)), F.lit((1 << 63) - 1))
+    return F.struct(moment.alias("moment"), *ties)
+
+
+def _slice_borders(rows: DataFrame, keys: list[str], rows_per_segment: int) -> DataFrame:
+    """Per key, the places at which a new slice starts, as a list of equal runs.
+
+    The places are those of every ``rows_per_segment``-th row of each sorted
+    partition, its first included.  Runs of about the square root of their number
+    let ``_slice_of`` skip most of them.
+    """
+    in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    starts = rows.orderBy(*keys, "_place").withColumn("_row", in_partition).where(F.col("_row") % rows_per_segment == 0)
+    width = F.ceil(F.sqrt(F.size("_all"))).cast("int")
+    runs = F.transform(
+        F.sequence(F.lit(0), F.ceil(F.size("_all") / width).cast("int") - 1),
+        lambda i: F.slice("_all", i * width + 1, width),
+    )
+    return starts.groupBy(*keys).agg(F.array_sort(F.collect_set("_place")).alias("_all")).select(*keys, runs.alias("_runs"))
+
+
+def _slice_of(runs: Column, place: Column) -> Column:
+    """How many slice starts lie at or before ``place``."""
+    run = F.size(F.filter(runs, lambda r: r[0] <= place))
+    within = F.size(F.filter(F.get(runs, run - 1), lambda start: start <= place))
+    return F.when(run == 0, F.lit(0)).otherwise((run - 1) * F.size(F.get(runs, F.lit(0))) + within)
 
 
 def add_segments(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
-    tie_col: str,
+    ties: Sequence[str],
     rows_per_segment: int,
     scatter: Column | None = None,
     hot_source: DataFrame | None = None,
 ) -> tuple[DataFrame, bool]:
-    """Adds ``_seg``: null for ordinary keys, a time-slice number for hot keys.
-
-    A hot key's time range is cut into fine cells (8 per slice, at most
-    4096); cells are counted and grouped by running count into slices of
-    about ``rows_per_segment`` rows, so slices stay even when the key's rows
-    cluster in time (rows of one cell, e.g. one instant, stay together).
-    Rows with a null time go to the slice after the last, matching a
-    nulls-last order.  Rows that belong
+    """Adds ``_seg``: null for ordinary keys, a slice number for hot keys.
+
+    Slices follow the order (time, missing times last; ``ties``), so rows at one
+    instant and rows without a time are split like all others.  Rows that belong
     to no sequence (a null key, or ``scatter``) get a negative ``_seg`` hashed
-    from ``tie_col``, which spreads them over tasks instead of forming one
-    giant null group; callers null their derived values.
+    from ``ties``, which spreads them over tasks instead of forming one giant null
+    group; callers null their derived values.
 
-    ``hot_source`` (the key columns and ``time_col``) may stand in for ``df``
-    when counting rows per key: slicing never changes results, so an upper
-    bound such as the raw table before deduplication serves, and it spares
-    recomputing ``df``'s upstream just to count.
+    ``hot_source`` (the key columns, ``time_col`` and ``ties``) may stand in for
+    ``df`` when rows are counted and borders are sought: where the borders lie
+    never changes results, so the raw table before deduplication serves, and it
+    spares recomputing ``df``'s upstream.
 
     Returns the frame and whether any key is hot.  That check is one small
     aggregate job; when no key is hot the caller's plan is a plain window per
     key, with no slice summaries and no carry join at all.
     """
-    keys = list(keys)
-    outside = F.lit(False)
+    keys, ties = list(keys), list(ties)
+    outside = F.lit(False) if scatter is None else scatter
     for k in keys:
         outside = outside | F.col(k).isNull()
-    if scatter is not None:
-        outside = outside | scatter
-    t = epoch_micros(F.col(time_col))
-    per_slice = F.lit(rows_per_segment)
-    src = df if hot_source is None else hot_source
-    src_outside = F.lit(False)
-    for k in keys:
-        src_outside = src_outside | F.col(k).isNull()
-    src = src.where(~src_outside)
-    t_src = epoch_micros(F.col(time_col))
-    per_slice = F.lit(rows_per_segment)
-    hot = (
-        src.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(t_src).alias("_tmin"), F.max(t_src).alias("_tmax"))
-        .where(F.col("_n") > per_slice)
-    )
-    scattered = -1 - F.pmod(F.xxhash64(F.col(tie_col)), F.lit(1 << 30))
+    scattered = -1 - F.pmod(F.xxhash64(*ties), F.lit(1 << 30))
+
+    source = (df if hot_source is None else hot_source).dropna(subset=keys)
+    hot = materialize(source.groupBy(*keys).count().where(F.col("count") > rows_per_segment).select(*keys))
     if hot.isEmpty():
         return df.withColumn(SEG, F.when(outside, scattered).cast("long")), False
 
-    # Equal-count slices: count each hot key's rows in fine time cells, then
-    # cut the cells into slices of about rows_per_segment by running count.
-    cells = F.least(F.lit(MAX_CELLS), F.ceil(F.col("_n") / per_slice) * CELLS_PER_SLICE).cast("long")
-    hot = hot.select(
-        *keys,
-        F.floor(F.col("_n") / per_slice).cast("long").alias("_last"),
-        F.col("_tmin"),
-        cells.alias("_cells"),
-        (F.floor((F.col("_tmax") - F.col("_tmin")) / cells) + 1).cast("long").alias("_cwidth"),
-    )
-    hot_b = F.broadcast(hot)
-
-    def cell_of(t: Column) -> Column:
-        raw = F.floor((t - F.col("_tmin")) / F.col("_cwidth")).cast("long")
-        return F.least(F.greatest(raw, F.lit(0)), F.col("_cells") - 1)
-
-    counts = (
-        src.where(F.col(time_col).isNotNull())
-        .join(hot_b, keys)
-        .groupBy(*keys, cell_of(t_src).alias("_cell"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    every_cell = hot.select(*keys, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_cells") - 1)).alias("_cell"))
-    w = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    mapping = every_cell.join(counts, [*keys, "_cell"], "left").select(
-        *keys,
-        "_cell",
-        F.floor(F.coalesce(F.sum(F.coalesce("_c", F.lit(0))).over(w), F.lit(0)) / per_slice).cast("long").alias("_cseg"),
-    )
-    joined = df.join(hot_b, keys, "left").withColumn("_cell", cell_of(t))
-    joined = joined.join(F.broadcast(mapping), [*keys, "_cell"], "left")
+    places = source.join(hot, keys, "left_semi").select(*keys, _place(time_col, ties).alias("_place"))
+    borders = materialize(_slice_borders(places, keys, rows_per_segment))
     seg = (
         F.when(outside, scattered)
-        .when(F.col("_last").isNull(), F.lit(None).cast("long"))
-        .when(t.isNull(), F.col("_last") + 1)
-        .otherwise(F.col("_cseg"))
+        .when(F.col("_runs").isNotNull(), _slice_of(F.col("_runs"), _place(time_col, ties)))
+        .cast("long")
     )
-    out = joined.withColumn(SEG, seg.cast("long"))
-    return out.drop("_last", "_tmin", "_cells", "_cwidth", "_cell", "_cseg"), True
+    return df.join(borders, keys, "left").withColumn(SEG, seg).drop("_runs"), True
 
 
 def slice_window(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
@@ -155,5 +133,6 @@ def slice_order(keys: Sequence[str]) -> WindowSpec:
 
 def attach_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Joins the per-slice carry values back onto the rows (null for ordinary
-    keys).  The carry table is bounded as described in the module notes."""
-    return df.join(F.broadcast(carry), [*keys, SEG], "left")
+    keys).  The rows are already partitioned and sorted by these columns, so only
+    the small carry table moves."""
+    return df.join(carry, [*keys, SEG], "left")

@@ -64,7 +64,7 @@ def add_due_sequence(
     keys = list(keys)
     order = [F.col(time).asc_nulls_last(), F.col(tie).asc()]
     base = df.withColumn("is_pl", indicator(F.col(tenor) == F.lit(pl_value)))
-    seg, sliced = add_segments(base, keys, time, tie, rows_per_segment, hot_source=hot_source)
+    seg, sliced = add_segments(base, keys, time, [tie], rows_per_segment, hot_source=hot_source)
     w = slice_window(keys, order)
     loc = (
         seg.withColumn("_rn", F.row_number().over(w))
@@ -175,7 +175,7 @@ def add_contact_gaps(
     same channel.  Contacts sharing an instant keep one row each."""
     keys = list(keys)
     order = [F.col(time).asc_nulls_last(), F.col(tie).asc()]
-    seg, sliced = add_segments(df, keys, time, tie, rows_per_segment, hot_source=hot_source)
+    seg, sliced = add_segments(df, keys, time, [tie], rows_per_segment, hot_source=hot_source)
     w = slice_window(keys, order)
     labels = list(channels)
     loc = seg.withColumn("_rn", F.row_number().over(w)).withColumn("_prev_t", F.lag(time).over(w))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repayflow import session
-from repayflow.operators.asof import asof_join
+from repayflow.operators.asof import asof_join, row_places
 from repayflow.operators.dedup import latest_per_key
 from repayflow.operators.sequences import add_contact_gaps, add_due_sequence
 from repayflow.schemas import (
@@ -62,21 +62,24 @@ def current_contacts(spark: SparkSession, folder: str, columns: list[str] | None
 
 
 def due_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Loan and due date of every raw snapshot: a cheap upper bound of each
-    loan's current dues, used only to decide which loans to slice."""
-    return tables.read_dues(spark, folder).select("lan", "due_date")
+    """Loan, due date and id of every raw snapshot: a cheap upper bound of each
+    loan's current dues, used only to decide which loans to slice, and where."""
+    return tables.read_dues(spark, folder).select("lan", "due_date", "due_id")
 
 
 def contact_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Loan and time of every raw contact delivery (see ``due_times``)."""
-    return tables.read_contacts(spark, folder).select("lan", "created_at")
+    """Loan, time and id of every raw contact delivery (see ``due_times``)."""
+    return tables.read_contacts(spark, folder).select("lan", "created_at", "contact_id")
+
+
+def link_places(contacts: DataFrame, dues: DataFrame) -> DataFrame:
+    """The places of contacts and dues in the as-of union of both."""
+    return row_places(contacts, dues, ["lan"], ["created_at", "contact_id"], ["due_date", "due_id"])
 
 
 def link_times(spark: SparkSession, folder: str) -> DataFrame:
     """Raw contact and due times per loan, the size of an as-of union."""
-    return contact_times(spark, folder).select("lan", F.col("created_at").alias("_t")).unionByName(
-        due_times(spark, folder).select("lan", F.col("due_date").alias("_t"))
-    )
+    return link_places(contact_times(spark, folder), due_times(spark, folder))
 
 
 @dataclass(frozen=True)
@@ -85,22 +88,16 @@ class HotSources:
 
     dues: DataFrame | None = None
     contacts: DataFrame | None = None
-    links: DataFrame | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "HotSources":
-        return cls(due_times(spark, folder), contact_times(spark, folder), link_times(spark, folder))
+        return cls(due_times(spark, folder), contact_times(spark, folder))
 
     @classmethod
     def of_frames(cls, dues: DataFrame, contacts: DataFrame) -> "HotSources":
         """Sources taken from a pipeline's inputs, so that the checks of
         later steps refer back to the inputs and not to earlier steps."""
-        d = dues.select("lan", "due_date")
-        c = contacts.select("lan", "created_at")
-        links = c.select("lan", F.col("created_at").alias("_t")).unionByName(
-            d.select("lan", F.col("due_date").alias("_t"))
-        )
-        return cls(d, c, links)
+        return cls(dues.select("lan", "due_date", "due_id"), contacts.select("lan", "created_at", "contact_id"))
 
 
 def enrich_dues(dues: DataFrame, keys=("lan",), hot_source: DataFrame | None = None) -> DataFrame:

@@ -151,8 +151,8 @@ def loan_features_as_of(spark: SparkSession, folder: str, as_of: str = "2024-09-
     contacts = tables.read_contacts(spark, folder).where(F.col("loaded_at").cast("date") <= day)
     contacts = core.distinct_contacts(contacts.select(*core.CONTACT_ROLLUP_COLUMNS))
     sides = join_sides(
-        dues_features_of(core.latest_snapshot(dues), hot_source=dues.select("lan", "due_date")),
-        contact_features_of(contacts, hot_source=contacts.select("lan", "created_at")),
+        dues_features_of(core.latest_snapshot(dues), hot_source=dues.select("lan", "due_date", "due_id")),
+        contact_features_of(contacts, hot_source=contacts.select("lan", "created_at", "contact_id")),
         ["lan"],
     )
     return sides.select(day.alias("as_of"), *sides.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session setting that caps the rows one task sorts for one loan.
 SEGMENT_ROWS_CONF = "spark.repayflow.segmentRows"
@@ -53,9 +53,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Stores ``df`` once in the checkpoint folder and returns a frame that
-    reads it back, cutting the lineage (used for generated inputs that a
-    pipeline reads several times)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to a new folder below the checkpoint folder and reads it back.
+
+    This cuts the lineage of rows that a job reads several times, and the size on
+    disk tells Spark which joins may broadcast them."""
+    path = fresh_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

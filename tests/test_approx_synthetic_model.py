@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from repayflow.plans import risk_model, synthetic_jobs, training
 from repayflow.plans.sql import load
-from repayflow.sources import synthetic
+from repayflow.sources import synthetic, tables
 from tests.compare import duck
 
 GAPS_SQL = """
@@ -55,34 +55,45 @@ def test_distinct_loans_estimates(spark, sf001):
         assert abs(got[key]["loans_contacted"] - c) <= 0.05 * c
 
 
-def test_generator_is_partition_independent(spark):
-    a = synthetic.dues(spark, 20, 5, seed=3)
-    b = synthetic.dues(spark, 20, 5, seed=3).repartition(7)
+def test_generator_is_partition_independent(spark, sf0001):
+    like = tables.read_dues(spark, sf0001)
+    a = synthetic.dues(like, 20, 5, seed=3)
+    b = synthetic.dues(like, 20, 5, seed=3).repartition(7)
     assert sorted(a.collect()) == sorted(b.collect())
-    c = synthetic.dues(spark, 20, 5, seed=4)
+    c = synthetic.dues(like, 20, 5, seed=4)
     assert sorted(a.collect()) != sorted(c.collect())
 
 
-def test_generator_layout(spark):
-    d = synthetic.dues(spark, 400, 10, seed=1)
-    stats = d.agg(
-        F.count("*").alias("n"),
-        F.min("lan").alias("lo"),
-        F.max("lan").alias("hi"),
-        F.min("due_date").alias("first"),
-        F.max("due_date").alias("last"),
-        F.avg((F.col("due_level_tenor_type") == "PL only").cast("double")).alias("pl"),
-        F.avg("fl_bounce").alias("bounce"),
-        F.min("mob_due").alias("mob_lo"),
-        F.max("mob_due").alias("mob_hi"),
-    ).first()
-    assert stats.n == 4000 and stats.lo == 1001 and stats.hi == 1400
-    assert str(stats.first) >= "2023-01-01" and str(stats.last) < "2025-01-01"
-    assert abs(stats.pl - 0.6) < 0.03 and abs(stats.bounce - 0.3) < 0.03
-    assert (stats.mob_lo, stats.mob_hi) == (1, 23)
-    c = synthetic.contacts(spark, 400, 10, seed=1)
-    assert c.count() == 12000
-    assert c.where(~F.col("lan").between(1001, 1400)).count() == 0
+def test_generated_rows_are_distributed_like_the_table(spark, sf001):
+    def summary(df):
+        pl_only = F.when(F.col("due_level_tenor_type").isNotNull(), F.col("due_level_tenor_type") == "PL only")
+        return df.agg(
+            F.avg(pl_only.cast("double")).alias("pl"),
+            F.avg("fl_bounce").alias("bounce"),
+            F.avg("pre_due_pos").alias("pos"),
+            F.min("mob_due").alias("lo"),
+            F.max("mob_due").alias("hi"),
+        ).first()
+
+    like = tables.read_dues(spark, sf001)
+    made = synthetic.dues(like, 400, 10, seed=1)
+    assert sorted(made.columns) == sorted(like.columns)
+    real, drawn = summary(like), summary(made)
+    assert abs(real.pl - drawn.pl) < 0.03 and abs(real.bounce - drawn.bounce) < 0.03
+    assert abs(real.pos - drawn.pos) < 0.1 * real.pos
+    assert real.lo <= drawn.lo and drawn.hi <= real.hi
+    keys = made.agg(F.count("*"), F.min("lan"), F.max("lan"), F.min("due_date"), F.max("due_date")).first()
+    assert tuple(keys)[:3] == (4000, 1001, 1400)
+    assert str(keys[3]) >= "2023-01-01" and str(keys[4]) < "2025-01-01"
+    contacts = synthetic.contacts(tables.read_contacts(spark, sf001), 400, 10, seed=1)
+    assert contacts.count() == 12000
+    assert contacts.where(~F.col("lan").between(1001, 1400)).count() == 0
+
+
+def test_columns_without_values_stay_null(spark, sf0001):
+    nothing = tables.read_dues(spark, sf0001).where("false")
+    row = synthetic.dues(nothing, 1, 1).first()
+    assert row["lan"] == 1001 and row["age"] is None and row["bureau_bucket"] is None
 
 
 def test_synthetic_jobs_scale_with_the_book(spark, sf0001):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from repayflow.plans import current, links, loan_features, sequences, training, upload_jobs
+from repayflow.session import SEGMENT_ROWS_CONF
 
 
 def plan(df) -> str:
@@ -51,3 +52,19 @@ def test_window_split_needs_no_shuffle(spark, sf0001):
 def test_channel_filter_reaches_the_scan(spark, sf0001):
     text = plan(training.channel_filter(spark, sf0001))
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,CALL)]" in text
+
+
+@pytest.mark.parametrize("job", [links.asof_forward, training.loan_window_features], ids=lambda j: j.__name__)
+def test_slices_of_hot_loans_add_at_most_two_scans_of_a_table(spark, sf0001, job):
+    def scans(slice_rows):
+        spark.conf.set(SEGMENT_ROWS_CONF, slice_rows)
+        text = plan(job(spark, sf0001))
+        return {t: len(re.findall(rf"Location: [^\n]*{t}", text)) for t in ("loan_dues", "collection_contacts")}
+
+    sliced_at = spark.conf.get(SEGMENT_ROWS_CONF)
+    try:
+        whole, sliced = scans("1000000"), scans("25")
+    finally:
+        spark.conf.set(SEGMENT_ROWS_CONF, sliced_at)
+    for table, count in whole.items():
+        assert count and sliced[table] <= count + 2

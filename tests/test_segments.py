@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from repayflow.operators.asof import asof_join
 from repayflow.operators.segments import SEG, add_segments
 from repayflow.operators.sequences import add_contact_gaps, add_due_sequence
 
@@ -25,15 +27,15 @@ def clustered(spark, n=1000):
 
 def test_slices_stay_balanced_when_rows_cluster(spark):
     df = clustered(spark)
-    sliced, hot = add_segments(df, ["lan"], "created_at", "contact_id", 100)
+    sliced, hot = add_segments(df, ["lan"], "created_at", ["contact_id"], 100)
     assert hot
     sizes = [r["count"] for r in sliced.where(F.col(SEG) >= 0).groupBy(SEG).count().collect()]
     assert len(sizes) >= 5
-    assert max(sizes) <= 300
+    assert max(sizes) <= 100
 
 
 def test_slices_keep_time_order(spark):
-    sliced, _ = add_segments(clustered(spark), ["lan"], "created_at", "contact_id", 100)
+    sliced, _ = add_segments(clustered(spark), ["lan"], "created_at", ["contact_id"], 100)
     bounds = (
         sliced.where((F.col(SEG) >= 0) & F.col("created_at").isNotNull())
         .groupBy(SEG)
@@ -61,3 +63,33 @@ def test_sequences_equal_with_and_without_slices(spark):
     a = add_due_sequence(dues, rows_per_segment=10_000_000).select(cols).collect()
     b = add_due_sequence(dues, rows_per_segment=29).select(cols).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_rows_of_one_instant_and_without_a_time_are_split(spark):
+    noon = dt.datetime(2024, 1, 1, 12)
+    rows = [(i, 1, noon if i < 500 else None) for i in range(1000)]
+    df = spark.createDataFrame(rows, "contact_id bigint, lan bigint, created_at timestamp_ntz")
+    sliced, _ = add_segments(df, ["lan"], "created_at", ["contact_id"], 50)
+    slices = sliced.groupBy(SEG).agg(F.count("*").alias("n"), F.min("contact_id").alias("lo"), F.max("contact_id").alias("hi"))
+    slices = sorted(slices.collect(), key=lambda r: r[SEG])
+    assert len(slices) >= 20 and max(r.n for r in slices) <= 50
+    assert all(a.hi < b.lo for a, b in zip(slices, slices[1:]))
+
+
+@pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])
+def test_links_equal_with_and_without_slices_at_shared_instants(spark, direction):
+    # Made-up contacts and dues of one loan on five days only, so most share an instant.
+    day = dt.datetime(2024, 1, 1)
+    contacts = [(i, 1, day + dt.timedelta(days=i * 7 % 5)) for i in range(60)]
+    dues = [(i, 1, day + dt.timedelta(days=i * 3 % 4)) for i in range(50)]
+    left = spark.createDataFrame(contacts, "contact_id bigint, lan bigint, created_at timestamp_ntz")
+    right = spark.createDataFrame(dues, "due_id bigint, lan bigint, due_date timestamp_ntz")
+
+    def links(rows_per_segment):
+        linked = asof_join(
+            left, right, by=["lan"], left_on="created_at", right_on="due_date", left_tie="contact_id",
+            right_tie="due_id", direction=direction, rows_per_segment=rows_per_segment,
+        )
+        return sorted(linked.select("contact_id", F.coalesce("due_id", F.lit(-1))).collect())
+
+    assert links(7) == links(10_000)
