@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repayflow import session
 from repayflow.functions.expressions import indicator
 from repayflow.operators.ordering import with_positions
-from repayflow.operators.sequences import add_contact_gaps
 from repayflow.plans import core
 from repayflow.schemas import CHANNEL_GAPS, PL_ONLY
 
@@ -116,26 +114,48 @@ def sorted_contact_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return with_positions(contacts, order).select("contact_id", "lan", "created_at", "position")
 
 
-def gap_join_back(contacts: DataFrame, rows_per_segment: int) -> DataFrame:
-    """The literal per-channel pass over contacts with ``lan``, ``created_at``,
-    ``contact_id`` and ``type``: the overall gap, then for each channel in
-    turn, gaps between that channel's rows of the current frame, left-joined
-    back onto the frame by (lan, created_at).  Contacts sharing an instant
-    inherit each other's gaps and multiply, and each pass starts from the
-    already multiplied frame, exactly as repeated joins on a non-unique key
-    do.  ``add_contact_gaps`` gives the one-row-per-contact version."""
-    out = add_contact_gaps(contacts, channels={}, rows_per_segment=rows_per_segment)
-    for label, col in CHANNEL_GAPS.items():
-        one = out.where(F.col("type") == label).select("contact_id", "lan", "created_at", "type")
-        one_gaps = add_contact_gaps(one, channels={}, gap_col=col, rows_per_segment=rows_per_segment).select(
-            "lan", "created_at", col
+def gap_join_back(contacts: DataFrame, hot_source: DataFrame | None = None) -> DataFrame:
+    """What joining each channel's gaps back onto contacts by (lan, created_at) gives.
+
+    Such joins, one channel after the other, multiply contacts that share an
+    instant: each gets the gaps of all of them, and the next channel's gaps are
+    taken from the multiplied rows.  At one instant a channel has a single gap that
+    reaches back to an earlier instant, and all its other gaps are 0.  So this
+    returns each contact once per distinct set of gaps, at most eight times, with
+    the number of joined rows in ``copies``.  ``add_contact_gaps`` gives the
+    version with one row per contact.
+    """
+    gapped = core.add_gaps(contacts, hot_source=hot_source)
+    channels = list(CHANNEL_GAPS.items())
+    instants = gapped.where(F.col("type").isin(*CHANNEL_GAPS)).groupBy("lan", "created_at").agg(
+        *[F.count_if(F.col("type") == label).alias(f"_n{i}") for i, (label, _) in enumerate(channels)],
+        *[
+            F.min_by(gap, F.when(F.col("type") == label, F.col("contact_id"))).alias(f"_gap{i}")
+            for i, (label, gap) in enumerate(channels)
+        ],
+    )
+    out = gapped.drop(*CHANNEL_GAPS.values()).join(instants, ["lan", "created_at"], "left")
+    out = out.withColumn("copies", F.lit(1).cast("long")).withColumn("_rows", F.lit(1).cast("long"))
+    for i, (_, name) in enumerate(channels):
+        # Rows of this channel at the instant, multiplied by the joins before.
+        rows, gap = F.coalesce(F.col(f"_n{i}"), F.lit(0)) * F.col("_rows"), F.col(f"_gap{i}")
+
+        def sets(*pairs):
+            return F.array(*[F.struct(g.cast("long").alias(name), n.cast("long").alias("_times")) for g, n in pairs])
+
+        choices = (
+            F.when(rows == 0, sets((F.lit(None), F.lit(1))))
+            .when((rows == 1) | (gap == 0), sets((gap, rows)))
+            .otherwise(sets((gap, F.lit(1)), (F.lit(0), rows - 1)))
         )
-        out = out.join(one_gaps, ["lan", "created_at"], "left")
-    return out
+        out = out.select("*", F.greatest(rows, F.lit(1)).alias("_next"), F.inline(choices))
+        out = out.withColumns({"copies": F.col("copies") * F.col("_times"), "_rows": F.col("_rows") * F.col("_next")})
+        out = out.drop("_times", "_next")
+    return out.select(*gapped.columns, "copies")
 
 
 def channel_gap_join_back(spark: SparkSession, folder: str) -> DataFrame:
-    """Channel gaps joined back onto contacts by (lan, created_at), multiplying
-    contacts that share an instant (see ``gap_join_back``)."""
+    """Channel gaps joined back onto contacts by (lan, created_at), with the number
+    of copies of each row (see ``gap_join_back``)."""
     contacts = core.current_contacts(spark, folder, ["contact_id", "lan", "created_at", "type", "call_duration"])
-    return gap_join_back(contacts, session.segment_rows(spark))
+    return gap_join_back(contacts, hot_source=core.contact_times(spark, folder))

@@ -1,5 +1,7 @@
 """Hand-worked cases: nulls, ties, boundaries, literal streak counts and joins."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from repayflow.operators.windows import split_by_windows, training_windows
 from repayflow.plans import core
 from repayflow.plans.loan_features import contact_features_of, dues_features_of
 from repayflow.plans.sequences import gap_join_back
+from repayflow.schemas import CHANNEL_GAPS
 from tests import frames
 
 
@@ -127,8 +130,22 @@ def test_window_end_is_inclusive_to_the_last_second(spark):
     assert (1, "sep_23") in keys and not any(d == 2 for d, _ in keys)
 
 
-def test_literal_gap_join_back_multiplies(spark):
-    same = "2024-03-01T10:00:00"
-    contacts = frames.contacts(spark, [(1, 7, same, "CALL", 1.0), (2, 7, same, "CALL", 1.0), (3, 7, same, "SMS", 1.0)])
-    assert gap_join_back(contacts, 2_000_000).count() == 12
-    assert core.add_gaps(contacts).count() == 3
+def test_gap_join_back_counts_the_rows_of_repeated_joins(spark):
+    # Made-up contacts: several share an instant, some lack a time, a loan or a channel.
+    days = ["2024-03-01T10:00:00", "2024-03-01T20:00:00", "2024-03-05T10:00:00"]
+    rows = [(1, 7, 0, "CALL"), (2, 7, 0, "CALL"), (3, 7, 0, "SMS"), (4, 7, 1, "SMS"), (5, 7, 1, "SMS"), (6, 7, 2, "CALL")]
+    rows += [(7, 7, 2, "SMS"), (8, 7, 2, "DISPOSITION"), (9, 7, 2, "DISPOSITION"), (10, 7, 2, None)]
+    rows = [(i, lan, days[day], kind, 1.0) for i, lan, day, kind in rows]
+    rows += [(11, 7, None, "CALL", 1.0), (12, None, days[0], "CALL", 1.0)]
+    contacts = frames.contacts(spark, rows)
+
+    whole_days = {(0, 1): 0, (0, 2): 4, (1, 2): 3}
+    frame = [(i, lan, days.index(t) if t else None, kind) for i, lan, t, kind, _ in rows]
+    for label in ("CALL", "SMS", "DISPOSITION"):
+        own = sorted((r for r in frame if r[3] == label and r[1] and r[2] is not None), key=lambda r: (r[2], r[0]))
+        gaps = [(r[2], None if i == 0 else whole_days.get((own[i - 1][2], r[2]), 0)) for i, r in enumerate(own)]
+        frame = [(*r, g) for r in frame for g in ([g for t, g in gaps if r[1] and t == r[2]] or [None])]
+    want = Counter((r[0], *r[4:]) for r in frame)
+
+    got = gap_join_back(contacts).select("contact_id", *CHANNEL_GAPS.values(), "copies").collect()
+    assert {tuple(r)[:4]: r["copies"] for r in got} == want and len(got) == len(want)
