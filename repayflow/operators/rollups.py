@@ -85,8 +85,12 @@ def contact_rollup(df: DataFrame, keys: Sequence[str] = ("lan",)) -> DataFrame:
         F.avg(CONTACT_GAP).alias("avg_time_between_all"),
         _mean(df, "call_duration").alias("avg_call_duration"),
     ]
-    out = df.groupBy(*keys).agg(*aggs)
-    out = out.select(
+    return with_channel_shares(df.groupBy(*keys).agg(*aggs), keys)
+
+
+def with_channel_shares(counts: DataFrame, keys: Sequence[str] = ("lan",)) -> DataFrame:
+    """Completes counts and means of contacts to the full set of contact features."""
+    out = counts.select(
         "*",
         safe_ratio("call_count", "total_contacts").alias("call_frequency"),
         safe_ratio("sms_count", "total_contacts").alias("sms_frequency"),
