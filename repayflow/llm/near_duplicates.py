@@ -129,7 +129,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes[present + 1] = BANDS
             bands = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(keys.ravel()))
             text_keys = pa.array(_text_keys(batch.column(1), words), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), text_keys, bands], ["id", "node", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), text_keys, bands], ["id", "mark", "node", "bands"])
 
 
 def overlap(left: np.ndarray, right: np.ndarray) -> float:
@@ -183,24 +183,26 @@ def _candidates(signed: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, its group and the group's number of documents.
+def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids and texts, with a hash that tells apart texts under one id."""
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"))
 
-    Columns: ``id_col``, ``group_id`` (smallest id in the group), ``group_size``.
-    A document without near duplicates is a group of its own.  Texts without
-    words match only equal texts.  A null text matches nothing.  Repeated rows
-    are copies like any other and keep their rows.  Other columns are ignored.
-    """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+def _members(source: DataFrame) -> DataFrame:
+    """The group of every row of ``source``: id, mark, group_id and group_size."""
     id_type = source.schema["id"].dataType.simpleString()
-    signed = stored(source.mapInArrow(_sign, f"id {id_type}, node binary, bands array<bigint>"), "text-signatures")
+    signed = stored(source.mapInArrow(_sign, f"id {id_type}, mark bigint, node binary, bands array<bigint>"), "text-signatures")
     pairs = stored(_candidates(signed), "candidate-pairs")
     involved = pairs.select("node").union(pairs.select(F.col("hub").alias("node"))).distinct()
-    carriers = signed.groupBy("node").agg(F.min("id").alias("id")).join(involved, "node").select("node", "id")
+    # One row stands for each text; the greatest has an id unless none has.
+    carriers = signed.groupBy("node").agg(F.max(F.struct("id", "mark")).alias("row")).join(involved, "node")
+    carriers = carriers.select("node", F.col("row.id").alias("of"), F.col("row.mark").alias("mark"))
     texts = stored(
-        source.join(carriers, "id").select("node", "text"),
+        source.join(carriers, (source["mark"] == carriers["mark"]) & source["id"].eqNullSafe(carriers["of"])).select("node", "text"),
         "candidate-texts",
     )
+    if texts.count() > texts.select("node").distinct().count():  # rows repeated with their id
+        texts = stored(texts.dropDuplicates(["node"]), "candidate-texts")
     hub_texts = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
     links = stored(
         pairs.join(texts, "node").join(hub_texts, "hub").select("node", "hub", "text", "hub_text")
@@ -209,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     roots = connected(links.toDF("a", "b"))
     member = stored(
-        signed.select("id", "node").join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("root")),
+        signed.select("id", "mark", "node").join(roots, "node", "left").select("id", "mark", F.coalesce("root", "node").alias("root")),
         "group-members",
     )
     # Stored before the join, so that Spark can split the rows of a very large group.
@@ -218,25 +220,36 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "groups",
     )
     return member.join(groups, "root", "left").select(
-        F.col("id").alias(id_col),
-        F.coalesce("group_id", "id").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        "id", "mark", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size")
     )
 
 
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, its group and the group's number of documents.
+
+    Columns: ``id_col``, ``group_id`` (smallest id in the group), ``group_size``.
+    A document without near duplicates is a group of its own.  Texts without
+    words match only equal texts.  A null text matches nothing.  Repeated rows
+    are copies like any other and keep their rows, and so do different texts
+    under one id or without an id.  Other columns are ignored.
+    """
+    return _members(_marked(docs, id_col, text_col)).select(F.col("id").alias(id_col), "group_id", "group_size")
+
+
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without all but the first (by id) of each near-duplicate group.
 
     All columns are kept.  Rows repeated with the same id and text count as one
     document.  Documents with a null id cannot be told apart and stay.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    extra = groups.where(F.col(id_col) != F.col("group_id")).select(id_col).distinct()
-    kept = docs.join(extra, id_col, "left_anti")
-    repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
-    if repeated.isEmpty():
+    groups = _members(_marked(docs, id_col, text_col)).where("id is not null")
+    extra = groups.where("id <> group_id").select(F.struct("id", "mark").alias("row")).distinct()
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"))
+    kept = docs.join(extra, row == extra["row"], "left_anti")
+    if groups.groupBy("id").count().where("count > 1").isEmpty():
         return kept
-    return kept.dropDuplicates([id_col, text_col])
+    known = F.col(id_col).isNotNull()
+    return kept.where(known).dropDuplicates([id_col, text_col]).unionByName(kept.where(~known))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -64,3 +64,13 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4, 5, 7]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_texts_under_one_id_or_none_are_told_apart(spark):
+    long = " ".join(f"w{i}" for i in range(200))
+    rows = [(1, long), (None, long + " end"), (None, long + " end"), (5, long + " tail"), (5, "quite another text"), (5, "quite another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.group_id, r.group_size) for r in near_duplicate_groups(docs).collect()))
+    assert got == [(0, 1, 4), (0, 1, 4), (1, 1, 4), (5, 1, 4), (5, 5, 2), (5, 5, 2)]
+    kept = sorted((r.doc_id or 0, r.text) for r in keep_one_per_group(docs).collect())
+    assert kept == [(0, long + " end"), (0, long + " end"), (1, long), (5, "quite another text")]
