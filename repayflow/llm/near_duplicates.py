@@ -13,7 +13,11 @@ sum of larger counts) is 0.8 or more.
    central text of the bucket, and with one that also shares the next band.
    The pairs grow with the number of texts, not with the square of a group.
 3. Pairs are verified on the shingle counts of their whole texts.
-4. Connected verified pairs form a group.
+4. A text that fails against a central text may still match others of that
+   bucket.  Such texts and their neighbours are joined on their rarest
+   shingles: two texts of enough overlap must share one of these.  Those pairs
+   are verified too, unless both texts are already connected.
+5. Connected verified pairs form a group.
 
 Texts with the same words are one node from the start, so copies cost nothing
 beyond their own row.  Buckets are reduced by aggregation before any join.
@@ -38,6 +42,8 @@ MIN_OVERLAP = 0.8
 #: 20 bands of 4 registers miss a pair of overlap 0.8 with a chance of 3 in 100,000.
 BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
+#: Shingles are counted in so many cells; a shared cell only makes a shingle look more common.
+CELLS = 1 << 21
 
 _LEVEL = 0xA0761D6478BD642F
 _POINT = 0xE7037ED1A0B428DB
@@ -142,7 +148,7 @@ def overlap(left: np.ndarray, right: np.ndarray) -> float:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the pairs (node, hub, text, hub_text) whose texts overlap enough."""
+    """Tells for each pair (node, hub, text, hub_text) whether its texts overlap enough."""
 
     def bags(column: pa.Array) -> list[np.ndarray]:
         words = split_words(column)
@@ -155,7 +161,92 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hub_bags = [b for part in slices(pa.RecordBatch.from_arrays([hubs.dictionary], ["t"]), 0) for b in bags(part.column(0))]
             which = hubs.indices.to_numpy()
             near = [overlap(bag, hub_bags[which[i]]) >= MIN_OVERLAP for i, bag in enumerate(bags(batch.column(2)))]
-            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near, pa.bool_())], ["node", "hub", "near"])
+
+
+def _numbered(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of each text, where a repeated one gets a new hash each time, and their texts."""
+    hashes, owner = shingles(split_words(column), SHINGLE_WORDS)
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    at = np.arange(len(hashes))
+    again = np.concatenate([[False], (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])])[: len(at)]
+    repeat = (at - np.maximum.accumulate(np.where(again, 0, at))).astype(np.uint64)
+    return np.where(again, mix(hashes + repeat * np.uint64(_LEVEL)), hashes), owner
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CELLS, np.int64)
+    for whole in batches:
+        for batch in slices(whole, 1):
+            counts += np.bincount((_numbered(batch.column(1))[0] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "count"])
+
+
+def _rarest(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text: node, shingle, place, size and short.
+
+    A text of ``size`` shingles shares at least 0.8 of them with any near
+    duplicate, so the two have a common shingle among the rarest fifth of each.
+    With a longer near duplicate, the common one is in the rarest ninth (``short``).
+    """
+    found = texts.mapInArrow(_count_cells, "cell bigint, count bigint").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[found["cell"].to_numpy()] = found["count"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, 1):
+                shingle, owner = _numbered(batch.column(1))
+                count = shared.value[(shingle % np.uint64(CELLS)).astype(np.int64)]
+                order = np.lexsort((shingle, count, owner))
+                shingle, count = shingle[order], count[order]
+                sizes = np.bincount(owner, minlength=batch.num_rows)
+                size, place = sizes[owner], np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+                kept = (count > 1) & (place <= size - np.ceil(size * MIN_OVERLAP - 1e-6))
+                short = place <= size - np.ceil(size * 2 * MIN_OVERLAP / (1 + MIN_OVERLAP) - 1e-6)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(owner[kept])), *(pa.array(c[kept]) for c in (shingle.view(np.int64), place, size, short))],
+                    ["node", "shingle", "place", "size", "short"],
+                )
+
+    return texts.select("node", "text").mapInArrow(pick, "node binary, shingle bigint, place bigint, size bigint, short boolean")
+
+
+def _missed(tested: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (node, hub) that may be near duplicates though a central text came between them.
+
+    ``tested`` has the verified pairs and those that failed (``near``), ``roots``
+    the groups so far.  Only texts of different groups are paired.
+    """
+    ends = tested.select("node", "hub", "near").union(tested.select("hub", "node", "near"))
+    failed = ends.where("not near").select("node").distinct()
+    around = ends.join(failed.withColumnRenamed("node", "hub"), "hub").select("node").union(failed).distinct()
+    rows = _rarest(stored(texts.join(around, "node").select("node", "text"), "open-texts")).join(roots, "node", "left")
+    rows = stored(rows.withColumn("root", F.coalesce("root", "node")), "rare-shingles")
+    # Texts of different groups are never both in the largest group that has a shingle.
+    per_group = rows.groupBy("shingle", "root").agg(F.count("*").alias("texts"), F.max("short").alias("short"))
+    largest = per_group.groupBy("shingle").agg(
+        F.max(F.struct("texts", "root")).alias("most"), F.count("*").alias("groups"), F.max("short").alias("any_short")
+    )
+    largest = largest.where("groups > 1 and any_short").select("shingle", F.col("most.root").alias("largest"))
+    rows = stored(rows.join(largest, "shingle").withColumn("other", F.col("root") != F.col("largest")).drop("largest"), "shared-rare-shingles")
+    a, b = rows.where("short").alias("a"), rows.alias("b")
+    # No more than what follows the first common shingle can be shared.
+    enough = F.expr(f"least(a.size - a.place, b.size - b.place) >= (a.size + b.size) * {MIN_OVERLAP / (1 + MIN_OVERLAP)} - 1e-6")
+    fits = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & F.expr("a.size <= b.size") & enough
+    pairs = a.where("other").join(b, fits).select("a.node", F.col("b.node").alias("hub"))
+    pairs = pairs.union(a.where("not other").join(b.where("other"), fits).select("a.node", F.col("b.node").alias("hub")))
+    return pairs.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).subtract(tested.select("node", "hub"))
+
+
+def _tested(pairs: DataFrame, texts: DataFrame, label: str) -> DataFrame:
+    """The pairs (node, hub) with ``near``: whether their texts overlap enough."""
+    hub_texts = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
+    both = pairs.join(texts, "node").join(hub_texts, "hub").select("node", "hub", "text", "hub_text")
+    return stored(both.mapInArrow(_verify, "node binary, hub binary, near boolean"), label)
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
@@ -203,13 +294,12 @@ def _members(source: DataFrame) -> DataFrame:
     )
     if texts.count() > texts.select("node").distinct().count():  # rows repeated with their id
         texts = stored(texts.dropDuplicates(["node"]), "candidate-texts")
-    hub_texts = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
-    links = stored(
-        pairs.join(texts, "node").join(hub_texts, "hub").select("node", "hub", "text", "hub_text")
-        .mapInArrow(_verify, "node binary, hub binary"),
-        "verified-pairs",
-    )
-    roots = connected(links.toDF("a", "b"))
+    tested = _tested(pairs, texts, "tested-pairs")
+    roots = connected(tested.where("near").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    if not tested.where("not near").isEmpty():
+        more = _tested(stored(_missed(tested, texts, roots), "missed-pairs"), texts, "tested-missed-pairs").where("near").select("node", "hub")
+        if not more.isEmpty():
+            roots = connected(roots.union(more).toDF("a", "b"))
     member = stored(
         signed.select("id", "mark", "node").join(roots, "node", "left").select("id", "mark", F.coalesce("root", "node").alias("root")),
         "group-members",

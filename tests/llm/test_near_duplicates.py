@@ -47,6 +47,19 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert got == dict(enumerate(root))
 
 
+def test_pairs_inside_a_template_are_found(spark):
+    """Made-up texts that share 174 words: 0.79 overlap at most, but each has a copy that overlaps by 0.81 or more."""
+    rng, docs = random.Random(5), []
+    for own in range(300):
+        words = [f"b{i}" for i in range(174)] + [f"o{own}x{i}" for i in range(23)]
+        copy = words.copy()
+        for at in rng.sample(range(2, 192, 6), 4):
+            copy[at] = f"x{rng.randrange(10**9)}"
+        docs += [" ".join(words), " ".join(copy)]
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert [r for r in got if r.group_id != r.doc_id - r.doc_id % 2 or r.group_size != 2] == []
+
+
 def test_registers_agree_as_often_as_the_weighted_overlap():
     a, b = np.repeat(np.arange(300), 1 + np.arange(300) % 7), np.repeat(np.arange(40, 330), 1 + np.arange(290) % 5)
     scrambled = np.random.default_rng(0).integers(0, 2**63, 330, dtype=np.uint64)
