@@ -49,7 +49,13 @@ def _hash(word: str) -> np.uint64:
 _FROM = np.array([_hash(w) for w in SPELLINGS])
 _TO = np.array([_hash(w) for w in SPELLINGS.values()])[np.argsort(_FROM)]
 _FROM = np.sort(_FROM)
-_COPYRIGHT, _SIGN, _C = _hash("copyright"), _hash("©"), _hash("c")
+_COPYRIGHT, _SIGN, _C, _THE = _hash("copyright"), _hash("©"), _hash("c"), _hash("the")
+#: Words that follow "copyright" inside licence sentences, where a year or a holder would make it a copyright line.
+_WORDING = np.array([_hash(w) for w in (
+    "also and are as claim claimed claims disclaimer for from grant holder holders if in including interest interests is law laws license licenses "
+    "like material notice notices of on or owner owners ownership permission permissions protection related resulting right rights "
+    "statement statements status that to treaty under which"
+).split()])
 
 
 def _digests(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,8 +65,11 @@ def _digests(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == 10))
     first = np.unique(np.concatenate([words.first[:-1], breaks]))
     first = first[first < len(hashes)]
-    second = np.append(hashes, [0, 0]).astype(np.uint64)[first + 1]
-    notice = (hashes[first] == _COPYRIGHT) | (hashes[first] == _SIGN) | ((hashes[first] == _C) & (second == _COPYRIGHT))
+    second = np.append(hashes, np.zeros(2, np.uint64))[first + 1]
+    after = np.append(words.starts, [0, 0])[first + 1]
+    small = (words.data[after] >= 97) & (words.data[after] <= 122)
+    wording = np.isin(second, _WORDING) | ((second == _THE) & small)
+    notice = ((hashes[first] == _COPYRIGHT) & ~wording) | (hashes[first] == _SIGN) | ((hashes[first] == _C) & (second == _COPYRIGHT))
     kept = ~np.repeat(notice, np.diff(np.append(first, len(hashes))))
     place = np.concatenate([[0], np.cumsum(kept)])
     plain = Words(words.data, words.offsets, place[words.first], words.starts[kept], words.ends[kept], hashes[kept])

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from repayflow.llm.licence_scan import find_licences, known_texts
 
 
+def wrapped(text, width):
+    """The text with its paragraphs filled anew and its copyright lines left alone."""
+    return "\n\n".join(p if p.startswith("Copyright") else textwrap.fill(p, width) for p in text.split("\n\n"))
+
+
 def test_whole_texts_and_notices(spark):
     mit = dict(known_texts())["MIT"]
     rows = [
@@ -20,3 +27,10 @@ def test_whole_texts_and_notices(spark):
     ], key=str)
     assert [g[1] for g in got if g[0] == 1] == ["MIT"] and [g[1] for g in got if g[0] == 3] == [None]
     assert find_licences(docs.limit(0)).count() == 0
+
+
+def test_line_breaks_do_not_hide_a_licence(spark):
+    rows = [(name, wrapped(dict(known_texts())[name], width)) for name in ("ISC", "MIT") for width in range(30, 100)]
+    rows += [("ISC", dict(known_texts())["ISC"].replace("<year> <owner>", holder)) for holder in ("The Example Authors", "2020 Somebody", "(c) Somebody", "jExample")]
+    found = find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [r for r in found if r.licence != r.doc_id] == []
