@@ -1,9 +1,11 @@
 """Licences in documents, by canonical digests of entire texts.
 
-A text is reduced to its words: case and punctuation go, copyright lines go, and
-equivalent spellings become one.  The digest of what is left is looked up among
-the digests of known licences, reduced the same way.  The lookup is made for the
-whole document and for each of its lines, as a line can be an entire notice.
+A text is reduced to its words: case and punctuation go, copyright lines go (also
+"All rights reserved" on a line of its own), and equivalent spellings become one.
+The digest of what is left is looked up among the digests of known licences,
+reduced the same way.  The lookup is made for the whole document and for each of
+its lines, as a line can be an entire notice.  AGPL-3.0, CC-BY-4.0 and
+CC-BY-NC-4.0 are known by their notices only, the others also by their full text.
 """
 
 from __future__ import annotations
@@ -50,6 +52,7 @@ _FROM = np.array([_hash(w) for w in SPELLINGS])
 _TO = np.array([_hash(w) for w in SPELLINGS.values()])[np.argsort(_FROM)]
 _FROM = np.sort(_FROM)
 _COPYRIGHT, _SIGN, _C, _THE = _hash("copyright"), _hash("©"), _hash("c"), _hash("the")
+_ALL, _RIGHTS, _RESERVED = _hash("all"), _hash("rights"), _hash("reserved")
 #: Words that follow "copyright" inside licence sentences, where a year or a holder would make it a copyright line.
 _WORDING = np.array([_hash(w) for w in (
     "also and are as claim claimed claims disclaimer for from grant holder holders if in including interest interests is law laws license licenses "
@@ -69,7 +72,9 @@ def _digests(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     after = np.append(words.starts, [0, 0])[first + 1]
     small = (words.data[after] >= 97) & (words.data[after] <= 122)
     wording = np.isin(second, _WORDING) | ((second == _THE) & small)
-    notice = ((hashes[first] == _COPYRIGHT) & ~wording) | (hashes[first] == _SIGN) | ((hashes[first] == _C) & (second == _COPYRIGHT))
+    third = np.append(hashes, np.zeros(3, np.uint64))[first + 2]
+    reserved = (hashes[first] == _ALL) & (second == _RIGHTS) & (third == _RESERVED) & (np.diff(np.append(first, len(hashes))) == 3)
+    notice = reserved | ((hashes[first] == _COPYRIGHT) & ~wording) | (hashes[first] == _SIGN) | ((hashes[first] == _C) & (second == _COPYRIGHT))
     kept = ~np.repeat(notice, np.diff(np.append(first, len(hashes))))
     place = np.concatenate([[0], np.cumsum(kept)])
     plain = Words(words.data, words.offsets, place[words.first], words.starts[kept], words.ends[kept], hashes[kept])
@@ -79,11 +84,23 @@ def _digests(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return window(sums, plain.first[:-1], plain.first[1:]), window(sums, line, np.append(line[1:], len(plain.hashes))), owner
 
 
+def _variants(text: str) -> list[str]:
+    """A licence text with and without its title paragraphs, and without what follows its terms."""
+    texts = [text]
+    for _ in range(2):
+        title, _, rest = texts[-1].strip().partition("\n\n")
+        if len(title.split()) > 12 or title.startswith(("Copyright", "1.")):
+            break
+        texts.append(rest)
+    end = "END OF TERMS AND CONDITIONS"
+    return texts + [t[: t.index(end)] + tail for t in texts if end in t for tail in ("", end)]
+
+
 def known_texts() -> list[tuple[str, str]]:
     """Names and texts of the licences that the library knows: notices and whole licences."""
     notices = [(name, notice.format(spelt)) for name, all_ in NAMES.items() for spelt in all_ for notice in NOTICES]
-    whole = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
-    return notices + whole
+    paths = sorted((Path(__file__).parent / "licences").glob("*.txt"))
+    return notices + [(path.stem, text) for path in paths for text in reversed(_variants(path.read_text(encoding="utf-8")))]
 
 
 def find_licences(docs: DataFrame, known: list[tuple[str, str]] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

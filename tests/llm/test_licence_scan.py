@@ -34,3 +34,13 @@ def test_line_breaks_do_not_hide_a_licence(spark):
     rows += [("ISC", dict(known_texts())["ISC"].replace("<year> <owner>", holder)) for holder in ("The Example Authors", "2020 Somebody", "(c) Somebody", "jExample")]
     found = find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert [r for r in found if r.licence != r.doc_id] == []
+
+
+def test_full_texts_are_known_with_and_without_title(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-3.0", "MIT", "MPL-2.0"]
+    whole = {name: text for name, text in known_texts() if len(text) > 500}
+    assert sorted(whole) == names
+    rows = [(name, text) for name, text in whole.items()] + [(name, text.strip().partition("\n\n")[2]) for name, text in whole.items()]
+    rows.append(("BSD-3-Clause", whole["BSD-3-Clause"].replace("<owner>", "Somebody\nAll rights reserved.")))
+    found = find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [r.doc_id for r in found if r.licence != r.doc_id] == []
