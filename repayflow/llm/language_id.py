@@ -154,7 +154,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
-    """The documents whose language is recognised with ``min_score`` or more, all columns kept."""
+    """The documents whose language is recognised with ``min_score`` or more, all columns kept.
+
+    A model that knows no language can reject none: then every text with a letter stays.
+    """
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_col)
 

@@ -22,3 +22,4 @@ def test_odd_rows(spark):
     assert sorted(r.doc_id or 0 for r in keep_identified(docs, model).collect()) == [0, 1, 2]
     nobody = train(docs.limit(0))
     assert {r.lang_pred for r in identify(docs, nobody).collect()} == {"und"}
+    assert sorted(r.doc_id or 0 for r in keep_identified(docs, nobody).collect()) == [0, 1, 2]
