@@ -9,9 +9,12 @@ layouts.  No line is dropped for a bad value; the value becomes null.
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -58,14 +61,44 @@ CONTACT_TEXT = ["type", "contact_category", "response_sentiment", "disp_source",
 CONTACT_UPLOAD_COLUMNS = ["contact_id", "lan", "created_at", *CONTACT_TEXT, "call_duration"]
 
 
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first line that a task meets, if it begins a file; the task reads no further."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch.slice(0, 1 if batch.column("block")[0].as_py() == 0 else 0)
+            return
+
+
+def _as_argument(path: str) -> str:
+    """A file's path as Spark reports it, in the form in which Spark takes it: plain, with wildcards escaped."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(path))
+
+
 def _headers(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """The files below ``paths``, grouped by their header line."""
-    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
-    first = lines.where("block = 0").withColumn("at", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    """The files below ``paths``, grouped by their header line; of each file only the start is read.
+
+    A session of its own gives every file to a task of its own.  Where the cluster's
+    settings put several into one task, the others follow in the next pass.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+    # The two ways in which Spark names a local file differ in their slashes.
+    plain = lambda f: re.sub("^file:/+", "file:/", f)
+    left = set(map(plain, spark.read.text(paths).inputFiles()))
     files: dict[tuple[str, ...], list[str]] = {}
-    for row in first.toLocalIterator():
-        names = next(csv.reader([row.header.lstrip("\ufeff")]))
-        files.setdefault(tuple(n.strip() for n in names), []).append(row.file)
+    while left:
+        lines = session.read.text([_as_argument(f) for f in sorted(left)])
+        lines = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
+        found = lines.mapInArrow(_first_lines, lines.schema).collect()
+        if not found:
+            break  # what is left is empty
+        for row in found:
+            names = next(csv.reader([row.value.lstrip("\ufeff")]), [])
+            files.setdefault(tuple(n.strip() for n in names), []).append(_as_argument(row.file))
+        after = left - {plain(row.file) for row in found}
+        if len(after) == len(left):
+            raise RuntimeError(f"cannot match {found[0].file} with the listed files")
+        left = after
     return files
 
 

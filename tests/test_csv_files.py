@@ -38,3 +38,22 @@ def test_a_missing_column_fails_early(spark, tmp_path):
     (tmp_path / "x.csv").write_text("due_id,lan\n1,2\n")
     with pytest.raises(ValueError, match="due_date"):
         uploads.read_due_files(spark, str(tmp_path))
+
+
+def test_any_file_name_and_many_files(spark, tmp_path):
+    names = ["a b.csv", "x[1].csv", "50%.csv", "{a,b}*?.csv", "100%25 größe+1.csv", "back\\slash.csv", *(f"{i}.csv" for i in range(30))]
+    for i, name in enumerate(names):
+        order = uploads.CONTACT_UPLOAD_COLUMNS[:: 1 if i % 2 else -1]
+        (tmp_path / name).write_text(",".join(order) + "\n" + ",".join({"contact_id": str(i)}.get(c, "") for c in order) + "\n")
+    (tmp_path / "empty.csv").write_text("")
+    rows = uploads.read_contact_files(spark, str(tmp_path)).collect()
+    assert sorted(r.contact_id for r in rows) == list(range(len(names)))
+
+
+def test_headers_are_found_where_files_share_a_task(spark, tmp_path, monkeypatch):
+    for i in range(5):
+        (tmp_path / f"{i}.csv").write_text(f"a,b{i % 2}\n1,2\n")
+    monkeypatch.setattr(type(spark), "newSession", lambda self: self)
+    monkeypatch.setattr(type(spark.conf), "set", lambda *_: None)
+    got = uploads._headers(spark, [str(tmp_path)])
+    assert {h: len(f) for h, f in got.items()} == {("a", "b0"): 3, ("a", "b1"): 2}
