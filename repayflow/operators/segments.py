@@ -79,7 +79,9 @@ def add_segments(
     ``hot_source`` (the key columns, ``time_col`` and ``ties``) may stand in for
     ``df`` when rows are counted and borders are sought: where the borders lie
     never changes results, so the raw table before deduplication serves, and it
-    spares recomputing ``df``'s upstream.
+    spares recomputing ``df``'s upstream.  It may lack some of the keys: no group of
+    all keys is larger than the rows of the others, so if none of those is hot,
+    neither is any group, and ``df`` is read once, for its result.
 
     Returns the frame and whether any key is hot.  That check is one small
     aggregate job; when no key is hot the caller's plan is a plain window per
@@ -91,8 +93,16 @@ def add_segments(
         outside = outside | F.col(k).isNull()
     scattered = -1 - F.pmod(F.xxhash64(*ties), F.lit(1 << 30))
 
-    source = (df if hot_source is None else hot_source).dropna(subset=keys)
-    hot = materialize(source.groupBy(*keys).count().where(F.col("count") > rows_per_segment).select(*keys))
+    def large(rows: DataFrame, by: list[str]) -> DataFrame:
+        return materialize(rows.groupBy(*by).count().where(F.col("count") > rows_per_segment).select(*by))
+
+    source = df if hot_source is None else hot_source
+    shared = [k for k in keys if k in source.columns]
+    source = source.dropna(subset=shared)
+    hot = large(source, shared)
+    if shared != keys and not hot.isEmpty():
+        source = df.dropna(subset=keys)
+        hot = large(source.join(hot, shared, "left_semi"), keys)
     if hot.isEmpty():
         return df.withColumn(SEG, F.when(outside, scattered).cast("long")), False
 

@@ -226,9 +226,4 @@ def _gap_carry(seg: DataFrame, keys: list[str], time: str, type_col: str, labels
     return carry
 
 
-def sort_timeline(df: DataFrame, key: str, time: str, tie: str) -> DataFrame:
-    """Rows ordered by key, then time (missing values last), then tie-breaker."""
-    return df.orderBy(F.col(key).asc_nulls_last(), F.col(time).asc_nulls_last(), F.col(tie).asc())
-
-
-__all__ = ["add_contact_gaps", "add_due_sequence", "sort_timeline"]
+__all__ = ["add_contact_gaps", "add_due_sequence"]

@@ -29,35 +29,31 @@ def pl_indicator(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _streaks(spark: SparkSession, folder: str) -> DataFrame:
-    return _enriched(spark, folder)
-
-
 def streak_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers the runs of pay-later and other dues within each loan."""
-    return _streaks(spark, folder).select("due_id", "lan", "is_pl", "streak_id")
+    return _enriched(spark, folder).select("due_id", "lan", "is_pl", "streak_id")
 
 
 def current_pl_streak(spark: SparkSession, folder: str) -> DataFrame:
     """Position of each due within its current pay-later streak (0 off-streak)."""
-    return _streaks(spark, folder).select("due_id", "lan", "current_pl_streak")
+    return _enriched(spark, folder).select("due_id", "lan", "current_pl_streak")
 
 
 def pl_streak_end(spark: SparkSession, folder: str) -> DataFrame:
     """1 on the due that closes a pay-later streak."""
-    return _streaks(spark, folder).select("due_id", "lan", "is_pl_streak_end")
+    return _enriched(spark, folder).select("due_id", "lan", "is_pl_streak_end")
 
 
 def streak_features(spark: SparkSession, folder: str) -> DataFrame:
     """Streak position and streak-end flag on every due."""
-    return _streaks(spark, folder).select(
+    return _enriched(spark, folder).select(
         "due_id", "lan", "due_date", "due_level_tenor_type", "current_pl_streak", "is_pl_streak_end"
     )
 
 
 def enriched_dues(spark: SparkSession, folder: str) -> DataFrame:
     """Dues with the whole-day gap and the streak features the rollups read."""
-    return _streaks(spark, folder).select(
+    return _enriched(spark, folder).select(
         "due_id",
         "lan",
         "due_date",

@@ -103,7 +103,7 @@ def dues_by_window(
     if lookahead:
         rows = split_dues(core.enrich_dues(current, hot_source=hot_source), **layout)
     else:
-        rows = core.enrich_dues(split_dues(current, **layout), keys=("window_key", "lan"))
+        rows = core.enrich_dues(split_dues(current, **layout), keys=("window_key", "lan"), hot_source=hot_source)
     return dues_rollup(rows.where(F.col("lan").isNotNull()), WINDOW_KEYS)
 
 
@@ -116,7 +116,7 @@ def contacts_by_window(
     if lookahead:
         rows = split_contacts(core.ensure_gaps(contacts, hot_source=hot_source), **layout)
     else:
-        rows = core.add_gaps(split_contacts(contacts, **layout), keys=("window_key", "lan"))
+        rows = core.add_gaps(split_contacts(contacts, **layout), keys=("window_key", "lan"), hot_source=hot_source)
     return contact_rollup(rows.where(F.col("lan").isNotNull()), WINDOW_KEYS)
 
 
@@ -134,12 +134,13 @@ def contact_features_by_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def dues_features_by_window_no_lookahead(spark: SparkSession, folder: str) -> DataFrame:
     """Dues rollup per window with gaps and streaks from the window's dues alone."""
-    return dues_by_window(core.current_dues(spark, folder), lookahead=False)
+    return dues_by_window(core.current_dues(spark, folder), lookahead=False, hot_source=core.due_times(spark, folder))
 
 
 def contact_features_by_window_no_lookahead(spark: SparkSession, folder: str) -> DataFrame:
     """Contact rollup per window with gaps from the window's contacts alone."""
-    return contacts_by_window(core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS), lookahead=False)
+    contacts = core.current_contacts(spark, folder, core.CONTACT_ROLLUP_COLUMNS)
+    return contacts_by_window(contacts, lookahead=False, hot_source=core.contact_times(spark, folder))
 
 
 def build_window_features(
@@ -194,11 +195,12 @@ def repayment_training_set(spark: SparkSession, folder: str, horizon_days: int =
     snapshots = tables.read_dues(spark, folder)
     snapshots = snapshots.select(known("extracted_at"), *snapshots.columns)
     latest = latest_per_key(snapshots, ["window_key", "due_id"], [F.col("extracted_at").desc_nulls_last()])
-    dues = core.enrich_dues(latest.where(inside("due_date") & F.col("lan").isNotNull()), keys=("window_key", "lan"))
+    latest = latest.where(inside("due_date") & F.col("lan").isNotNull())
+    dues = core.enrich_dues(latest, keys=("window_key", "lan"), hot_source=core.due_times(spark, folder))
     contacts = tables.read_contacts(spark, folder)
     contacts = contacts.select(known("loaded_at"), *dict.fromkeys(["contact_id", *core.CONTACT_ROLLUP_COLUMNS]))
     contacts = core.distinct_contacts(contacts.where(inside("created_at") & F.col("lan").isNotNull()))
-    contacts = core.add_gaps(contacts, keys=("window_key", "lan"))
+    contacts = core.add_gaps(contacts, keys=("window_key", "lan"), hot_source=core.contact_times(spark, folder))
     features = join_sides(dues_rollup(dues, WINDOW_KEYS), contact_rollup(contacts, WINDOW_KEYS), WINDOW_KEYS)
     outcomes = tables.read_outcomes(spark, folder).select(
         "lan", F.least("default_date", "write_off_date").cast("date").alias("_outcome")

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from repayflow.operators import segments
 from repayflow.plans import current, links, loan_features, sequences, training, upload_jobs
-from repayflow.session import SEGMENT_ROWS_CONF
+from repayflow.session import SEGMENT_ROWS_CONF, materialize
 
 
 def plan(df) -> str:
@@ -68,3 +69,16 @@ def test_slices_of_hot_loans_add_at_most_two_scans_of_a_table(spark, sf0001, job
         spark.conf.set(SEGMENT_ROWS_CONF, sliced_at)
     for table, count in whole.items():
         assert count and sliced[table] <= count + 2
+
+
+@pytest.mark.parametrize("job", [training.repayment_training_set, training.dues_features_by_window_no_lookahead, training.contact_features_by_window_no_lookahead], ids=lambda j: j.__name__)
+def test_planning_neither_removes_repeated_rows_nor_splits_windows(spark, sf0001, job, monkeypatch):
+    written = []
+    monkeypatch.setattr(segments, "materialize", lambda df: written.append(plan(df)) or materialize(df))
+    sliced_at = spark.conf.get(SEGMENT_ROWS_CONF)
+    spark.conf.set(SEGMENT_ROWS_CONF, "1000000")
+    try:
+        job(spark, sf0001)
+    finally:
+        spark.conf.set(SEGMENT_ROWS_CONF, sliced_at)
+    assert written and not any("window_" in text or "_id#" in text for text in written)
