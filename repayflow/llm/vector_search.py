@@ -24,6 +24,8 @@ SHARD_ROWS, BLOCK_QUERIES = 8_192, 1_024
 LEAF = 128
 #: Distances are compared with this slack, so that rounding never skips a branch.
 SLACK = 1e-7
+#: Cosines that agree in so many decimals are ties.
+DECIMALS = 12
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -53,10 +55,14 @@ def plant(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Search:
-    """Descends one tree with a block of queries; keeps the ``keep`` nearest vectors of each."""
+    """Descends one tree with a block of queries; keeps the ``keep`` nearest vectors of each.
 
-    def __init__(self, vectors: np.ndarray, radius: np.ndarray, queries: np.ndarray, keep: int, factor: float = 1.0):
+    Of vectors that tie, those with the smallest ``ids`` are kept.
+    """
+
+    def __init__(self, vectors: np.ndarray, radius: np.ndarray, queries: np.ndarray, keep: int, factor: float = 1.0, ids: np.ndarray | None = None):
         self.vectors, self.radius, self.queries, self.factor = vectors, radius, queries, factor
+        self.ids = np.arange(len(vectors)) if ids is None else ids
         self.cosine = np.full((len(queries), keep), -np.inf)
         self.place = np.full((len(queries), keep), -1)
         self.visited = 0
@@ -67,7 +73,12 @@ class Search:
         self.visited += cosine.size
         every = np.concatenate([self.cosine[asking], cosine], axis=1)
         place = np.concatenate([self.place[asking], np.broadcast_to(np.arange(low, high), cosine.shape)], axis=1)
-        best = np.argpartition(-every, self.cosine.shape[1] - 1, axis=1)[:, : self.cosine.shape[1]]
+        keep = self.cosine.shape[1]
+        best = np.argpartition(-every, keep - 1, axis=1)[:, :keep]
+        last = np.take_along_axis(every, best, 1).min(axis=1, keepdims=True)
+        tied = np.flatnonzero(np.isfinite(last[:, 0]) & ((every >= last - 10.0**-DECIMALS).sum(axis=1) > keep))
+        if len(tied):
+            best[tied] = np.lexsort((self.ids[place[tied]], -every[tied].round(DECIMALS)), axis=1)[:, :keep]
         self.cosine[asking] = np.take_along_axis(every, best, 1)
         self.place[asking] = np.take_along_axis(place, best, 1)
         return cosine
@@ -120,7 +131,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     """The nearest rows of ``vectors`` for each row of ``queries``, other than itself.
 
     Columns: ``query_id``, ``rank`` from 1, ``id_col`` and ``score`` (cosine in double
-    precision).  Ties go to the smaller id.  Rows with a null id, and vectors that
+    precision).  Ties, up to ``DECIMALS`` decimals, go to the smaller id.  Rows with a null id, and vectors that
     are null, empty, zero or hold null or non-finite numbers take no part.  Vectors
     are compared with those of their own length only.  Repeated rows count once.
     """
@@ -149,8 +160,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
                 width, query_ids, queries, ids, tree, radius = (c[row].as_py() for c in batch.columns)
                 query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64).reshape(-1, neighbours + 1)
                 queries, tree = (np.frombuffer(x, np.float64).reshape(-1, width) for x in (queries, tree))
-                # The query's own vector takes one place, and two more settle ties that rounding hides.
-                found = Search(_unit(tree), np.frombuffer(radius, np.float64), _unit(queries), min(neighbours + 3, len(tree)), factor)
+                # The query's own vector takes one place.
+                found = Search(_unit(tree), np.frombuffer(radius, np.float64), _unit(queries), min(neighbours + 1, len(tree)), factor, ids[:, 0])
                 asking = np.repeat(np.arange(len(queries)), found.place.shape[1])
                 place = found.place.ravel()
                 asking, place = asking[place >= 0], place[place >= 0]
@@ -159,7 +170,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
                 asking, score, vec = np.repeat(asking, neighbours + 1), np.repeat(score, neighbours + 1), ids[place].ravel()
                 other = query_ids[asking] != vec
                 asking, score, vec = asking[other], score[other], vec[other]
-                order = np.lexsort((vec, -score, asking))
+                order = np.lexsort((vec, -score.round(DECIMALS), asking))
                 asking, score, vec = asking[order], score[order], vec[order]
                 fresh = np.concatenate([[True], (np.diff(vec) != 0) | (np.diff(asking) != 0)]) if len(vec) else np.zeros(0, bool)
                 asking, score, vec = asking[fresh], score[fresh], vec[fresh]
@@ -170,7 +181,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     pairs = grouped.join(places, "width").join(index, ["width", "shard"]).select("width", "query_ids", "queries", "ids", "vectors", "radius")
     found = pairs.mapInArrow(search, "query_id bigint, vec bigint, score double")
     found = found.groupBy("query_id", "vec").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DECIMALS)), "vec"))
     return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", F.col("vec").alias(id_col), "score")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from repayflow.llm.vector_search import Search, _unit, embedding_neighbours, nearest, plant
 
@@ -29,6 +30,20 @@ def test_exact_search_over_several_shards(spark):
     assert nearest(vectors.limit(0), vectors).count() == 0
 
 
+@pytest.mark.parametrize("shard_rows", [10, 1000])
+def test_ties_go_to_the_smallest_ids(spark, shard_rows):
+    """The vectors are different orders of the same numbers, so all are as near to the query."""
+    rng = np.random.default_rng(6)
+    numbers = rng.normal(size=12)
+    rows = [(i, rng.permutation(numbers).tolist()) for i in range(400, 0, -1)] + [(i, (-numbers).tolist()) for i in range(1000, 1300)]
+    vectors = spark.createDataFrame([*rows, (0, [1.0] * 12), (2000, [2.0] * 12), (2001, [3.0] * 12)], "vec_id long, embedding array<double>")
+    got = nearest(vectors, vectors.where("vec_id = 0"), neighbours=7, shard_rows=shard_rows).orderBy("rank").collect()
+    cosine = numbers.sum() / np.sqrt(12 * (numbers**2).sum())
+    tied = range(1, 6) if cosine > 0 else range(1000, 1005)
+    assert [r.vec_id for r in got] == [2000, 2001, *tied]
+    assert np.allclose([r.score for r in got], [1, 1, *[abs(cosine)] * 5], atol=1e-14)
+
+
 def test_a_larger_factor_visits_less_and_still_finds_most():
     rng = np.random.default_rng(1)
     vectors = _unit(rng.normal(size=(4000, 6)))
