@@ -10,6 +10,7 @@ CC-BY-NC-4.0 are known by their notices only, the others also by their full text
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -51,27 +52,41 @@ def _hash(word: str) -> np.uint64:
 _FROM = np.array([_hash(w) for w in SPELLINGS])
 _TO = np.array([_hash(w) for w in SPELLINGS.values()])[np.argsort(_FROM)]
 _FROM = np.sort(_FROM)
-_COPYRIGHT, _SIGN, _C, _THE = _hash("copyright"), _hash("©"), _hash("c"), _hash("the")
+_COPYRIGHT, _SIGN, _C = _hash("copyright"), _hash("©"), _hash("c")
 _ALL, _RIGHTS, _RESERVED = _hash("all"), _hash("rights"), _hash("reserved")
-#: Words that follow "copyright" inside licence sentences, where a year or a holder would make it a copyright line.
-_WORDING = np.array([_hash(w) for w in (
-    "also and are as claim claimed claims disclaimer for from grant holder holders if in including interest interests is law laws license licenses "
-    "like material notice notices of on or owner owners ownership permission permissions protection related resulting right rights "
-    "statement statements status that to treaty under which"
-).split()])
+#: The word where licence texts show a copyright line: before a sign, a year or a gap to fill in.
+_TEMPLATE = re.compile(r"copyright(?=\s*(?:\(c\)|©|[<\[]|\d))", re.IGNORECASE)
 
 
-def _digests(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest of each whole text, and digest and text of each line that has words."""
+def _spelt(words: Words) -> np.ndarray:
+    """Hashes of the words, equivalent spellings as one."""
     at = np.minimum(np.searchsorted(_FROM, words.hashes), len(_FROM) - 1)
-    hashes = np.where(_FROM[at] == words.hashes, _TO[at], words.hashes)
+    return np.where(_FROM[at] == words.hashes, _TO[at], words.hashes)
+
+
+def _following(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One number for the two words after each place."""
+    after = np.append(hashes, np.zeros(2, np.uint64))
+    return after[at + 1] * np.uint64(3) + after[at + 2]
+
+
+def _sentences(texts: list[str]) -> np.ndarray:
+    """What follows "copyright" inside the sentences of licences.
+
+    A line break can put that word first in a line, which makes it no copyright line.
+    """
+    hashes = _spelt(split_words(pa.array([_TEMPLATE.sub("", t) for t in texts], pa.string())))
+    return np.unique(_following(hashes, np.flatnonzero(hashes == _COPYRIGHT)))
+
+
+def _digests(words: Words, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digest of each whole text, and digest and text of each line that has words."""
+    hashes = _spelt(words)
     breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == 10))
     first = np.unique(np.concatenate([words.first[:-1], breaks]))
     first = first[first < len(hashes)]
     second = np.append(hashes, np.zeros(2, np.uint64))[first + 1]
-    after = np.append(words.starts, [0, 0])[first + 1]
-    small = (words.data[after] >= 97) & (words.data[after] <= 122)
-    wording = np.isin(second, _WORDING) | ((second == _THE) & small)
+    wording = np.isin(_following(hashes, first), sentences)
     third = np.append(hashes, np.zeros(3, np.uint64))[first + 2]
     reserved = (hashes[first] == _ALL) & (second == _RIGHTS) & (third == _RESERVED) & (np.diff(np.append(first, len(hashes))) == 3)
     notice = reserved | ((hashes[first] == _COPYRIGHT) & ~wording) | (hashes[first] == _SIGN) | ((hashes[first] == _C) & (second == _COPYRIGHT))
@@ -112,17 +127,19 @@ def find_licences(docs: DataFrame, known: list[tuple[str, str]] | None = None, i
     their rows.  ``known`` is a list of (name, text) of bounded size.
     """
     known = sorted(known_texts() if known is None else known)
-    whole, _, _ = _digests(split_words(pa.array([text for _, text in known], pa.string())))
+    texts = [text for _, text in known]
+    sentences = _sentences(texts)
+    whole, _, _ = _digests(split_words(pa.array(texts, pa.string())), sentences)
     names = {int(d): name for d, (name, _) in reversed(list(zip(whole, known)))}
-    shared = docs.sparkSession.sparkContext.broadcast((names, np.array(sorted(names), np.uint64)))
+    shared = docs.sparkSession.sparkContext.broadcast((names, np.array(sorted(names), np.uint64), sentences))
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, digests = shared.value
+        names, digests, sentences = shared.value
         for whole_batch in batches:
             for batch in slices(whole_batch, 1):
                 words = split_words(batch.column(1))
-                texts, lines, owner = _digests(words)
+                texts, lines, owner = _digests(words, sentences)
                 licence = [names.get(int(d)) if n else None for d, n in zip(texts, words.counts)]
                 notices: list[set[str]] = [set() for _ in licence]
                 for i in np.flatnonzero(np.isin(lines, digests)):

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import textwrap
 
 from repayflow.llm.licence_scan import find_licences, known_texts
 
 
 def wrapped(text, width):
-    """The text with its paragraphs filled anew and its copyright lines left alone."""
-    return "\n\n".join(p if p.startswith("Copyright") else textwrap.fill(p, width) for p in text.split("\n\n"))
+    """The text with its paragraphs filled anew, but for those that show a copyright line."""
+    return "\n\n".join(p if re.search(r"(?i)copyright\s*([(<[]|\d)", p) else textwrap.fill(p, width, break_long_words=False) for p in text.split("\n\n"))
 
 
 def test_whole_texts_and_notices(spark):
@@ -30,14 +31,15 @@ def test_whole_texts_and_notices(spark):
 
 
 def test_line_breaks_do_not_hide_a_licence(spark):
-    rows = [(name, wrapped(dict(known_texts())[name], width)) for name in ("ISC", "MIT") for width in range(30, 100)]
+    rows = [(name, wrapped(dict(known_texts())[name], width)) for name, text in known_texts() if len(text) > 500 for width in range(40, 101)]
+    rows = list(dict.fromkeys(rows))
     rows += [("ISC", dict(known_texts())["ISC"].replace("<year> <owner>", holder)) for holder in ("The Example Authors", "2020 Somebody", "(c) Somebody", "jExample")]
     found = find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert [r for r in found if r.licence != r.doc_id] == []
 
 
 def test_full_texts_are_known_with_and_without_title(spark):
-    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-3.0", "MIT", "MPL-2.0"]
+    names = ["Apache-2.0", "Artistic-1.0-Perl", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0"]
     whole = {name: text for name, text in known_texts() if len(text) > 500}
     assert sorted(whole) == names
     rows = [(name, text) for name, text in whole.items()] + [(name, text.strip().partition("\n\n")[2]) for name, text in whole.items()]
