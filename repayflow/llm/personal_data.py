@@ -2,10 +2,11 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 They are the seeds of a bootstrapping step: the words just before a seed form a
-lexical pattern, and other identifier-like tokens are candidates.  Spark scores
+lexical pattern, and other identifier-like mentions are candidates.  Spark scores
 the graph of patterns and instances in turns, a pattern by the instances it
 introduces and an instance by its patterns.  Candidates behind patterns of high
-confidence become findings too.  Findings by pattern are always kept.
+confidence become findings too, and as known instances they teach further patterns
+in the next turn.  Findings by pattern are always kept.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from repayflow.llm.storage import stored
 from repayflow.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Distinct seeds that a context must introduce, and the confidence it needs.
-MIN_SEEDS, MIN_CONFIDENCE, ROUNDS = 5, 0.8, 3
+#: Distinct known values that a context must introduce, the confidence it needs, and the most turns of learning.
+MIN_SEEDS, MIN_CONFIDENCE, ROUNDS = 5, 0.8, 10
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,8 +33,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-#: Tokens that look like identifiers: five digits or more, whatever stands between.
-_TOKEN = re.compile(r"[^\s,;<>\"'|]++")
+#: Mentions that may be identifiers: groups of digits with single spaces between, and tokens.
+_TOKEN = re.compile(r"[0-9(][0-9()./-]*+(?: [0-9(][0-9()./-]*+)++|[^\s,;<>\"'|]++")
+#: They are if they hold so many digits, or are addresses with the sign or the word "at".
+_DIGITS = range(5, 31)
+_ADDRESS = re.compile(r"[^\W_](?:@|[\[({]at[\])}])[^\W_]", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -84,13 +88,13 @@ def mentions(text: str) -> tuple[list[dict], list[dict]]:
     """Spans by pattern, and all identifier-like mentions with context and digest of the value."""
     base = base_spans(text)
     found = [(a, b, KINDS[k]) for a, k, b in base]
-    if _DIGIT.search(text):
+    if _DIGIT.search(text) or _ADDRESS.search(text):
         taken = iter(sorted((a, b) for a, _, b in base))
         a, b = next(taken, (len(text), len(text)))
         for m in _TOKEN.finditer(text):
             while b <= m.start() and b < len(text):
                 a, b = next(taken, (len(text), len(text)))
-            if m.end() - m.start() >= 5 and m.end() <= a and sum(map(str.isdigit, m[0])) >= 5:
+            if m.end() - m.start() >= 5 and m.end() <= a and (sum(map(str.isdigit, m[0])) in _DIGITS or _ADDRESS.search(m[0])):
                 found.append((m.start(), m.end(), None))
     told = [
         {"pattern": c, "value": hashlib.blake2b(text[a:b].encode(), digest_size=8).digest(), "kind": kind, "start": a, "end": b}
@@ -118,25 +122,28 @@ def trusted_patterns(mentioned: DataFrame, min_seeds: int = MIN_SEEDS, min_confi
     """Contexts that introduce one kind of personal data: ``pattern``, ``kind``, ``confidence``.
 
     ``mentioned`` has ``pattern``, ``value`` and ``kind`` (null: a candidate).  A seed
-    scores 1 for its kind.  In each round a pattern scores the mean of its distinct
-    instances, and a candidate the best of its patterns that pass both bounds.
+    scores 1 for its kind, and a candidate as much as the best trusted pattern before it.
+    A pattern's confidence is the mean score of its distinct instances; it is trusted if
+    it passes both bounds.  Learning ends when a turn changes no score.
     """
     edges = stored(mentioned.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "context-graph")
-    seeds = edges.where("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
-    all_values = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
-    strong = stored(seeds.where(F.col("seeds") >= min_seeds).join(all_values, "pattern"), "strong-contexts")
-    unknown = edges.where("kind is null").select("pattern", "value")
-    scores = strong.select("pattern", "kind", (F.col("seeds") / F.col("instances")).alias("confidence"))
-    for _ in range(rounds - 1):
-        sure = scores.where(F.col("confidence") >= min_confidence)
-        values = unknown.join(sure, "pattern").groupBy("value", "kind").agg(F.max("confidence").alias("score"))
-        gained = unknown.join(values, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("gained"))
-        scores = strong.join(gained, ["pattern", "kind"], "left").select(
-            "pattern", "kind", ((F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("instances")).alias("confidence")
-        )
-        scores = stored(scores, "context-scores")
-    best = F.max(F.struct("confidence", "kind")).alias("best")
-    return scores.where(F.col("confidence") >= min_confidence).groupBy("pattern").agg(best).select("pattern", "best.kind", "best.confidence")
+    instances = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
+    seeds = edges.where("kind is not null").groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("score"))
+    unknown = edges.select("pattern", "value").join(seeds, "value", "left_anti")
+    known, trusted, before = seeds, None, None
+    for _ in range(rounds):
+        scored = edges.select("pattern", "value").join(known, "value").groupBy("pattern", "kind").agg(F.count("*").alias("known"), F.sum("score").alias("score"))
+        scored = scored.where(F.col("known") >= min_seeds).join(instances, "pattern").withColumn("confidence", F.col("score") / F.col("instances"))
+        best = F.max(F.struct("confidence", "kind")).alias("best")
+        trusted = scored.where(F.col("confidence") >= min_confidence).groupBy("pattern").agg(best).select("pattern", "best.kind", "best.confidence")
+        trusted = stored(trusted, "trusted-contexts")
+        now = trusted.agg(F.count("*"), F.round(F.sum("confidence"), 2)).first()
+        if now == before or not now[0]:
+            break
+        before = now
+        learned = unknown.join(trusted, "pattern").groupBy("value").agg(best).select("value", "best.kind", F.col("best.confidence").alias("score"))
+        known = seeds.union(learned)
+    return trusted
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_seeds: int = MIN_SEEDS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:

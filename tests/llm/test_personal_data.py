@@ -51,3 +51,18 @@ def test_contexts_reveal_numbers_that_no_pattern_finds(spark):
     rows += [(100, "now call me: 030/5550999 soon"), (101, "order number 5550999888 soon"), (102, "nothing here")]
     got = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[100] == "phone:13:24" and got[101] == "" and got[102] == "" and got[3].startswith("phone:")
+
+
+def test_learned_values_teach_further_contexts(spark):
+    """Made-up numbers and addresses; "own fax:" never stands before anything that a pattern finds."""
+    rows = [(i, f"word{i} please call me: +49 30 55500{i:03d} soon") for i in range(60)]
+    rows += [(100 + i, f"now call me: 030 555 1{i:03d} soon") for i in range(8)] + [(200 + i, f"my own fax: 030 555 1{i:03d}, thanks") for i in range(8)]
+    rows += [(300, "my own fax: 555 123 4567 is new"), (301, "order number 555 123 4567 soon"), (302, "my own fax: none")]
+    rows += [(400 + i, f"please write to: user{i}@example.org today") for i in range(30)] + [(500, "then write to: name[at]example.org today")]
+    got = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[100] == "phone:13:25" and got[300] == "phone:12:24" and got[500] == "email:15:34"
+    assert got[301] == "" and got[302] == ""
+
+
+def test_no_documents(spark):
+    assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
