@@ -9,7 +9,7 @@ logistic regression from Spark ML (standardised internally) gives probabilities.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -25,29 +25,37 @@ from repayflow.session import materialize
 HELD_OUT_TENTHS = 3
 
 
-def score_risk(table: DataFrame, seed: int = 7) -> DataFrame:
-    """Trains on the labelled table and gives every row a probability of default."""
-    features = [*DUES_FEATURE_COLUMNS, *CONTACT_FEATURE_COLUMNS]
+FEATURES = [*DUES_FEATURE_COLUMNS, *CONTACT_FEATURE_COLUMNS]
+#: The feature whose presence tells that a loan has a side, by that side's flag.
+SIDE_FLAGS = {"has_dues": "total_num_dues", "has_contacts": "total_contacts"}
+
+
+def fit_risk(table: DataFrame, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
+    """The model trained on the labelled table, and its input rows, held-out ones included."""
     held_out = F.pmod(F.xxhash64("lan", F.lit(seed)), F.lit(10)) < HELD_OUT_TENTHS
     rows = table.select(
         *WINDOW_COLUMNS,
         "lan",
         F.when(held_out, "test").otherwise("train").alias("split"),
         F.col("defaulted").cast("double").alias("label"),
-        F.col("total_num_dues").isNotNull().cast("double").alias("has_dues"),
-        F.col("total_contacts").isNotNull().cast("double").alias("has_contacts"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features],
+        *[F.col(c).isNotNull().cast("double").alias(flag) for flag, c in SIDE_FLAGS.items()],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES],
     )
     # The fit makes several passes, each over the stored rows.
     rows = materialize(rows)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=["has_dues", "has_contacts", *features], outputCol="features"),
+            VectorAssembler(inputCols=[*SIDE_FLAGS, *FEATURES], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    scored = pipeline.fit(rows.where(F.col("split") == "train")).transform(rows)
-    return scored.select(*WINDOW_COLUMNS, "lan", "split", "label", vector_to_array("probability")[1].alias("risk_score"))
+    return pipeline.fit(rows.where(F.col("split") == "train")), rows
+
+
+def score_risk(table: DataFrame, seed: int = 7) -> DataFrame:
+    """Trains on the labelled table and gives every row a probability of default."""
+    model, rows = fit_risk(table, seed)
+    return model.transform(rows).select(*WINDOW_COLUMNS, "lan", "split", "label", vector_to_array("probability")[1].alias("risk_score"))
 
 
 def repayment_risk_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from repayflow.schemas import LAN, WINDOW_COLUMNS
 from repayflow.session import materialize
 
 
-def _running_counts(values: DataFrame, counts: list[str]) -> DataFrame:
+def running_counts(values: DataFrame, counts: list[str]) -> DataFrame:
     """Adds per count its sum up to each value of the feature (``upto_``) and over
     all values (``all_``).
 
@@ -65,7 +65,7 @@ def screen_features(rows: DataFrame, features: list[str], first_window: str) ->
         *[count(i, 1).alias(f"bad{i}") for i in range(len(windows))],
         *[count(i, 0).alias(f"good{i}") for i in range(len(windows))],
     )
-    ranked = _running_counts(values, [f"{kind}{i}" for kind in ("bad", "good") for i in range(len(windows))])
+    ranked = running_counts(values, [f"{kind}{i}" for kind in ("bad", "good") for i in range(len(windows))])
 
     def share(i: int):
         def of(part: str):
