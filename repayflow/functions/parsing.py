@@ -39,7 +39,8 @@ _TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
 _MONTH_MAP = "map(" + ", ".join(f"'{m}', {i + 1}" for i, m in enumerate(MONTH_ABBREVIATIONS)) + ")"
 
 _MISSING = "({c} IS NULL OR {t} IN (" + _TOKENS + "))"
-_DOUBLE = f"CASE WHEN {{t}} RLIKE '{DECIMAL_TEXT}' THEN try_cast({{t}} AS DOUBLE) END"
+# A number too large for a double, such as 1e999, would be read as infinite.
+_DOUBLE = f"CASE WHEN {{t}} RLIKE '{DECIMAL_TEXT}' AND abs(try_cast({{t}} AS DOUBLE)) < double('Infinity') THEN try_cast({{t}} AS DOUBLE) END"
 
 
 _DIGITS = r"regexp_extract_all({t}, r'(\d+)', 1)"

@@ -46,7 +46,7 @@ def test_layouts_ignore_the_session_zone(spark, zone):
 
 def test_numbers_and_flags(spark):
     rows = ["1", "1.0", " 12 ", "#VALUE!", "NaN", "0.0", "2", "12.5", None, "3100900000002589",
-            "12.9999999", "0.0000001", "12d", "1.5f", "inf", "\t7\n", "1e3", ".5", "-3."]
+            "12.9999999", "0.0000001", "12d", "1.5f", "inf", "\t7\n", "1e3", ".5", "-3.", "1e999", "-1e999"]
     df = spark.createDataFrame([(v,) for v in rows], "s string")
     out = df.select(
         "s", parse_whole("s").alias("w"), parse_flag("s").alias("f"), parse_decimal("s").alias("d")
@@ -61,6 +61,6 @@ def test_numbers_and_flags(spark):
     assert got["12.5"] == (None, None, 12.5)
     assert got["3100900000002589"][0] == 3100900000002589
     assert got["12.9999999"] == (None, None, 12.9999999) and got["0.0000001"][:2] == (None, None)
-    assert got["12d"] == got["1.5f"] == got["inf"] == (None, None, None)
+    assert got["12d"] == got["1.5f"] == got["inf"] == got["1e999"] == got["-1e999"] == (None, None, None)
     assert got["\t7\n"] == (7, None, 7.0) and got["-3."] == (-3, None, -3.0)
     assert got["1e3"][2] == 1000.0 and got[".5"] == (None, None, 0.5)
