@@ -5,12 +5,12 @@ fewer words is one window).  Every document word that lies in an occurrence of a
 window is a hit.  Windows are held as a sorted set of hashes that is broadcast;
 each document text is scanned once, and a hash hit is then verified word by
 word.  A benchmark larger than the broadcast bound is scanned in several blocks,
-one after the other, over the same partitions, without a shuffle.
+one after the other, without a shuffle; each is released before the next is built.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repayflow.llm.storage import stored
 from repayflow.llm.words import Words, slices, split_words, window
 
 WINDOW_WORDS = 13
@@ -90,16 +91,17 @@ def _runs(words: Words, hit: np.ndarray, text: int) -> np.ndarray:
     return np.flatnonzero(np.diff(own, prepend=0, append=0))
 
 
-def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> list[Windows]:
-    """The benchmark's windows, in as many blocks as its size needs.
+def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> list[Callable[[], Windows]]:
+    """Functions that build the benchmark's windows, one for each of as many blocks as its size needs.
 
     An item without an id is named by an empty string; one without words has no windows.
+    Items repeated with their text count once.
     """
-    items = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), F.col(text_col).alias("text")).where("text is not null")
+    items = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), F.col(text_col).alias("text")).where("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
     place = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    return [Windows([tuple(r) for r in items.where(place == b).collect()]) for b in range(blocks)]
+    return [lambda b=b: Windows([tuple(r) for r in items.where(place == b).collect()]) for b in range(blocks)]
 
 
 def _cut(words: Words, row: int, runs: np.ndarray) -> str:
@@ -122,8 +124,13 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, text_col: str, block_bytes:
     rows = docs.select(F.struct("*").alias("row"))
     row_type = rows.schema["row"].dataType.simpleString()
     schema = f"row {row_type}, runs array<int>, items array<string>, n_words bigint, n_hit bigint, cut string"
-    for windows in benchmark_blocks(benchmark, block_bytes=block_bytes):
-        shared = spark.sparkContext.broadcast(windows)
+    shared = None
+    for build in benchmark_blocks(benchmark, block_bytes=block_bytes):
+        if shared:
+            # Only one block is held at a time: its hits are stored before it makes way for the next.
+            rows = stored(rows, "scanned-documents")
+            shared.destroy()
+        shared = spark.sparkContext.broadcast(build())
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             windows = shared.value

@@ -222,7 +222,8 @@ def _missed(tested: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
     the groups so far.  Only texts of different groups are paired.
     """
     ends = tested.select("node", "hub", "near").union(tested.select("hub", "node", "near"))
-    failed = ends.where("not near").select("node").distinct()
+    # Stored before the join, so that Spark can split the neighbours of a very central text.
+    failed = stored(ends.where("not near").select("node").distinct(), "failed-texts")
     around = ends.join(failed.withColumnRenamed("node", "hub"), "hub").select("node").union(failed).distinct()
     rows = _rarest(stored(texts.join(around, "node").select("node", "text"), "open-texts")).join(roots, "node", "left")
     rows = stored(rows.withColumn("root", F.coalesce("root", "node")), "rare-shingles")
