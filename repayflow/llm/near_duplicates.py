@@ -16,7 +16,9 @@ sum of larger counts) is 0.8 or more.
 4. A text that fails against a central text may still match others of that
    bucket.  Such texts and their neighbours are joined on their rarest
    shingles: two texts of enough overlap must share one of these.  Those pairs
-   are verified too, unless both texts are already connected.
+   are verified too, unless both texts are already connected or their
+   signatures differ too much.  So texts that only share some sentences, which
+   leaves them no rare shingles, are told apart without being read again.
 5. Connected verified pairs form a group.
 
 Texts with the same words are one node from the start, so copies cost nothing
@@ -45,6 +47,10 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Shingles are counted in so many cells; a shared cell only makes a shingle look more common.
 CELLS = 1 << 21
 
+#: Each register gives one or two bits of a 128-bit sketch.  Sketches of a pair of overlap 0.8
+#: differ in more bits than this with a chance of 3 in 10 million.
+SKETCH_BITS_APART = 36
+
 _LEVEL = 0xA0761D6478BD642F
 _POINT = 0xE7037ED1A0B428DB
 
@@ -111,6 +117,14 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def sketches(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit halves per text; the closer two texts are, the fewer of their bits differ."""
+    turned = np.concatenate([signature[:, 64:], signature[:, :64] >> np.uint64(1)], axis=1)
+    places = np.arange(64, dtype=np.uint64)
+    low, high = (((half[:, :64] & np.uint64(1)) << places).sum(axis=1, dtype=np.uint64) for half in (signature, turned))
+    return low.view(np.int64), high.view(np.int64)
+
+
 def _text_keys(column: pa.Array, words: Words) -> list[bytes | None]:
     """A digest of each text's words (of the text itself if it has none); null for null."""
     keys: list[bytes | None] = []
@@ -130,12 +144,17 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = split_words(batch.column(1))
             hashes, owner = shingles(words, SHINGLE_WORDS)
             present, owner = np.unique(owner, return_inverse=True)
-            keys = band_keys(signatures(hashes, owner, len(present)))
+            signature = signatures(hashes, owner, len(present))
+            keys = band_keys(signature)
+            halves = np.zeros((2, batch.num_rows), np.int64)
+            halves[:, present] = sketches(signature)
             sizes = np.zeros(batch.num_rows + 1, np.int32)
             sizes[present + 1] = BANDS
             bands = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(keys.ravel()))
             text_keys = pa.array(_text_keys(batch.column(1), words), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), text_keys, bands], ["id", "mark", "node", "bands"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), text_keys, bands, *map(pa.array, halves)], ["id", "mark", "node", "bands", "low", "high"]
+            )
 
 
 def overlap(left: np.ndarray, right: np.ndarray) -> float:
@@ -185,7 +204,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest(texts: DataFrame) -> DataFrame:
-    """The rarest shingles of each text: node, shingle, place, size and short.
+    """The rarest shingles of each text: node, low, high, shingle, place, size and short.
 
     A text of ``size`` shingles shares at least 0.8 of them with any near
     duplicate, so the two have a common shingle among the rarest fifth of each.
@@ -207,12 +226,14 @@ def _rarest(texts: DataFrame) -> DataFrame:
                 size, place = sizes[owner], np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
                 kept = (count > 1) & (place <= size - np.ceil(size * MIN_OVERLAP - 1e-6))
                 short = place <= size - np.ceil(size * 2 * MIN_OVERLAP / (1 + MIN_OVERLAP) - 1e-6)
+                of = pa.array(owner[kept])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner[kept])), *(pa.array(c[kept]) for c in (shingle.view(np.int64), place, size, short))],
-                    ["node", "shingle", "place", "size", "short"],
+                    [*(batch.column(c).take(of) for c in (0, 2, 3)), *(pa.array(c[kept]) for c in (shingle.view(np.int64), place, size, short))],
+                    ["node", "low", "high", "shingle", "place", "size", "short"],
                 )
 
-    return texts.select("node", "text").mapInArrow(pick, "node binary, shingle bigint, place bigint, size bigint, short boolean")
+    columns = "node binary, low bigint, high bigint, shingle bigint, place bigint, size bigint, short boolean"
+    return texts.select("node", "text", "low", "high").mapInArrow(pick, columns)
 
 
 def _missed(tested: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
@@ -225,7 +246,7 @@ def _missed(tested: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
     # Stored before the join, so that Spark can split the neighbours of a very central text.
     failed = stored(ends.where("not near").select("node").distinct(), "failed-texts")
     around = ends.join(failed.withColumnRenamed("node", "hub"), "hub").select("node").union(failed).distinct()
-    rows = _rarest(stored(texts.join(around, "node").select("node", "text"), "open-texts")).join(roots, "node", "left")
+    rows = _rarest(stored(texts.join(around, "node"), "open-texts")).join(roots, "node", "left")
     rows = stored(rows.withColumn("root", F.coalesce("root", "node")), "rare-shingles")
     # Texts of different groups are never both in the largest group that has a shingle.
     per_group = rows.groupBy("shingle", "root").agg(F.count("*").alias("texts"), F.max("short").alias("short"))
@@ -237,7 +258,8 @@ def _missed(tested: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
     a, b = rows.where("short").alias("a"), rows.alias("b")
     # No more than what follows the first common shingle can be shared.
     enough = F.expr(f"least(a.size - a.place, b.size - b.place) >= (a.size + b.size) * {MIN_OVERLAP / (1 + MIN_OVERLAP)} - 1e-6")
-    fits = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & F.expr("a.size <= b.size") & enough
+    alike = F.expr(f"bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high) <= {SKETCH_BITS_APART}")
+    fits = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & F.expr("a.size <= b.size") & enough & alike
     pairs = a.where("other").join(b, fits).select("a.node", F.col("b.node").alias("hub"))
     pairs = pairs.union(a.where("not other").join(b.where("other"), fits).select("a.node", F.col("b.node").alias("hub")))
     return pairs.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).subtract(tested.select("node", "hub"))
@@ -283,14 +305,14 @@ def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _members(source: DataFrame) -> DataFrame:
     """The group of every row of ``source``: id, mark, group_id and group_size."""
     id_type = source.schema["id"].dataType.simpleString()
-    signed = stored(source.mapInArrow(_sign, f"id {id_type}, mark bigint, node binary, bands array<bigint>"), "text-signatures")
+    signed = stored(source.mapInArrow(_sign, f"id {id_type}, mark bigint, node binary, bands array<bigint>, low bigint, high bigint"), "text-signatures")
     pairs = stored(_candidates(signed), "candidate-pairs")
     involved = pairs.select("node").union(pairs.select(F.col("hub").alias("node"))).distinct()
     # One row stands for each text; the greatest has an id unless none has.
-    carriers = signed.groupBy("node").agg(F.max(F.struct("id", "mark")).alias("row")).join(involved, "node")
-    carriers = carriers.select("node", F.col("row.id").alias("of"), F.col("row.mark").alias("mark"))
+    carriers = signed.groupBy("node").agg(F.max(F.struct("id", "mark", "low", "high")).alias("row")).join(involved, "node")
+    carriers = carriers.select("node", F.col("row.id").alias("of"), "row.mark", "row.low", "row.high")
     texts = stored(
-        source.join(carriers, (source["mark"] == carriers["mark"]) & source["id"].eqNullSafe(carriers["of"])).select("node", "text"),
+        source.join(carriers, (source["mark"] == carriers["mark"]) & source["id"].eqNullSafe(carriers["of"])).select("node", "text", "low", "high"),
         "candidate-texts",
     )
     if texts.count() > texts.select("node").distinct().count():  # rows repeated with their id

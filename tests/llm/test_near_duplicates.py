@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from repayflow.llm import near_duplicates
 from repayflow.llm.near_duplicates import keep_one_per_group, near_duplicate_groups, signatures
 
 
@@ -60,6 +61,26 @@ def test_pairs_inside_a_template_are_found(spark):
     assert [r for r in got if r.group_id != r.doc_id - r.doc_id % 2 or r.group_size != 2] == []
 
 
+def test_shared_sentences_do_not_multiply_the_pairs(spark, monkeypatch):
+    """Made-up texts of 20 sentences out of 60 shared ones; every tenth text has a near copy."""
+    counts, tested = [], near_duplicates._tested
+
+    def counted(pairs, texts, label):
+        counts.append(pairs.count())
+        return tested(pairs, texts, label)
+
+    monkeypatch.setattr(near_duplicates, "_tested", counted)
+    rng, texts = random.Random(11), 1600
+    sentences = [" ".join(f"w{rng.randrange(3000)}" for _ in range(10)) for _ in range(60)]
+    docs = [" ".join(rng.sample(sentences, 20)) for _ in range(texts)]
+    docs += [text + " with an end of its own" for text in docs[::10]]
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    groups = {r.doc_id: r.group_id for r in got.collect()}
+    assert all(groups[texts + i] == groups[i * 10] for i in range(texts // 10))
+    from_bands, from_rare_shingles = counts
+    assert from_bands < 3 * texts and from_rare_shingles < texts / 10
+
+
 def test_registers_agree_as_often_as_the_weighted_overlap():
     a, b = np.repeat(np.arange(300), 1 + np.arange(300) % 7), np.repeat(np.arange(40, 330), 1 + np.arange(290) % 5)
     scrambled = np.random.default_rng(0).integers(0, 2**63, 330, dtype=np.uint64)
