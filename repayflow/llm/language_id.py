@@ -44,7 +44,7 @@ def _letters() -> np.ndarray:
 
 def _grams(texts: list[str | None], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bucket and text of every n-gram that holds a letter, in pieces."""
-    joined = "\n".join(t or "" for t in texts)
+    joined = "".join(f"{t or ''}\n" for t in texts)  # every text ends with a blank
     ends = np.cumsum([len(t or "") + 1 for t in texts])
     codes = _letters()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.uint64)
     for start in range(0, len(codes), _PIECE):

@@ -7,8 +7,9 @@ a new sequence opens with the length that costs least per token it can expect
 to hold, and in the end every sequence shrinks to the shortest permitted length
 that holds its contents.
 
-Documents are dealt by hash into shards of bounded size, packed independently,
-so only the last sequences of a shard can be emptier than in one large packing.
+Documents are numbered and dealt by a hash of their number into shards of bounded
+size, packed independently, so only the last sequences of a shard can be emptier
+than in one large packing.  Copies of one row are dealt like any other rows.
 """
 
 from __future__ import annotations
@@ -41,7 +42,6 @@ def best_fit(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS, cost: int =
     left, spare = int(sizes.sum()), 0
     sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     filled: list[int] = []
-    opened: list[int] = []
     open_by_room: dict[int, list[int]] = {}
     rooms = 0  # bit r is set while a sequence with r free tokens is open
     for i in order.tolist():
@@ -63,7 +63,6 @@ def best_fit(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS, cost: int =
             room = min((c for c in lengths if c >= size), key=lambda c: (price(c), c))
             target = len(filled)
             filled.append(0)
-            opened.append(room)
         sequence[i], offset[i] = target, filled[target]
         filled[target] += size
         rest = room - size
@@ -83,9 +82,10 @@ def pack(sizes: DataFrame, id_col: str = "doc_id", size_col: str = "n_tokens", l
     """
     longest = max(lengths)
     rows = sizes.select(F.col(id_col).alias("id"), F.greatest(F.coalesce(F.col(size_col), F.lit(0)), F.lit(0)).cast("long").alias("size"))
+    # Stored with their numbers, so that a task that runs again deals its rows as before.
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
     shards = max(1, -(-rows.count() // shard_docs))
-    salt = F.coalesce(F.col("id").cast("string"), F.col("size").cast("string"))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64(salt, "size"), F.lit(shards)))
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).drop("row")
     id_type = rows.schema["id"].dataType.simpleString()
 
     def fill(table: pa.Table) -> pa.Table:
@@ -117,7 +117,7 @@ def pack(sizes: DataFrame, id_col: str = "doc_id", size_col: str = "n_tokens", l
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     """Counts the tokens of each document once and packs them all."""
-    return pack(stored(count_tokens(docs, id_col, text_col), "document-tokens"), id_col, lengths=lengths)
+    return pack(count_tokens(docs, id_col, text_col), id_col, lengths=lengths)
 
 
 def document_sequences(spark: SparkSession, tables: str) -> DataFrame:

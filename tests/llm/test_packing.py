@@ -19,6 +19,39 @@ def test_best_fit_places_every_piece_once():
     assert length.sum() < 1.03 * sizes.sum()
 
 
+def plain_best_fit(sizes, lengths, cost):
+    """Looks at every open sequence for every piece; returns contents and length of each sequence."""
+    rest, opened = sorted(sizes, reverse=True), []
+    while rest:
+        size = rest.pop(0)
+        fitting = [s for s in opened if s["room"] >= size]
+        if not fitting:
+            spare = sum(s["room"] for s in opened)
+
+            def price(length):
+                small = sum(n for n in sizes if n <= length - size)
+                waiting = sum(rest) if length - size >= size else min(sum(rest), small)
+                return (length + cost) / (size + min(length - size, max(0, waiting - spare)))
+
+            fitting = [{"room": min((c for c in lengths if c >= size), key=lambda c: (price(c), c)), "sum": 0}]
+            opened += fitting
+        best = min(reversed(fitting), key=lambda s: s["room"])  # of equal ones the last changed
+        opened = [s for s in opened if s is not best] + [best]
+        best["room"] -= size
+        best["sum"] += size
+    return sorted((s["sum"], min(c for c in lengths if c >= s["sum"])) for s in opened)
+
+
+def test_best_fit_equals_a_plain_search():
+    rng = np.random.default_rng(4)
+    for n in (0, 1, 2, 7, 40, 150):
+        for lengths in ((16,), (8, 16, 40), (5, 64)):
+            sizes = rng.integers(1, max(lengths) + 1, n)
+            sequence, _, length = best_fit(sizes, lengths, 2)
+            contents = np.bincount(sequence, sizes, minlength=len(length)).astype(int)
+            assert sorted(zip(contents.tolist(), length.tolist())) == plain_best_fit(sizes.tolist(), lengths, 2)
+
+
 def test_small_packing_by_hand():
     sequence, offset, length = best_fit(np.array([5, 3, 2]), (4, 10), 0)
     assert sequence.tolist() == [0, 0, 0] and offset.tolist() == [0, 5, 8] and length.tolist() == [10]
@@ -40,3 +73,12 @@ def test_documents_keep_all_their_tokens(spark):
         spans.sort()
         assert spans[0][0] == 0 and spans[-1][1] <= length
         assert all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_copies_of_one_row_are_spread_over_shards(spark):
+    rows = spark.range(4000).selectExpr("7L as doc_id", "100 as n_tokens", "'x' as sequence_id", "1 as row", "2 as shard")
+    got = pack(rows, shard_docs=500)
+    assert got.columns == ["doc_id", "first_token", "n_tokens", "sequence_id", "sequence_length", "offset"]
+    shards = got.selectExpr("sequence_id >> 32 as shard").groupBy("shard").count().collect()
+    assert len(shards) == 8 and max(r["count"] for r in shards) < 700 and sum(r["count"] for r in shards) == 4000
+    assert pack(rows.limit(0)).count() == 0
