@@ -77,16 +77,16 @@ def start_promise_alerts(
         now, before = clocks.agg(F.max("clock"), F.max(F.when(F.col(BATCH) < batch_id, F.col("clock")))).first()
         if now is None:
             return
-        promises = read_store(spark, f"{base}/promises", promises_of(empty).schema)
+        promises = read_store(spark, f"{base}/promises", promises_of(empty).schema, through=batch_id)
         due = promises.where(F.col("alert_at") <= F.lit(now))
         fresh = F.lit(True) if before is None else (F.col("alert_at") > F.lit(before)) | (F.col(BATCH) == batch_id)
         paying = payments_of(batch).select("lan").distinct()
         touched = due.where(fresh).unionByName(due.where(~fresh).join(paying, "lan", "left_semi"))
         touched = materialize(touched.drop(BATCH).dropDuplicates(["contact_id"]))
-        payments = read_store(spark, f"{base}/payments", payments_of(empty).schema, touched_buckets(touched, buckets)).drop(BATCH)
+        payments = read_store(spark, f"{base}/payments", payments_of(empty).schema, touched_buckets(touched, buckets), through=batch_id).drop(BATCH)
         known = with_first_payment(touched, payments)
         missed = F.col("cleared_at").isNull() | (F.col("cleared_at") > F.col("alert_at"))
-        write_batch(known.select(*ALERT, missed.alias(PRESENT)), f"{base}/alerts", batch_id, buckets)
+        write_batch(known.select(*ALERT, missed.alias(PRESENT)), f"{base}/alerts", batch_id, buckets, reread=False)
 
     return run_batches(file_stream(spark, source, schema, files_per_batch), handle, f"{base}/checkpoint", available_now)
 

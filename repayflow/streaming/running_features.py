@@ -119,19 +119,19 @@ def start_running_contact_features(
         filed = filed.withColumns({"month": _month(F.col("created_at")), "day": _day(F.col("created_at"), F.col("contact_id"))})
         write_parts(filed, f"{base}/contacts", batch_id, "month")
         columns = filed.drop("month").schema
-        touched = read_store(spark, f"{base}/contacts", columns, part="month").where(F.col(BATCH) == batch_id).select(*day).distinct()
+        touched = read_store(spark, f"{base}/contacts", columns, part="month", through=batch_id).where(F.col(BATCH) == batch_id).select(*day).distinct()
         months = [r.month for r in touched.select("month").distinct().collect()]
 
-        contacts = read_store(spark, f"{base}/contacts", columns, months, "month").join(touched, day, "left_semi")
+        contacts = read_store(spark, f"{base}/contacts", columns, months, "month", through=batch_id).join(touched, day, "left_semi")
         days = merge(_single(contacts.dropDuplicates([*day, "contact_id"]), day), day)
         write_parts(days, f"{base}/days", batch_id, "month")
 
-        held = read_store(spark, f"{base}/days", days.drop("month").schema, months, "month")
+        held = read_store(spark, f"{base}/days", days.drop("month").schema, months, "month", through=batch_id)
         in_months = merge(latest_versions(held.join(touched, month, "left_semi"), day), month)
         write_batch(in_months, f"{base}/months", batch_id, buckets)
 
-        held = read_store(spark, f"{base}/months", in_months.schema, touched_buckets(touched, buckets))
+        held = read_store(spark, f"{base}/months", in_months.schema, touched_buckets(touched, buckets), through=batch_id)
         loans = merge(latest_versions(held.join(touched, "lan", "left_semi"), month), ["lan"])
-        write_batch(_features(loans), f"{base}/result", batch_id, buckets)
+        write_batch(_features(loans), f"{base}/result", batch_id, buckets, reread=False)
 
     return run_batches(file_stream(spark, source, schema, files_per_batch), handle, f"{base}/checkpoint", available_now)
