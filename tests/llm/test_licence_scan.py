@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 import textwrap
 
-from repayflow.llm.licence_scan import find_licences, known_texts
+from repayflow.llm.licence_scan import SPELLINGS, find_licences, known_texts
 
 
 def wrapped(text, width):
@@ -46,3 +47,24 @@ def test_full_texts_are_known_with_and_without_title(spark):
     rows.append(("BSD-3-Clause", whole["BSD-3-Clause"].replace("<owner>", "Somebody\nAll rights reserved.")))
     found = find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert [r.doc_id for r in found if r.licence != r.doc_id] == []
+
+
+def test_lookup_equals_a_plain_search(spark):
+    """Made-up licences, and texts put together from their pieces and from copyright lines."""
+    known = [("A", "You may use this work."), ("B", "Use it\nas authorized"), ("C", "share alike"), ("D", "Share alike!")]
+
+    def reduced(text):
+        lines = [[SPELLINGS.get(w, w) for w in re.findall("[0-9a-z\x80-\U0010ffff]+", line.lower())] for line in text.split("\n")]
+        notice = lambda w: w[0] in ("copyright", "©") or w[:2] == ["c", "copyright"] or w == ["all", "rights", "reserved"]
+        return [w for w in lines if w and not notice(w)]
+
+    names = {tuple(sum(reduced(text), [])): name for name, text in reversed(known)}
+    rng = random.Random(3)
+    bits = ["you may use", "this work", "You may use this work", "use it", "as authorised", "SHARE alike", "Copyright 2020 X", "(c) Copyright Y", "© Z", "All rights reserved.", "c", "--", "", "all rights reserved here"]
+    texts = ["".join(rng.choice(bits) + rng.choice(["\n", "\n", " "]) for _ in range(rng.randrange(5))) for _ in range(4000)]
+    got = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), known).collect()
+    assert len(got) == len(texts) and len({r.licence for r in got}) == 4
+    for r in got:
+        lines = reduced(texts[r.doc_id])
+        assert r.licence == names.get(tuple(sum(lines, [])))
+        assert r.notices == sorted({names[tuple(w)] for w in lines if tuple(w) in names})
