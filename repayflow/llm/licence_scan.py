@@ -86,11 +86,12 @@ def _digests(words: Words, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first = np.unique(np.concatenate([words.first[:-1], breaks]))
     first = first[first < len(hashes)]
     second = np.append(hashes, np.zeros(2, np.uint64))[first + 1]
+    size = np.diff(np.append(first, len(hashes)))
     wording = np.isin(_following(hashes, first), sentences)
     third = np.append(hashes, np.zeros(3, np.uint64))[first + 2]
-    reserved = (hashes[first] == _ALL) & (second == _RIGHTS) & (third == _RESERVED) & (np.diff(np.append(first, len(hashes))) == 3)
-    notice = reserved | ((hashes[first] == _COPYRIGHT) & ~wording) | (hashes[first] == _SIGN) | ((hashes[first] == _C) & (second == _COPYRIGHT))
-    kept = ~np.repeat(notice, np.diff(np.append(first, len(hashes))))
+    reserved = (hashes[first] == _ALL) & (second == _RIGHTS) & (third == _RESERVED) & (size == 3)
+    notice = reserved | ((hashes[first] == _COPYRIGHT) & ~wording) | (hashes[first] == _SIGN) | ((hashes[first] == _C) & (second == _COPYRIGHT) & (size > 1))
+    kept = ~np.repeat(notice, size)
     place = np.concatenate([[0], np.cumsum(kept)])
     plain = Words(words.data, words.offsets, place[words.first], words.starts[kept], words.ends[kept], hashes[kept])
     line = place[first[~notice]]
