@@ -14,7 +14,7 @@ belong to no sequence and get null derived values.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from repayflow.functions.expressions import days_between, indicator
 from repayflow.operators.segments import (
     SEG,
-    add_segments,
+    add_split_segments,
     attach_carry,
     before,
     hot_rows,
@@ -51,6 +51,7 @@ def add_due_sequence(
     rows_per_segment: int,
     gap_col: str = DUE_GAP,
     hot_source: DataFrame | None = None,
+    split: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Adds ``time_since_last_due``, ``is_pl``, ``streak_id``,
     ``current_pl_streak`` and ``is_pl_streak_end``.
@@ -59,12 +60,14 @@ def add_due_sequence(
     maximal run of consecutive PL dues; ``current_pl_streak`` is the 1-based
     position in it (0 on other dues), ``is_pl_streak_end`` is 1 on a PL due
     that is its key's last or is followed by a non-PL due, and ``streak_id``
-    numbers the runs of either value 1, 2, 3... per key.
+    numbers the runs of either value 1, 2, 3... per key.  ``split`` may copy the
+    rows into groups first, adding keys that ``df`` lacks.
     """
     keys = list(keys)
     order = [F.col(time).asc_nulls_last(), F.col(tie).asc()]
     base = df.withColumn("is_pl", indicator(F.col(tenor) == F.lit(pl_value)))
-    seg, sliced = add_segments(base, keys, time, [tie], rows_per_segment, hot_source=hot_source)
+    seg, sliced = add_split_segments(base, keys, time, [tie], rows_per_segment, split, hot_source)
+    columns = [c for c in seg.columns if c not in ("is_pl", SEG)]
     w = slice_window(keys, order)
     loc = (
         seg.withColumn("_rn", F.row_number().over(w))
@@ -91,7 +94,7 @@ def add_due_sequence(
     last_nonpl = F.coalesce(F.col("_nonpl_rn") + offset, F.col("c_last_nonpl"))
     position = F.col("_rn") + offset
     out = out.select(
-        *[F.col(c) for c in df.columns],
+        *columns,
         _null_when_outside(keys, days_between(prev_t, F.col(time))).cast("long").alias(gap_col),
         F.col("is_pl"),
         _null_when_outside(keys, 1 + F.coalesce(F.col("c_chg"), F.lit(0)) + F.col("_chg"))
@@ -169,13 +172,15 @@ def add_contact_gaps(
     gap_col: str = CONTACT_GAP,
     rows_per_segment: int,
     hot_source: DataFrame | None = None,
+    split: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Adds the whole days since the key's previous contact (any channel) and,
     on rows of each channel in ``channels``, since its previous contact of the
-    same channel.  Contacts sharing an instant keep one row each."""
+    same channel.  Contacts sharing an instant keep one row each.  ``split`` may copy
+    the rows into groups first, adding keys that ``df`` lacks."""
     keys = list(keys)
     order = [F.col(time).asc_nulls_last(), F.col(tie).asc()]
-    seg, sliced = add_segments(df, keys, time, [tie], rows_per_segment, hot_source=hot_source)
+    seg, sliced = add_split_segments(df, keys, time, [tie], rows_per_segment, split, hot_source)
     w = slice_window(keys, order)
     labels = list(channels)
     loc = seg.withColumn("_rn", F.row_number().over(w)).withColumn("_prev_t", F.lag(time).over(w))
@@ -191,7 +196,7 @@ def add_contact_gaps(
     else:
         out = attach_carry(loc, _gap_carry(seg, keys, time, type_col, labels), keys)
     prev_t = F.when(F.col("_rn") == 1, F.col("c_prev_t")).otherwise(F.col("_prev_t"))
-    cols = [F.col(c) for c in df.columns]
+    cols = [F.col(c) for c in seg.columns if c != SEG]
     cols.append(_null_when_outside(keys, days_between(prev_t, F.col(time))).cast("long").alias(gap_col))
     for i, label in enumerate(labels):
         prev_c = F.coalesce(F.col(f"_p{i}"), F.col(f"c_p{i}"))

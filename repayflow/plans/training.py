@@ -10,10 +10,9 @@ jobs split first instead, so every feature sees only its window's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repayflow.operators.dedup import latest_per_key
 from repayflow.operators.rollups import contact_rollup, dues_rollup
 from repayflow.operators.windows import (
     DEFAULT_COUNT,
@@ -27,7 +26,7 @@ from repayflow.operators.windows import (
 )
 from repayflow.plans import core
 from repayflow.plans.loan_features import join_sides
-from repayflow.schemas import WINDOW_COLUMNS
+from repayflow.schemas import DUES_REQUIRED, WINDOW_COLUMNS
 from repayflow.sources import tables, uploads
 
 WINDOW_KEYS = [*WINDOW_COLUMNS, "lan"]
@@ -186,21 +185,36 @@ def repayment_training_set(spark: SparkSession, folder: str, horizon_days: int =
     ``defaulted`` is 1 when the loan's first default or write-off falls within
     ``horizon_days`` after it; loans that had defaulted by then are left out.
     """
-    def known(arrived: str):
-        return F.inline(F.filter(window_array(), lambda w: F.col(arrived).cast("date") <= w["window_end"]))
-
-    def inside(time: str):
-        return in_date_range(time, F.col("window_start"), F.col("window_end"))
-
-    snapshots = tables.read_dues(spark, folder)
-    snapshots = snapshots.select(known("extracted_at"), *snapshots.columns)
-    latest = latest_per_key(snapshots, ["window_key", "due_id"], [F.col("extracted_at").desc_nulls_last()])
-    latest = latest.where(inside("due_date") & F.col("lan").isNotNull())
-    dues = core.enrich_dues(latest, keys=("window_key", "lan"), hot_source=core.due_times(spark, folder))
-    contacts = tables.read_contacts(spark, folder)
-    contacts = contacts.select(known("loaded_at"), *dict.fromkeys(["contact_id", *core.CONTACT_ROLLUP_COLUMNS]))
-    contacts = core.distinct_contacts(contacts.where(inside("created_at") & F.col("lan").isNotNull()))
-    contacts = core.add_gaps(contacts, keys=("window_key", "lan"), hot_source=core.contact_times(spark, folder))
+    def known_windows(time: str):
+        """The windows that hold ``time`` and at whose end the row was the latest known."""
+        replaced = F.col("_replaced").cast("date")
+        return F.filter(
+            window_array(),
+            lambda w: in_date_range(time, w["window_start"], w["window_end"])
+            & (F.col("_arrived").cast("date") <= w["window_end"])
+            & (replaced.isNull() | (replaced > w["window_end"])),
+        )
+
+    def copies(time: str):
+        """How rows are copied into the windows that know them."""
+        return lambda rows: rows.select(F.inline(known_windows(time)), *rows.drop("_arrived", "_replaced").columns)
+
+    def known(time: str):
+        return F.col("lan").isNotNull() & (F.size(known_windows(time)) > 0)
+
+    keys = ("window_key", "lan")
+    next_export = F.lead("extracted_at").over(Window.partitionBy("due_id").orderBy("extracted_at"))
+    snapshots = tables.read_dues(spark, folder).where("extracted_at is not null")
+    snapshots = snapshots.select(*DUES_REQUIRED, F.col("extracted_at").alias("_arrived"), next_export.alias("_replaced"))
+    dues = core.enrich_dues(
+        snapshots.where(known("due_date")), keys=keys, hot_source=core.due_times(spark, folder), split=copies("due_date")
+    )
+    # Repeated deliveries are copies, known from the first one on.
+    contacts = tables.read_contacts(spark, folder).groupBy(*core.CONTACT_ROLLUP_COLUMNS)
+    contacts = contacts.agg(F.min("loaded_at").alias("_arrived")).withColumn("_replaced", F.lit(None).cast("timestamp_ntz"))
+    contacts = core.add_gaps(
+        contacts.where(known("created_at")), keys=keys, hot_source=core.contact_times(spark, folder), split=copies("created_at")
+    )
     features = join_sides(dues_rollup(dues, WINDOW_KEYS), contact_rollup(contacts, WINDOW_KEYS), WINDOW_KEYS)
     outcomes = tables.read_outcomes(spark, folder).select(
         "lan", F.least("default_date", "write_off_date").cast("date").alias("_outcome")

@@ -82,3 +82,10 @@ def test_planning_neither_removes_repeated_rows_nor_splits_windows(spark, sf0001
     finally:
         spark.conf.set(SEGMENT_ROWS_CONF, sliced_at)
     assert written and not any("window_" in text or "_id#" in text for text in written)
+
+
+@pytest.mark.parametrize("job", [training.repayment_training_set], ids=lambda j: j.__name__)
+def test_rows_are_copied_into_windows_after_their_shuffle(spark, sf0001, job):
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan(job(spark, sf0001)))
+    assert any("_seg#" in keys for keys in shuffles)
+    assert not any("window_key#" in keys and ("_seg#" in keys or "_id#" in keys) for keys in shuffles)
