@@ -102,7 +102,9 @@ def dues_by_window(
     if lookahead:
         rows = split_dues(core.enrich_dues(current, hot_source=hot_source), **layout)
     else:
-        rows = core.enrich_dues(split_dues(current, **layout), keys=("window_key", "lan"), hot_source=hot_source)
+        rows = core.enrich_dues(
+            current, keys=("window_key", "lan"), hot_source=hot_source, split=lambda rows: split_dues(rows, **layout)
+        )
     return dues_rollup(rows.where(F.col("lan").isNotNull()), WINDOW_KEYS)
 
 
@@ -115,7 +117,9 @@ def contacts_by_window(
     if lookahead:
         rows = split_contacts(core.ensure_gaps(contacts, hot_source=hot_source), **layout)
     else:
-        rows = core.add_gaps(split_contacts(contacts, **layout), keys=("window_key", "lan"), hot_source=hot_source)
+        rows = core.add_gaps(
+            contacts, keys=("window_key", "lan"), hot_source=hot_source, split=lambda rows: split_contacts(rows, **layout)
+        )
     return contact_rollup(rows.where(F.col("lan").isNotNull()), WINDOW_KEYS)
 
 
