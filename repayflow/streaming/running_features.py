@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from repayflow.functions.expressions import days_between, indicator, without_nan
 from repayflow.operators.rollups import with_channel_shares
 from repayflow.schemas import ANSWERED, CALL, CONTACTS_REQUIRED, FIELD, NOT_ANSWERED, SENTIMENTS, SMS
+from repayflow.session import materialize
 from repayflow.streaming.loan_streams import file_stream, run_batches
 from repayflow.streaming.store import (
     BATCH,
@@ -119,7 +120,8 @@ def start_running_contact_features(
         filed = filed.withColumns({"month": _month(F.col("created_at")), "day": _day(F.col("created_at"), F.col("contact_id"))})
         write_parts(filed, f"{base}/contacts", batch_id, "month")
         columns = filed.drop("month").schema
-        touched = read_store(spark, f"{base}/contacts", columns, part="month", through=batch_id).where(F.col(BATCH) == batch_id).select(*day).distinct()
+        touched = read_store(spark, f"{base}/contacts", columns, part="month", through=batch_id).where(F.col(BATCH) == batch_id)
+        touched = materialize(touched.select(*day).distinct())
         months = [r.month for r in touched.select("month").distinct().collect()]
 
         contacts = read_store(spark, f"{base}/contacts", columns, months, "month", through=batch_id).join(touched, day, "left_semi")
