@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repayflow.functions.expressions import days_between, indicator
 from repayflow.operators.segments import (
     SEG,
+    add_segments,
     add_split_segments,
     attach_carry,
     before,
@@ -172,15 +173,13 @@ def add_contact_gaps(
     gap_col: str = CONTACT_GAP,
     rows_per_segment: int,
     hot_source: DataFrame | None = None,
-    split: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Adds the whole days since the key's previous contact (any channel) and,
     on rows of each channel in ``channels``, since its previous contact of the
-    same channel.  Contacts sharing an instant keep one row each.  ``split`` may copy
-    the rows into groups first, adding keys that ``df`` lacks."""
+    same channel.  Contacts sharing an instant keep one row each."""
     keys = list(keys)
     order = [F.col(time).asc_nulls_last(), F.col(tie).asc()]
-    seg, sliced = add_split_segments(df, keys, time, [tie], rows_per_segment, split, hot_source)
+    seg, sliced = add_segments(df, keys, time, [tie], rows_per_segment, hot_source=hot_source)
     w = slice_window(keys, order)
     labels = list(channels)
     loc = seg.withColumn("_rn", F.row_number().over(w)).withColumn("_prev_t", F.lag(time).over(w))
@@ -231,4 +230,58 @@ def _gap_carry(seg: DataFrame, keys: list[str], time: str, type_col: str, labels
     return carry
 
 
-__all__ = ["add_contact_gaps", "add_due_sequence"]
+def add_group_contact_gaps(
+    df: DataFrame,
+    groups: Sequence[tuple[Column, Column]],
+    *,
+    keys: Sequence[str] = ("lan",),
+    time: str = "created_at",
+    tie: str = "contact_id",
+    type_col: str = "type",
+    channels: Mapping[str, str] = CHANNEL_GAPS,
+    gap_col: str = CONTACT_GAP,
+    rows_per_segment: int,
+    hot_source: DataFrame | None = None,
+) -> DataFrame:
+    """Copies each contact into the groups that hold it, with the gaps of
+    ``add_contact_gaps`` among the contacts of that group alone.
+
+    ``groups`` pairs a struct, whose fields become the copies' first columns, with the
+    condition under which a row belongs to the group.  The latest earlier time is kept
+    per group and channel while the rows pass once in order.  They are copied last, so
+    that no shuffle, sort or window buffer grows with the number of groups.
+    """
+    keys = list(keys)
+    held = [f"_in{g}" for g in range(len(groups))]
+    seg, sliced = add_segments(df, keys, time, [tie], rows_per_segment, hot_source=hot_source)
+    # Shuffled here, so that the columns made for each group aren't.
+    seg = seg.repartition(*keys, SEG)
+    seg = seg.select("*", *[F.coalesce(c, F.lit(False)).alias(name) for name, (_, c) in zip(held, groups)])
+    w = slice_window(keys, [F.col(time).asc_nulls_last(), F.col(tie).asc()])
+    times = {}
+    for name in held:
+        times[f"{name}_any"] = F.when(F.col(name), F.col(time))
+        for i, label in enumerate(channels):
+            times[f"{name}_{i}"] = F.when(F.col(name) & (F.col(type_col) == F.lit(label)), F.col(time))
+    out = seg.select("*", *[F.last(t, ignorenulls=True).over(before(w)).alias(n) for n, t in times.items()])
+    if sliced:
+        slices = hot_rows(seg).groupBy(*keys, SEG).agg(*[F.max(t).alias(n) for n, t in times.items()])
+        earlier = before(slice_order(keys))
+        carry = slices.select(*keys, SEG, *[F.last(n, ignorenulls=True).over(earlier).alias(f"c{n}") for n in times])
+        out = attach_carry(out, carry, keys)
+
+    def gap(name: str) -> Column:
+        previous = F.coalesce(F.col(name), F.col(f"c{name}")) if sliced else F.col(name)
+        return _null_when_outside(keys, days_between(previous, F.col(time))).cast("long")
+
+    copies = []
+    for name, (group, _) in zip(held, groups):
+        gaps = [gap(f"{name}_any").alias(gap_col)]
+        for i, (label, column) in enumerate(channels.items()):
+            gaps.append(F.when(F.col(type_col) == F.lit(label), gap(f"{name}_{i}")).alias(column))
+        copies.append(F.when(F.col(name), F.struct(group.alias("_group"), *gaps)))
+    out = out.select(F.inline(F.array_compact(F.array(*copies))), *df.columns)
+    return out.select("_group.*", *df.columns, gap_col, *channels.values())
+
+
+__all__ = ["add_contact_gaps", "add_due_sequence", "add_group_contact_gaps"]

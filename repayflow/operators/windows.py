@@ -36,8 +36,12 @@ def window_struct(start: str | dt.date, i: int, months: int) -> Column:
     return F.struct(key.alias("window_key"), lo.alias("window_start"), hi.alias("window_end"))
 
 
+def window_structs(start: str | dt.date = DEFAULT_START, count: int = DEFAULT_COUNT, months: int = DEFAULT_MONTHS) -> list[Column]:
+    return [window_struct(start, i, months) for i in range(count)]
+
+
 def window_array(start: str | dt.date = DEFAULT_START, count: int = DEFAULT_COUNT, months: int = DEFAULT_MONTHS) -> Column:
-    return F.array(*[window_struct(start, i, months) for i in range(count)])
+    return F.array(*window_structs(start, count, months))
 
 
 def training_windows(

@@ -10,7 +10,10 @@ jobs split first instead, so every feature sees only its window's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repayflow.operators.rollups import contact_rollup, dues_rollup
@@ -23,6 +26,7 @@ from repayflow.operators.windows import (
     split_by_windows,
     training_windows,
     window_array,
+    window_structs,
 )
 from repayflow.plans import core
 from repayflow.plans.loan_features import join_sides
@@ -117,9 +121,9 @@ def contacts_by_window(
     if lookahead:
         rows = split_contacts(core.ensure_gaps(contacts, hot_source=hot_source), **layout)
     else:
-        rows = core.add_gaps(
-            contacts, keys=("window_key", "lan"), hot_source=hot_source, split=lambda rows: split_contacts(rows, **layout)
-        )
+        windows = window_structs(**(layout or _layout()))
+        held = [(w, in_date_range("created_at", w["window_start"], w["window_end"])) for w in windows]
+        rows = core.add_group_gaps(contacts, held, hot_source=hot_source)
     return contact_rollup(rows.where(F.col("lan").isNotNull()), WINDOW_KEYS)
 
 
@@ -189,35 +193,32 @@ def repayment_training_set(spark: SparkSession, folder: str, horizon_days: int =
     ``defaulted`` is 1 when the loan's first default or write-off falls within
     ``horizon_days`` after it; loans that had defaulted by then are left out.
     """
-    def known_windows(time: str):
-        """The windows that hold ``time`` and at whose end the row was the latest known."""
-        replaced = F.col("_replaced").cast("date")
-        return F.filter(
-            window_array(),
-            lambda w: in_date_range(time, w["window_start"], w["window_end"])
-            & (F.col("_arrived").cast("date") <= w["window_end"])
-            & (replaced.isNull() | (replaced > w["window_end"])),
-        )
-
-    def copies(time: str):
-        """How rows are copied into the windows that know them."""
-        return lambda rows: rows.select(F.inline(known_windows(time)), *rows.drop("_arrived", "_replaced").columns)
-
-    def known(time: str):
-        return F.col("lan").isNotNull() & (F.size(known_windows(time)) > 0)
+    def arrived(time: str, w: Column) -> Column:
+        """Whether window ``w`` holds ``time`` and the row had arrived by its end."""
+        return in_date_range(time, w["window_start"], w["window_end"]) & (F.col("_arrived").cast("date") <= w["window_end"])
+
+    # A due's later snapshot replaces it.
+    replaced = F.col("_replaced").cast("date")
+    known_windows = F.filter(
+        window_array(), lambda w: arrived("due_date", w) & (replaced.isNull() | (replaced > w["window_end"]))
+    )
 
-    keys = ("window_key", "lan")
     next_export = F.lead("extracted_at").over(Window.partitionBy("due_id").orderBy("extracted_at"))
     snapshots = tables.read_dues(spark, folder).where("extracted_at is not null")
     snapshots = snapshots.select(*DUES_REQUIRED, F.col("extracted_at").alias("_arrived"), next_export.alias("_replaced"))
     dues = core.enrich_dues(
-        snapshots.where(known("due_date")), keys=keys, hot_source=core.due_times(spark, folder), split=copies("due_date")
+        snapshots.where(F.col("lan").isNotNull() & (F.size(known_windows) > 0)),
+        keys=("window_key", "lan"),
+        hot_source=core.due_times(spark, folder),
+        split=lambda rows: rows.select(F.inline(known_windows), *rows.drop("_arrived", "_replaced").columns),
     )
     # Repeated deliveries are copies, known from the first one on.
     contacts = tables.read_contacts(spark, folder).groupBy(*core.CONTACT_ROLLUP_COLUMNS)
-    contacts = contacts.agg(F.min("loaded_at").alias("_arrived")).withColumn("_replaced", F.lit(None).cast("timestamp_ntz"))
-    contacts = core.add_gaps(
-        contacts.where(known("created_at")), keys=keys, hot_source=core.contact_times(spark, folder), split=copies("created_at")
+    contacts = contacts.agg(F.min("loaded_at").alias("_arrived"))
+    known = [(w, arrived("created_at", w)) for w in window_structs()]
+    in_any = functools.reduce(operator.or_, [held for _, held in known])
+    contacts = core.add_group_gaps(
+        contacts.where(F.col("lan").isNotNull() & in_any), known, hot_source=core.contact_times(spark, folder)
     )
     features = join_sides(dues_rollup(dues, WINDOW_KEYS), contact_rollup(contacts, WINDOW_KEYS), WINDOW_KEYS)
     outcomes = tables.read_outcomes(spark, folder).select(

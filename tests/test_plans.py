@@ -89,3 +89,9 @@ def test_rows_are_copied_into_windows_after_their_shuffle(spark, sf0001, job):
     shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan(job(spark, sf0001)))
     assert any("_seg#" in keys for keys in shuffles)
     assert not any("window_key#" in keys and ("_seg#" in keys or "_id#" in keys) for keys in shuffles)
+
+
+def test_contacts_are_sorted_before_they_are_copied_into_windows(spark, sf0001):
+    sorts = re.findall(r"Sort \[([^\]]*)\]", plan(training.contact_features_by_window_no_lookahead(spark, sf0001)))
+    assert any("created_at#" in order for order in sorts)
+    assert not any("window_key#" in order for order in sorts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repayflow.operators.asof import asof_join
 from repayflow.operators.segments import SEG, add_segments
-from repayflow.operators.sequences import add_contact_gaps, add_due_sequence
+from repayflow.operators.sequences import add_contact_gaps, add_due_sequence, add_group_contact_gaps
 
 
 def clustered(spark, n=1000):
@@ -93,3 +93,15 @@ def test_links_equal_with_and_without_slices_at_shared_instants(spark, direction
         return sorted(linked.select("contact_id", F.coalesce("due_id", F.lit(-1))).collect())
 
     assert links(7) == links(10_000)
+
+
+@pytest.mark.parametrize("slice_rows", [37, 10_000_000])
+def test_gaps_within_groups_equal_those_of_each_group_alone(spark, slice_rows):
+    df = clustered(spark)
+    held = {"odd": F.col("contact_id") % 2 == 1, "early": F.col("created_at") < "2023-11-05", "none": F.lit(None).cast("boolean")}
+    groups = [(F.struct(F.lit(name).alias("group")), c) for name, c in held.items()]
+    got = add_group_contact_gaps(df, groups, rows_per_segment=slice_rows)
+    alone = [add_contact_gaps(df.where(c), rows_per_segment=10_000_000).select(F.lit(name).alias("group"), "*") for name, c in held.items()]
+    want = alone[0].unionByName(alone[1]).unionByName(alone[2]).select(got.columns)
+    rows = got.collect()
+    assert len(rows) > 500 and sorted(map(str, rows)) == sorted(map(str, want.collect()))
