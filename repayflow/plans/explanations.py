@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +57,7 @@ def risk_reasons(table: DataFrame) -> DataFrame:
 
     typical = typical_values(table, FEATURES).select("window_key", F.struct(*FEATURES).alias("typical"))  # one row per window
     rows = table.select("window_key", "lan", *[F.col(f).cast("double").alias(f) for f in FEATURES]).join(F.broadcast(typical), "window_key")
-    odds = F.aggregate(F.array(*[part(f, F.col(f)) for f in FEATURES]), F.lit(float(model.intercept)), lambda total, x: total + x)
+    odds = functools.reduce(operator.add, [part(f, F.col(f)) for f in FEATURES], F.lit(float(model.intercept)))
     rows = rows.withColumn("odds", odds)
     effects = []
     for f in FEATURES:
@@ -62,8 +65,10 @@ def risk_reasons(table: DataFrame) -> DataFrame:
         effect = chance(F.col("odds")) - chance(F.col("odds") + (part(f, usual) - part(f, F.col(f))))
         effect = F.when(~F.col(f).eqNullSafe(usual), effect).otherwise(0.0)
         effects.append(F.struct((-effect).alias("order"), F.lit(f).alias("feature"), F.col(f).alias("value"), usual.alias("typical_value")))
-    best = F.slice(F.array_sort(F.filter(F.array(*effects), lambda e: e["order"] < 0)), 1, MOST_REASONS)
-    return rows.select("window_key", "lan", chance(F.col("odds")).alias("probability"), F.posexplode(best).alias("place", "e")).select(
+    # Effects above 0 come first.  Functions that take a lambda would keep Spark from compiling all this.
+    best = F.slice(F.sort_array(F.array(*effects)), 1, MOST_REASONS)
+    reasons = rows.select("window_key", "lan", chance(F.col("odds")).alias("probability"), F.posexplode(best).alias("place", "e"))
+    return reasons.where(F.col("e.order") < 0).select(
         "window_key", "lan", (F.col("place") + 1).alias("reason"), "e.feature", "e.value", "e.typical_value", "probability", (-F.col("e.order")).alias("effect")
     )
 

@@ -31,7 +31,9 @@ SIDE_FLAGS = {"has_dues": "total_num_dues", "has_contacts": "total_contacts"}
 
 
 def fit_risk(table: DataFrame, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
-    """The model trained on the labelled table, and its input rows, held-out ones included."""
+    """The model trained on the labelled table, and its input rows, held-out ones included.
+
+    The fit makes several passes over ``table``, so it should be a stored one."""
     held_out = F.pmod(F.xxhash64("lan", F.lit(seed)), F.lit(10)) < HELD_OUT_TENTHS
     rows = table.select(
         *WINDOW_COLUMNS,
@@ -41,8 +43,6 @@ def fit_risk(table: DataFrame, seed: int = 7) -> tuple[PipelineModel, DataFrame]
         *[F.col(c).isNotNull().cast("double").alias(flag) for flag, c in SIDE_FLAGS.items()],
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES],
     )
-    # The fit makes several passes, each over the stored rows.
-    rows = materialize(rows)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=[*SIDE_FLAGS, *FEATURES], outputCol="features"),
@@ -54,7 +54,7 @@ def fit_risk(table: DataFrame, seed: int = 7) -> tuple[PipelineModel, DataFrame]
 
 def score_risk(table: DataFrame, seed: int = 7) -> DataFrame:
     """Trains on the labelled table and gives every row a probability of default."""
-    model, rows = fit_risk(table, seed)
+    model, rows = fit_risk(materialize(table), seed)
     return model.transform(rows).select(*WINDOW_COLUMNS, "lan", "split", "label", vector_to_array("probability")[1].alias("risk_score"))
 
 

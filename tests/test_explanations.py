@@ -37,6 +37,12 @@ def test_reasons(spark, sf001, known):
         assert [r[1:] for r in reasons] == sorted(r[1:] for r in reasons)
 
 
+def test_effects_are_compiled(spark, sf001):
+    """A function with a lambda would have each row's 42 effects interpreted."""
+    text = repayment_risk_reasons(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sort_array(" in text and "lambda" not in text
+
+
 def test_restatements(spark, sf001, known):
     settled = defaultdict(dict)
     for job in (dues_features_by_window_no_lookahead, contact_features_by_window_no_lookahead):
