@@ -117,19 +117,29 @@ def add_split_segments(
     rows_per_segment: int,
     split: Callable[[DataFrame], DataFrame] | None,
     hot_source: DataFrame | None = None,
+    all_keyed: bool = False,
 ) -> tuple[DataFrame, bool]:
     """``add_segments`` for rows that ``split`` copies into groups, adding some of the keys.
 
     Rows are shuffled by the keys they have, and copied after that, so the shuffle does
-    not grow with the number of copies.  The partitions are not merged into fewer, as
-    they grow again when rows are copied.
+    not grow with the number of copies (see ``gather_slices``).
     """
     if split is None:
         return add_segments(df, keys, time_col, ties, rows_per_segment, hot_source=hot_source)
     own = [k for k in keys if k in df.columns]
     seg, sliced = add_segments(df, own, time_col, ties, rows_per_segment, hot_source=hot_source)
+    return split(gather_slices(seg, own, all_keyed and not sliced)), sliced
+
+
+def gather_slices(df: DataFrame, keys: Sequence[str], whole: bool) -> DataFrame:
+    """Shuffles rows that are copied or widened later, so that each slice lies in one partition.
+
+    The partitions are not merged into fewer, as they grow again after the shuffle.
+    ``whole`` says that no key is sliced and no row lacks one: rows then lie by ``keys``
+    alone, and later sums per key need no second shuffle.
+    """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return split(seg.repartition(partitions, *own, SEG)), sliced
+    return df.repartition(partitions, *keys, *([] if whole else [SEG]))
 
 
 def slice_window(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:

@@ -26,6 +26,7 @@ from repayflow.operators.segments import (
     add_split_segments,
     attach_carry,
     before,
+    gather_slices,
     hot_rows,
     running,
     slice_order,
@@ -53,6 +54,7 @@ def add_due_sequence(
     gap_col: str = DUE_GAP,
     hot_source: DataFrame | None = None,
     split: Callable[[DataFrame], DataFrame] | None = None,
+    all_keyed: bool = False,
 ) -> DataFrame:
     """Adds ``time_since_last_due``, ``is_pl``, ``streak_id``,
     ``current_pl_streak`` and ``is_pl_streak_end``.
@@ -62,12 +64,13 @@ def add_due_sequence(
     position in it (0 on other dues), ``is_pl_streak_end`` is 1 on a PL due
     that is its key's last or is followed by a non-PL due, and ``streak_id``
     numbers the runs of either value 1, 2, 3... per key.  ``split`` may copy the
-    rows into groups first, adding keys that ``df`` lacks.
+    rows into groups first, adding keys that ``df`` lacks.  With ``all_keyed``, no row of
+    ``df`` lacks a key, which can spare later sums per key a shuffle.
     """
     keys = list(keys)
     order = [F.col(time).asc_nulls_last(), F.col(tie).asc()]
     base = df.withColumn("is_pl", indicator(F.col(tenor) == F.lit(pl_value)))
-    seg, sliced = add_split_segments(base, keys, time, [tie], rows_per_segment, split, hot_source)
+    seg, sliced = add_split_segments(base, keys, time, [tie], rows_per_segment, split, hot_source, all_keyed)
     columns = [c for c in seg.columns if c not in ("is_pl", SEG)]
     w = slice_window(keys, order)
     loc = (
@@ -242,6 +245,8 @@ def add_group_contact_gaps(
     gap_col: str = CONTACT_GAP,
     rows_per_segment: int,
     hot_source: DataFrame | None = None,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+    all_keyed: bool = False,
 ) -> DataFrame:
     """Copies each contact into the groups that hold it, with the gaps of
     ``add_contact_gaps`` among the contacts of that group alone.
@@ -249,13 +254,22 @@ def add_group_contact_gaps(
     ``groups`` pairs a struct, whose fields become the copies' first columns, with the
     condition under which a row belongs to the group.  The latest earlier time is kept
     per group and channel while the rows pass once in order.  They are copied last, so
-    that no shuffle, sort or window buffer grows with the number of groups.
+    that no shuffle grows with the number of groups.  What is kept per group does widen the
+    rows that a task sorts, so slices have fewer rows the more groups there are.
+
+    ``merge`` may make one row of repeated ones, with the same columns.  It gets the rows
+    after their shuffle, with the slice as one more column to group by, so that a grouping
+    by all columns that place a row needs no shuffle of its own.  ``all_keyed`` is that of
+    ``add_due_sequence``.
     """
     keys = list(keys)
     held = [f"_in{g}" for g in range(len(groups))]
-    seg, sliced = add_segments(df, keys, time, [tie], rows_per_segment, hot_source=hot_source)
+    slice_rows = max(1, rows_per_segment // max(1, len(groups)))
+    seg, sliced = add_segments(df, keys, time, [tie], slice_rows, hot_source=hot_source)
     # Shuffled here, so that the columns made for each group aren't.
-    seg = seg.repartition(*keys, SEG)
+    seg = gather_slices(seg, keys, all_keyed and not sliced)
+    if merge is not None:
+        seg = merge(seg)
     seg = seg.select("*", *[F.coalesce(c, F.lit(False)).alias(name) for name, (_, c) in zip(held, groups)])
     w = slice_window(keys, [F.col(time).asc_nulls_last(), F.col(tie).asc()])
     times = {}

@@ -186,6 +186,30 @@ def loan_window_features_from_uploads(spark: SparkSession, folder: str) -> DataF
     return build_window_features(dues, contacts)
 
 
+def _windows_by_loan(side: DataFrame, name: str) -> DataFrame:
+    """Per loan, the features of a rollup by window and loan as a map from ``window_key``."""
+    features = F.struct(*[c for c in side.columns if c not in WINDOW_KEYS])
+    windows = F.collect_list(F.struct("window_key", features.alias("features")))
+    return side.groupBy("lan").agg(F.map_from_entries(windows).alias(name))
+
+
+def join_loans(loans: DataFrame, dues_side: DataFrame, contact_side: DataFrame) -> DataFrame:
+    """Both rollups side by side per window and loan, for the loans in ``loans``, whose
+    other columns come last.  A side without rows is all null; loans without either are left out.
+
+    The rollups are joined by loan, as their rows lie by loan already.  A join by window
+    and loan would shuffle and sort every feature again.
+    """
+    joined = loans.join(_windows_by_loan(dues_side, "_dues"), "lan", "left")
+    joined = joined.join(_windows_by_loan(contact_side, "_contacts"), "lan", "left")
+    rows = [
+        F.struct(w.alias("_window"), *[F.try_element_at(side, w["window_key"]).alias(f"{side}_row") for side in ("_dues", "_contacts")])
+        for w in window_structs()
+    ]
+    rows = joined.select(*loans.columns, F.inline(F.array(*rows))).where("_dues_row is not null or _contacts_row is not null")
+    return rows.select("_window.*", "lan", "_dues_row.*", "_contacts_row.*", *[c for c in loans.columns if c != "lan"])
+
+
 def repayment_training_set(spark: SparkSession, folder: str, horizon_days: int = 90) -> DataFrame:
     """What was known of each loan when a window closed, and whether it then defaulted.
 
@@ -211,22 +235,32 @@ def repayment_training_set(spark: SparkSession, folder: str, horizon_days: int =
         keys=("window_key", "lan"),
         hot_source=core.due_times(spark, folder),
         split=lambda rows: rows.select(F.inline(known_windows), *rows.drop("_arrived", "_replaced").columns),
+        all_keyed=True,
     )
-    # Repeated deliveries are copies, known from the first one on.
-    contacts = tables.read_contacts(spark, folder).groupBy(*core.CONTACT_ROLLUP_COLUMNS)
-    contacts = contacts.agg(F.min("loaded_at").alias("_arrived"))
+    contacts = tables.read_contacts(spark, folder).select(*core.CONTACT_ROLLUP_COLUMNS, F.col("loaded_at").alias("_arrived"))
+
+    def first_delivery(rows: DataFrame) -> DataFrame:
+        """Repeated deliveries are copies, known from the first one on."""
+        return rows.groupBy(*[c for c in rows.columns if c != "_arrived"]).agg(F.min("_arrived").alias("_arrived"))
+
     known = [(w, arrived("created_at", w)) for w in window_structs()]
     in_any = functools.reduce(operator.or_, [held for _, held in known])
     contacts = core.add_group_gaps(
-        contacts.where(F.col("lan").isNotNull() & in_any), known, hot_source=core.contact_times(spark, folder)
+        contacts.where(F.col("lan").isNotNull() & in_any),
+        known,
+        hot_source=core.contact_times(spark, folder),
+        merge=first_delivery,
+        all_keyed=True,
     )
-    features = join_sides(dues_rollup(dues, WINDOW_KEYS), contact_rollup(contacts, WINDOW_KEYS), WINDOW_KEYS)
     outcomes = tables.read_outcomes(spark, folder).select(
         "lan", F.least("default_date", "write_off_date").cast("date").alias("_outcome")
     )
+    features = join_loans(outcomes, dues_rollup(dues, WINDOW_KEYS), contact_rollup(contacts, WINDOW_KEYS))
     after = F.date_diff("_outcome", "window_end")
-    labelled = features.join(outcomes, "lan").where(after.isNull() | (after > 0))
-    return labelled.select(*features.columns, F.coalesce((after <= horizon_days).cast("int"), F.lit(0)).alias("defaulted"))
+    labelled = features.where(after.isNull() | (after > 0))
+    return labelled.select(
+        *features.drop("_outcome").columns, F.coalesce((after <= horizon_days).cast("int"), F.lit(0)).alias("defaulted")
+    )
 
 
 # -- window summaries ----------------------------------------------------------

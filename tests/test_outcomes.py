@@ -37,3 +37,16 @@ def test_training_set_sees_only_what_had_arrived(spark, sf0001, tmp_path):
     for k, r in first.items():
         for side, column in ((dues, "total_num_dues"), (dues, "num_pl_streaks"), (contacts, "total_contacts"), (contacts, "avg_time_between_all")):
             assert r[column] == (side[k][column] if k in side else None), (k, column)
+
+
+def test_rollups_of_a_loan_meet_in_their_windows(spark):
+    windows = {r.window_key: tuple(r) for r in training.training_windows(spark).collect()}
+    keys = "window_key string, window_start date, window_end date, lan bigint"
+    dues = spark.createDataFrame([(*windows["sep_23"], 1, 10), (*windows["oct_23"], 1, 11), (*windows["oct_23"], 4, 12)], f"{keys}, dues int")
+    contacts = spark.createDataFrame([(*windows["oct_23"], 1, 20), (*windows["feb_24"], 2, None)], f"{keys}, contacts int")
+    loans = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "lan bigint, outcome string")
+    got = training.join_loans(loans, dues, contacts)
+    assert got.columns == ["window_key", "window_start", "window_end", "lan", "dues", "contacts", "outcome"]
+    assert {tuple(r) for r in got.collect()} == {
+        (*windows["sep_23"], 1, 10, None, "a"), (*windows["oct_23"], 1, 11, 20, "a"), (*windows["feb_24"], 2, None, None, "b"),
+    }

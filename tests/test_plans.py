@@ -95,3 +95,15 @@ def test_contacts_are_sorted_before_they_are_copied_into_windows(spark, sf0001):
     sorts = re.findall(r"Sort \[([^\]]*)\]", plan(training.contact_features_by_window_no_lookahead(spark, sf0001)))
     assert any("created_at#" in order for order in sorts)
     assert not any("window_key#" in order for order in sorts)
+
+
+def test_training_set_shuffles_a_loans_rows_once(spark, sf0001):
+    sliced_at = spark.conf.get(SEGMENT_ROWS_CONF)
+    spark.conf.set(SEGMENT_ROWS_CONF, "1000000")
+    try:
+        text = plan(training.repayment_training_set(spark, sf0001))
+    finally:
+        spark.conf.set(SEGMENT_ROWS_CONF, sliced_at)
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+    # Each due's snapshots, then dues and contacts by loan; neither repeated contacts nor features.
+    assert shuffles and not any("window_key#" in keys or "contact_id#" in keys for keys in shuffles)

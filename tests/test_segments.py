@@ -105,3 +105,18 @@ def test_gaps_within_groups_equal_those_of_each_group_alone(spark, slice_rows):
     want = alone[0].unionByName(alone[1]).unionByName(alone[2]).select(got.columns)
     rows = got.collect()
     assert len(rows) > 500 and sorted(map(str, rows)) == sorted(map(str, want.collect()))
+
+
+@pytest.mark.parametrize("slice_rows", [100, 10_000_000])
+def test_repeated_contacts_are_merged_before_their_gaps_are_found(spark, slice_rows):
+    df = clustered(spark)
+    groups = [(F.struct(F.lit("all").alias("group")), F.lit(True)), (F.struct(F.lit("odd").alias("group")), F.col("contact_id") % 2 == 1)]
+    first, again = (df.withColumn("loaded", F.lit(n)) for n in (1, 2))
+
+    def merge(rows):
+        return rows.groupBy(*[c for c in rows.columns if c != "loaded"]).agg(F.min("loaded").alias("loaded"))
+
+    got = add_group_contact_gaps(again.union(first), groups, rows_per_segment=slice_rows, merge=merge)
+    want = add_group_contact_gaps(first, groups, rows_per_segment=slice_rows)
+    rows = got.collect()
+    assert len(rows) > 500 and sorted(map(str, rows)) == sorted(map(str, want.collect()))
