@@ -233,10 +233,16 @@ def _gap_carry(seg: DataFrame, keys: list[str], time: str, type_col: str, labels
     return carry
 
 
-def add_group_contact_gaps(
+def add_group_contact_gaps(df: DataFrame, groups: Sequence[tuple[Column, Column]], **options) -> DataFrame:
+    """The rows of ``group_contact_gaps`` in one frame, those without a key included."""
+    return group_contact_gaps(df, groups, apart=False, **options)[0]
+
+
+def group_contact_gaps(
     df: DataFrame,
     groups: Sequence[tuple[Column, Column]],
     *,
+    apart: bool,
     keys: Sequence[str] = ("lan",),
     time: str = "created_at",
     tie: str = "contact_id",
@@ -246,8 +252,7 @@ def add_group_contact_gaps(
     rows_per_segment: int,
     hot_source: DataFrame | None = None,
     merge: Callable[[DataFrame], DataFrame] | None = None,
-    all_keyed: bool = False,
-) -> DataFrame:
+) -> list[DataFrame]:
     """Copies each contact into the groups that hold it, with the gaps of
     ``add_contact_gaps`` among the contacts of that group alone.
 
@@ -259,15 +264,41 @@ def add_group_contact_gaps(
 
     ``merge`` may make one row of repeated ones, with the same columns.  It gets the rows
     after their shuffle, with the slice as one more column to group by, so that a grouping
-    by all columns that place a row needs no shuffle of its own.  ``all_keyed`` is that of
-    ``add_due_sequence``.
+    by all columns that place a row needs no shuffle of its own.
+
+    With ``apart``, ordinary keys come in a frame of their own, whose rows lie by ``keys``, so
+    that later sums per key need no second shuffle.  If any key is sliced, those keys follow
+    in a second frame.  Rows without a key are left out.
     """
     keys = list(keys)
-    held = [f"_in{g}" for g in range(len(groups))]
     slice_rows = max(1, rows_per_segment // max(1, len(groups)))
     seg, sliced = add_segments(df, keys, time, [tie], slice_rows, hot_source=hot_source)
-    # Shuffled here, so that the columns made for each group aren't.
-    seg = gather_slices(seg, keys, all_keyed and not sliced)
+    if apart:
+        parts = [(seg.where(F.col(SEG).isNull()), False), *([(hot_rows(seg), True)] if sliced else [])]
+        # Shuffled here, so that the columns made for each group aren't.
+        parts = [(gather_slices(part, keys, not cut), cut) for part, cut in parts]
+    else:
+        parts = [(gather_slices(seg, keys, False), sliced)]
+    names = {"time": time, "tie": tie, "type_col": type_col, "channels": channels, "gap_col": gap_col}
+    return [_gaps_in_groups(part, df.columns, groups, keys, cut, merge, **names) for part, cut in parts]
+
+
+def _gaps_in_groups(
+    seg: DataFrame,
+    columns: list[str],
+    groups: Sequence[tuple[Column, Column]],
+    keys: list[str],
+    sliced: bool,
+    merge: Callable[[DataFrame], DataFrame] | None,
+    *,
+    time: str,
+    tie: str,
+    type_col: str,
+    channels: Mapping[str, str],
+    gap_col: str,
+) -> DataFrame:
+    """The copies and gaps of ``group_contact_gaps`` for rows that lie by slice."""
+    held = [f"_in{g}" for g in range(len(groups))]
     if merge is not None:
         seg = merge(seg)
     seg = seg.select("*", *[F.coalesce(c, F.lit(False)).alias(name) for name, (_, c) in zip(held, groups)])
@@ -294,8 +325,8 @@ def add_group_contact_gaps(
         for i, (label, column) in enumerate(channels.items()):
             gaps.append(F.when(F.col(type_col) == F.lit(label), gap(f"{name}_{i}")).alias(column))
         copies.append(F.when(F.col(name), F.struct(group.alias("_group"), *gaps)))
-    out = out.select(F.inline(F.array_compact(F.array(*copies))), *df.columns)
-    return out.select("_group.*", *df.columns, gap_col, *channels.values())
+    out = out.select(F.inline(F.array_compact(F.array(*copies))), *columns)
+    return out.select("_group.*", *columns, gap_col, *channels.values())
 
 
-__all__ = ["add_contact_gaps", "add_due_sequence", "add_group_contact_gaps"]
+__all__ = ["add_contact_gaps", "add_due_sequence", "add_group_contact_gaps", "group_contact_gaps"]

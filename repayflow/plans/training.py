@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repayflow.operators.rollups import contact_rollup, dues_rollup
+from repayflow.operators.segments import slice_window
 from repayflow.operators.windows import (
     DEFAULT_COUNT,
     DEFAULT_MONTHS,
@@ -193,15 +194,19 @@ def _windows_by_loan(side: DataFrame, name: str) -> DataFrame:
     return side.groupBy("lan").agg(F.map_from_entries(windows).alias(name))
 
 
-def join_loans(loans: DataFrame, dues_side: DataFrame, contact_side: DataFrame) -> DataFrame:
+def join_loans(loans: DataFrame, dues_side: DataFrame, contact_side: DataFrame, *more_contacts: DataFrame) -> DataFrame:
     """Both rollups side by side per window and loan, for the loans in ``loans``, whose
     other columns come last.  A side without rows is all null; loans without either are left out.
 
     The rollups are joined by loan, as their rows lie by loan already.  A join by window
-    and loan would shuffle and sort every feature again.
+    and loan would shuffle and sort every feature again.  ``more_contacts`` are contact
+    rollups of other loans, whose rows may lie elsewhere.
     """
     joined = loans.join(_windows_by_loan(dues_side, "_dues"), "lan", "left")
-    joined = joined.join(_windows_by_loan(contact_side, "_contacts"), "lan", "left")
+    parts = {f"_contacts{i}": side for i, side in enumerate([contact_side, *more_contacts])}
+    for name, side in parts.items():
+        joined = joined.join(_windows_by_loan(side, name), "lan", "left")
+    joined = joined.withColumn("_contacts", F.coalesce(*parts))
     rows = [
         F.struct(w.alias("_window"), *[F.try_element_at(side, w["window_key"]).alias(f"{side}_row") for side in ("_dues", "_contacts")])
         for w in window_structs()
@@ -221,20 +226,36 @@ def repayment_training_set(spark: SparkSession, folder: str, horizon_days: int =
         """Whether window ``w`` holds ``time`` and the row had arrived by its end."""
         return in_date_range(time, w["window_start"], w["window_end"]) & (F.col("_arrived").cast("date") <= w["window_end"])
 
+    def in_any(time: str) -> Column:
+        return functools.reduce(operator.or_, [arrived(time, w) for w in window_structs()])
+
     # A due's later snapshot replaces it.
     replaced = F.col("_replaced").cast("date")
     known_windows = F.filter(
         window_array(), lambda w: arrived("due_date", w) & (replaced.isNull() | (replaced > w["window_end"]))
     )
 
-    next_export = F.lead("extracted_at").over(Window.partitionBy("due_id").orderBy("extracted_at"))
+    # The next snapshot may name another loan or date, so it is sought by due, among ids and
+    # times alone.  Where there is one, a row with its time follows the replaced snapshot to
+    # its loan; the many columns are shuffled only there.
+    next_export = F.lead("_arrived").over(Window.partitionBy("due_id").orderBy("_arrived"))
     snapshots = tables.read_dues(spark, folder).where("extracted_at is not null")
-    snapshots = snapshots.select(*DUES_REQUIRED, F.col("extracted_at").alias("_arrived"), next_export.alias("_replaced"))
+    snapshots = snapshots.select(*DUES_REQUIRED, F.col("extracted_at").alias("_arrived"))
+    held = F.col("lan").isNotNull() & in_any("due_date")
+    ends = snapshots.select("lan", "due_id", "due_date", "_arrived", next_export.alias("_next")).where(held & F.col("_next").isNotNull())
+    ends = ends.select("lan", "due_id", "due_date", F.col("_next").alias("_arrived"), F.lit(True).alias("_is_end"))
+
+    def split_known(rows: DataFrame) -> DataFrame:
+        """Snapshots copied into the windows at whose end they were the latest known."""
+        history = slice_window(["lan", "due_date", "due_id"], [F.col("_arrived"), F.col("_is_end").asc_nulls_last()])
+        rows = rows.withColumn("_replaced", F.lead("_arrived").over(history)).where("_is_end is null")
+        return rows.select(F.inline(known_windows), *rows.drop("_arrived", "_replaced", "_is_end").columns)
+
     dues = core.enrich_dues(
-        snapshots.where(F.col("lan").isNotNull() & (F.size(known_windows) > 0)),
+        snapshots.where(held).unionByName(ends, allowMissingColumns=True),
         keys=("window_key", "lan"),
         hot_source=core.due_times(spark, folder),
-        split=lambda rows: rows.select(F.inline(known_windows), *rows.drop("_arrived", "_replaced").columns),
+        split=split_known,
         all_keyed=True,
     )
     contacts = tables.read_contacts(spark, folder).select(*core.CONTACT_ROLLUP_COLUMNS, F.col("loaded_at").alias("_arrived"))
@@ -243,19 +264,16 @@ def repayment_training_set(spark: SparkSession, folder: str, horizon_days: int =
         """Repeated deliveries are copies, known from the first one on."""
         return rows.groupBy(*[c for c in rows.columns if c != "_arrived"]).agg(F.min("_arrived").alias("_arrived"))
 
-    known = [(w, arrived("created_at", w)) for w in window_structs()]
-    in_any = functools.reduce(operator.or_, [held for _, held in known])
-    contacts = core.add_group_gaps(
-        contacts.where(F.col("lan").isNotNull() & in_any),
-        known,
-        hot_source=core.contact_times(spark, folder),
+    contacts = core.group_gaps_by_loan(
+        contacts.where(F.col("lan").isNotNull() & in_any("created_at")),
+        [(w, arrived("created_at", w)) for w in window_structs()],
         merge=first_delivery,
-        all_keyed=True,
+        hot_source=core.contact_times(spark, folder),
     )
     outcomes = tables.read_outcomes(spark, folder).select(
         "lan", F.least("default_date", "write_off_date").cast("date").alias("_outcome")
     )
-    features = join_loans(outcomes, dues_rollup(dues, WINDOW_KEYS), contact_rollup(contacts, WINDOW_KEYS))
+    features = join_loans(outcomes, dues_rollup(dues, WINDOW_KEYS), *[contact_rollup(part, WINDOW_KEYS) for part in contacts])
     after = F.date_diff("_outcome", "window_end")
     labelled = features.where(after.isNull() | (after > 0))
     return labelled.select(

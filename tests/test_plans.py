@@ -107,3 +107,9 @@ def test_training_set_shuffles_a_loans_rows_once(spark, sf0001):
     shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
     # Each due's snapshots, then dues and contacts by loan; neither repeated contacts nor features.
     assert shuffles and not any("window_key#" in keys or "contact_id#" in keys for keys in shuffles)
+
+
+def test_training_set_finds_replaced_snapshots_among_ids_and_times(spark, sf0001):
+    optimized = training.repayment_training_set(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    by_due = re.findall(r"Window \[lead\([^\n]*\], \[due_id#[^\n]*\n([^\n]*)", optimized)
+    assert by_due and not any("pre_due_pos" in below for below in by_due)

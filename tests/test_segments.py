@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repayflow.operators.asof import asof_join
 from repayflow.operators.segments import SEG, add_segments
-from repayflow.operators.sequences import add_contact_gaps, add_due_sequence, add_group_contact_gaps
+from repayflow.operators.sequences import add_contact_gaps, add_due_sequence, add_group_contact_gaps, group_contact_gaps
 
 
 def clustered(spark, n=1000):
@@ -120,3 +120,18 @@ def test_repeated_contacts_are_merged_before_their_gaps_are_found(spark, slice_r
     want = add_group_contact_gaps(first, groups, rows_per_segment=slice_rows)
     rows = got.collect()
     assert len(rows) > 500 and sorted(map(str, rows)) == sorted(map(str, want.collect()))
+
+
+def test_loans_that_are_not_sliced_are_summed_where_they_lie(spark):
+    # Made-up contacts: one loan of 400, forty of 5 and some without a loan.
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, None if i % 50 == 0 else 1 if i < 400 else i % 40 + 2, start + dt.timedelta(hours=i * 7 % 600), "CALL") for i in range(600)]
+    df = spark.createDataFrame(rows, "contact_id bigint, lan bigint, created_at timestamp_ntz, type string")
+    groups = [(F.struct(F.lit("all").alias("group")), F.lit(True)), (F.struct(F.lit("odd").alias("group")), F.col("contact_id") % 2 == 1)]
+    whole, sliced = group_contact_gaps(df, groups, apart=True, rows_per_segment=100)
+    sums = whole.groupBy("group", "lan").count()
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.lan for r in sliced.select("lan").distinct().collect()} == {1}
+    want = add_group_contact_gaps(df.where("lan is not null"), groups, rows_per_segment=10_000_000)
+    got = whole.collect() + sliced.collect()
+    assert len(got) > 500 and sorted(map(str, got)) == sorted(map(str, want.collect()))
